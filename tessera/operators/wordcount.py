@@ -83,9 +83,9 @@ def pair_lines(counts: DataFrame, key: str = "word", value: str = "count") -> Da
     return counts.select(F.format_string("(%s,%s)", F.col(key), F.col(value)).alias("value"))
 
 
-def parse_pair_lines(text: DataFrame) -> DataFrame:
+def parse_pair_lines(text: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Inverse of :func:`pair_lines` for a numeric value; the key may itself hold commas."""
     m = r"^\((.*),(-?[0-9]+)\)$"
     return text.select(
-        F.regexp_extract("value", m, 1).alias("word"), F.regexp_extract("value", m, 2).cast("bigint").alias("count")
+        *keep, F.regexp_extract("value", m, 1).alias("word"), F.regexp_extract("value", m, 2).cast("bigint").alias("count")
     )
