@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.streaming.landing import CSV_OPTIONS as EXACT_CSV
+
 
 def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One line per row of a single string column; by default fails if ``path`` exists."""
@@ -32,12 +34,10 @@ def read_sequence_file(spark: SparkSession, path: str, schema: str,
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Headerless CSV that keeps text exactly: no trimming, quoted empty strings, NULL as nothing."""
-    (df.write.mode(mode).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("quoteAll", False).option("emptyValue", '""').csv(path))
+    """Headerless CSV that keeps text exactly (see ``EXACT_CSV``)."""
+    df.write.mode(mode).options(**EXACT_CSV).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Headerless CSV with a declared schema, read back exactly as :func:`write_csv` wrote it."""
-    return (spark.read.schema(schema).option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).option("emptyValue", "").csv(path))
+    return spark.read.schema(schema).options(**EXACT_CSV).csv(path)

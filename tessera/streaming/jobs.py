@@ -19,6 +19,10 @@ from tessera.functions.text import SPACE, explode_words
 from tessera.session import hadoop_fs
 
 
+# Output folder number of the step that runs after the last micro-batch.
+FINAL_EPOCH = 1 << 62
+
+
 def batch_clock(batch_col: str = "batch_no"):
     """A timestamp that advances with the delivery batch number, used to bound deduplication state."""
     return F.timestamp_seconds(F.col(batch_col).cast("long"))
@@ -172,4 +176,4 @@ class WatermarkedWindowCounts:
         final_wm = max_ts - dt.timedelta(seconds=self.delay)
         end = F.col("window_start") + F.expr(f"INTERVAL {self.size} SECONDS")
         open_.where(end <= F.lit(final_wm)).select("window_start", end.alias("window_end"), "word", "count") \
-            .write.mode("overwrite").parquet(f"{self.out}/epoch=final")
+            .write.mode("overwrite").parquet(f"{self.out}/epoch={FINAL_EPOCH}")

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from tessera.session import hadoop_fs
 
+# CSV settings that keep text exactly: no trimming, RFC 4180 quote doubling, microsecond
+# timestamps, and NULL written as the \N marker so that empty strings stay distinct.
 CSV_OPTIONS = {
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
