@@ -3,27 +3,26 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _sparse(size, idx, val):
-    if idx is None or val is None:
-        return None
-    return SparseVector(size, idx, val)
-
-
-_SPARSE_UDF = F.udf(_sparse, VectorUDT())
-
-
 def sparse_vector(size: int, idx: str | Column, val: str | Column) -> Column:
     """A ``size``-slot sparse vector from ascending 0-based slots and their values.
 
     Spark SQL cannot construct a vector type, so this is a small per-row Python
     helper; the arrays it reads are already decoded and it does no other work.
+    It is defined inline so that workers need nothing but PySpark to run it.
     """
-    return _SPARSE_UDF(F.lit(size), F.col(idx) if isinstance(idx, str) else idx, F.col(val) if isinstance(val, str) else val)
+    def build(idx_values, val_values):
+        from pyspark.ml.linalg import SparseVector as _Sparse
+        if idx_values is None or val_values is None:
+            return None
+        return _Sparse(size, idx_values, val_values)
+
+    udf = F.udf(build, VectorUDT())
+    return udf(F.col(idx) if isinstance(idx, str) else idx, F.col(val) if isinstance(val, str) else val)
 
 
 def dense_vector(arr: str | Column) -> Column:

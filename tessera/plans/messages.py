@@ -57,11 +57,15 @@ def word_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classifier(num_features: int = 1000, reg: float = 0.001) -> Pipeline:
-    """Tokenize, hash term counts, logistic regression."""
+    """Tokenize, hash term counts, logistic regression.
+
+    Raw counts are not standardised: scaling every rare bucket up to unit
+    variance lets noisy labels on rare words outweigh the frequent signal.
+    """
     return Pipeline(stages=[
         Tokenizer(inputCol="body", outputCol="words"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=num_features),
-        LogisticRegression(maxIter=10, regParam=reg),
+        LogisticRegression(maxIter=10, regParam=reg, standardization=False),
     ])
 
 

@@ -165,16 +165,21 @@ def _regressor(spark, folder, estimator, job):
     return scored.select("sample_id", "target", "prediction")
 
 
+# The target is spread thinly over many slots, so deep trees fit noise; these
+# settings keep every split supported by at least 20 rows.
 def decision_tree_regressor(spark: SparkSession, folder: str) -> DataFrame:
-    return _regressor(spark, folder, DecisionTreeRegressor(seed=SEED), "decision_tree_regressor")
+    tree = DecisionTreeRegressor(maxDepth=3, minInstancesPerNode=20, seed=SEED)
+    return _regressor(spark, folder, tree, "decision_tree_regressor")
 
 
 def random_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
-    return _regressor(spark, folder, RandomForestRegressor(seed=SEED), "random_forest_regressor")
+    forest = RandomForestRegressor(numTrees=50, maxDepth=5, featureSubsetStrategy="onethird", seed=SEED)
+    return _regressor(spark, folder, forest, "random_forest_regressor")
 
 
 def gbt_regressor(spark: SparkSession, folder: str) -> DataFrame:
-    return _regressor(spark, folder, GBTRegressor(maxIter=10, seed=SEED), "gbt_regressor")
+    boosted = GBTRegressor(maxIter=10, maxDepth=2, stepSize=0.2, minInstancesPerNode=20, subsamplingRate=0.8, seed=SEED)
+    return _regressor(spark, folder, boosted, "gbt_regressor")
 
 
 def tree_split_report(spark: SparkSession, folder: str, max_depth: int = 5) -> DataFrame:
