@@ -41,3 +41,22 @@ def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Headerless CSV with a declared schema, read back exactly as :func:`write_csv` wrote it."""
     return spark.read.schema(schema).options(**EXACT_CSV).csv(path)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: str, corrupt_col: str = "_corrupt_record") -> DataFrame:
+    """JSON lines with a declared schema; unparseable lines keep their text in ``corrupt_col``."""
+    return (spark.read.schema(f"{schema}, {corrupt_col} string").option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", corrupt_col).json(path))
+
+
+def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
+    """LIBSVM text (1-based indices) as ``label double, features vector`` with 0-based slots."""
+    reader = spark.read.format("libsvm")
+    if num_features:
+        reader = reader.option("numFeatures", num_features)
+    return reader.load(path)
+
+
+def write_libsvm(df: DataFrame, path: str) -> None:
+    """Save ``label`` and a vector column ``features`` as LIBSVM text."""
+    df.select("label", "features").write.format("libsvm").save(path)
