@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 from tessera.functions.text import SPACE, explode_words, words
 
 
-def unique_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per line id; redelivered lines are exact copies."""
-    return lines.dropDuplicates([key])
+def unique_lines(lines: DataFrame, columns: Sequence[str] = ("line_id", "value")) -> DataFrame:
+    """One row per line id, keeping only ``columns``.
+
+    Redelivered lines are exact copies, so a plain ``distinct`` over the
+    projected columns removes them: a hash aggregate with a map-side partial
+    step that ships only the columns the job needs.
+    """
+    return lines.select(*columns).distinct()
 
 
 def word_counts(lines: DataFrame, col: str = "value", pattern: str = SPACE) -> DataFrame:

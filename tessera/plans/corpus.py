@@ -15,6 +15,7 @@ KEYWORDS = ("aa", "bb")
 
 
 def lines(spark: SparkSession, folder: str, corpus: str | None = None) -> DataFrame:
+    """Distinct lines (``line_id``, ``value``) of one corpus or both."""
     t = read_table(spark, folder, "text_lines")
     if corpus is not None:
         t = t.where(F.col("corpus") == corpus)

@@ -64,8 +64,8 @@ def catalog_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Exam rows, each score_id once (repeats are exact copies)."""
-    return read_table(spark, folder, "exam_scores").dropDuplicates(["score_id"])
+    """Exam rows, each score_id once; repeats are exact copies, so ``distinct`` (a hash aggregate) suffices."""
+    return read_table(spark, folder, "exam_scores").select("score_id", "student_id", "name", "course", "score").distinct()
 
 
 def student_total_by_name(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import date_parts, whole_number
@@ -48,7 +48,8 @@ def _per_batch(spark: SparkSession, folder: str, name: str, transform, schema: s
 
 
 def _unique(batch: DataFrame) -> DataFrame:
-    return batch.dropDuplicates(["line_id"])
+    """A micro-batch without redelivered copies (they arrive in the same delivery batch)."""
+    return batch.distinct()
 
 
 def stream_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,29 +110,33 @@ def stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
                      lambda s: s.select(explode_words("value")).groupBy("word").count(), "word string, count bigint")
 
 
+def _updated(spark, folder, name, build, key):
+    """Run a windowed count in update mode (only changed windows leave each trigger); return each window's last update."""
+    base = run_dir(spark, name)
+    out = f"{base}/out"
+    _deliver_into(spark, folder, base, lambda s: J.flatten_window(build(J.unique_stream_lines(s)), key)
+                  .writeStream.outputMode("update").foreachBatch(J.epoch_sink(out, lambda b, e: b)))
+    every = spark.read.schema(f"window_start timestamp, window_end timestamp, {key} string, count bigint, epoch bigint").parquet(out)
+    last = every.groupBy("window_start", key).agg(F.max_by(F.struct("window_end", "count"), "epoch").alias("r"))
+    return last.select("window_start", F.col("r.window_end").alias("window_end"), key, F.col("r.count").alias("count"))
+
+
 def stream_sliding_line_count(spark: SparkSession, folder: str) -> DataFrame:
     """Line counts over 15 s windows ending on every multiple of 10 s (so they start at 5 s past)."""
-    return _complete(spark, folder, "stream_sliding_line_count",
-                     lambda s: J.flatten_window(J.windowed_counts(s, "value", "15 seconds", "10 seconds", "5 seconds"), "value"),
-                     "window_start timestamp, window_end timestamp, value string, count bigint")
+    return _updated(spark, folder, "stream_sliding_line_count",
+                    lambda s: J.windowed_counts(s, "value", "15 seconds", "10 seconds", "5 seconds"), "value")
 
 
 def stream_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return _complete(spark, folder, "stream_sliding_word_count",
-                     lambda s: J.flatten_window(J.windowed_counts(J.word_events(s), "word", "20 seconds", "5 seconds"), "word"),
-                     "window_start timestamp, window_end timestamp, word string, count bigint")
+    """Word counts over 20 s windows sliding every 5 s; no line is dropped as late."""
+    return _updated(spark, folder, "stream_sliding_word_count",
+                    lambda s: J.windowed_counts(J.word_events(s), "word", "20 seconds", "5 seconds"), "word")
 
 
 def stream_tumbling_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-minute word counts in update mode; the result is each window's last update."""
-    base = run_dir(spark, "stream_tumbling_word_count")
-    out = f"{base}/out"
-    _deliver_into(spark, folder, base, lambda s: J.flatten_window(
-        J.windowed_counts(J.word_events(J.unique_stream_lines(s)), "word", "1 minute"), "word")
-        .writeStream.outputMode("update").foreachBatch(J.epoch_sink(out, lambda b, e: b)))
-    every = spark.read.schema("window_start timestamp, window_end timestamp, word string, count bigint, epoch bigint").parquet(out)
-    last = Window.partitionBy("window_start", "word").orderBy(F.col("epoch").desc())
-    return every.withColumn("_r", F.row_number().over(last)).where("_r = 1").select("window_start", "window_end", "word", "count")
+    """Per-minute word counts in update mode, never closed; the result is each window's last update."""
+    return _updated(spark, folder, "stream_tumbling_word_count",
+                    lambda s: J.windowed_counts(J.word_events(s), "word", "1 minute"), "word")
 
 
 def stream_watermark_word_count(spark: SparkSession, folder: str) -> DataFrame:
