@@ -16,31 +16,34 @@ def strip_space(col: Column | str) -> Column:
 
 
 def whole_number(col: Column | str, kind: str = "bigint") -> Column:
-    """Trimmed text read as an optionally signed run of digits, else NULL.
+    """Text read as an optionally signed run of digits, surrounding white space ignored, else NULL.
 
     ``''``, ``'NA'``, ``'1,2'`` and ``'1.5'`` give NULL, and so does a value
-    that overflows ``kind``.
+    that overflows ``kind``.  Spark's ANSI ``try_cast`` has exactly these
+    rules and runs without regular expressions.
     """
-    text = strip_space(col)
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(kind))
+    return (F.col(col) if isinstance(col, str) else col).try_cast(kind)
 
 
 def date_parts(col: Column | str) -> tuple[Column, Column, Column]:
     """Year, month and day numbers of a ``y-m-d`` string, NULL unless it has three numeric parts."""
     parts = F.split(F.col(col) if isinstance(col, str) else col, "-")
     ok = F.size(parts) == 3
-    out = []
-    for i in range(3):
-        piece = strip_space(F.get(parts, i))
-        out.append(F.when(ok & piece.rlike(r"^[0-9]+$"), piece.try_cast("int")))
-    return out[0], out[1], out[2]
+    return tuple(F.when(ok, F.get(parts, i).try_cast("int")) for i in range(3))
 
 
 def ymd_date(col: Column | str) -> Column:
-    """A ``y-m-d`` string as a date; unpadded parts are fine, impossible dates give NULL."""
-    y, m, d = date_parts(col)
+    """A ``y-m-d`` string as a date; unpadded parts are fine, impossible dates give NULL.
+
+    The date parser handles the common spellings; only text it rejects takes
+    the slower route through the split numbers (for spaces around parts).
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    y, m, d = date_parts(c)
     text = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.when(y.isNotNull() & m.isNotNull() & d.isNotNull() & (y <= 9999), F.try_to_date(text, "yyyy-MM-dd"))
+    slow = F.when(y.isNotNull() & m.isNotNull() & d.isNotNull() & (y >= 0) & (m >= 0) & (d >= 0) & (y <= 9999),
+                  F.try_to_date(text, "yyyy-MM-dd"))
+    return F.coalesce(F.try_to_date(c, "y-M-d"), slow)
 
 
 def ratio_hundredths(numerator: Column, denominator: Column) -> Column:
