@@ -34,12 +34,12 @@ def drop_words(col: str | Column, stop_words: Sequence[str]) -> Column:
 def tf_idf(docs: DataFrame, doc_id: str, toks: str) -> DataFrame:
     """Exact TF-IDF per (document, term): idf = ln((N + 1) / (df + 1)) over documents with tokens.
 
-    Three aggregations, each with a map-side partial step; the document count
-    is a one-row broadcast.
+    Two aggregations, each with a map-side partial step, and one join on the
+    term; the document count is a single number computed first.
     """
-    n_docs = docs.where(F.col(toks).isNotNull()).agg(F.count(F.lit(1)).alias("n"))
+    n_docs = docs.where(F.col(toks).isNotNull()).count()
     terms = docs.select(doc_id, F.explode(toks).alias("term")).where(F.col("term") != "")
     tf = terms.groupBy(doc_id, "term").agg(F.count(F.lit(1)).alias("tf"))
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = df_.crossJoin(F.broadcast(n_docs)).select("term", F.log((F.col("n") + 1) / (F.col("df") + 1)).alias("idf"))
+    idf = df_.select("term", F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)).alias("idf"))
     return tf.join(idf, "term").select(doc_id, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tf_idf"))

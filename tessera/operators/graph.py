@@ -114,10 +114,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     checkpoint_root(vertices.sparkSession)
     e = _symmetric(edges.select("src", "dst")).checkpoint()
+    size = e.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        same = nxt.count() == e.count() and nxt.exceptAll(e).isEmpty()
-        e = nxt
+        nxt_size = nxt.count()
+        # both are distinct edge sets, so equal sizes plus containment means equal
+        same = nxt_size == size and nxt.join(e, ["src", "dst"], "left_anti").isEmpty()
+        e, size = nxt, nxt_size
         if same:
             break
     else:

@@ -50,14 +50,13 @@ def categorical_slots(spark: SparkSession, folder: str, max_categories: int = MA
     slot qualifies.
     """
     s = read_table(spark, folder, "samples")
-    n_rows = s.select(F.count(F.lit(1)).alias("n"))
+    n_rows = s.count()
     entries = s.select(F.explode(F.arrays_zip("feature_idx", "feature_val")).alias("e")).select(
         F.col("e.feature_idx").alias("slot"), F.col("e.feature_val").alias("value"))
-    per_slot = entries.groupBy("slot").agg(F.count(F.lit(1)).alias("present"))
-    absent = per_slot.crossJoin(F.broadcast(n_rows)).select("slot", (F.col("present") < F.col("n")).alias("has_zero"))
+    present = entries.groupBy("slot").agg(F.count(F.lit(1)).alias("present"))
     all_slots = spark.range(WIDTH).select(F.col("id").cast("int").alias("slot"))
-    zeros = all_slots.join(absent, "slot", "left").select(
-        "slot", F.coalesce(F.col("has_zero"), F.lit(True)).alias("has_zero"))
+    zeros = all_slots.join(present, "slot", "left").select(
+        "slot", (F.coalesce(F.col("present"), F.lit(0)) < F.lit(n_rows)).alias("has_zero"))
     values = entries.distinct().unionByName(zeros.where("has_zero").select("slot", F.lit(0.0).alias("value"))).distinct()
     counted = values.groupBy("slot").agg(F.count(F.lit(1)).alias("k"))
     small = counted.where(F.col("k") <= max_categories).select("slot")
