@@ -203,3 +203,15 @@ def measure_vectors(snap: DataFrame) -> DataFrame:
     """Each complete city row's four measures as one array of doubles."""
     rows = at_level(snap, "city").where(" AND ".join(f"{m} IS NOT NULL" for m in MEASURES))
     return rows.select("report_date", "city_code", F.array(*[F.col(m).cast("double") for m in MEASURES]).alias("features"))
+
+
+def daily_changes(snap: DataFrame, level: str, key: str) -> DataFrame:
+    """Per ``key`` and report date, the largest cumulative confirmed count and its change since the key's previous date.
+
+    A key has one row per date, so each window partition holds only that
+    key's dates, however many rows the key has in the raw feed.
+    """
+    daily = (at_level(snap, level).where(F.col("report_date").isNotNull() & F.col(key).isNotNull())
+             .groupBy("report_date", key).agg(F.max("confirmed").alias("confirmed")))
+    prev = F.lag("confirmed").over(Window.partitionBy(key).orderBy("report_date"))
+    return daily.select("report_date", key, "confirmed", (F.col("confirmed") - prev).alias("new_confirmed"))

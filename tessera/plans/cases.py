@@ -77,6 +77,11 @@ def case_measure_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return S.measure_vectors(snapshots(spark, folder))
 
 
+def case_daily_new_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per province code and report date, the cumulative confirmed count and its change since the previous report."""
+    return S.daily_changes(snapshots(spark, folder), "province", "province_code")
+
+
 # Reference SQL (DuckDB) for the reports above, over a view named case_reports.
 CONFORMED_SNAPSHOTS_SQL = r"""
 conformed AS (
@@ -178,6 +183,13 @@ SELECT report_date, province, city, city_code, early_confirmed, add_confirmed,
        CAST(""" + _HUNDREDTHS.format(n="add_confirmed", d="early_confirmed") + """ AS DOUBLE) / 100.0 AS add_pct
 FROM g ORDER BY add_pct DESC NULLS LAST, add_confirmed DESC NULLS LAST, city_code ASC NULLS FIRST LIMIT 10"""
 
+CASE_DAILY_NEW_CASES_SQL = "WITH " + CONFORMED_SNAPSHOTS_SQL + """
+SELECT report_date, province_code, confirmed,
+       confirmed - lag(confirmed) OVER (PARTITION BY province_code ORDER BY report_date) AS new_confirmed
+FROM (SELECT report_date, province_code, max(confirmed) AS confirmed FROM conformed
+      WHERE level = 'province' AND report_date IS NOT NULL AND province_code IS NOT NULL
+      GROUP BY report_date, province_code)"""
+
 CASE_MEASURE_VECTORS_SQL = "WITH " + CONFORMED_SNAPSHOTS_SQL + """
 SELECT report_date, city_code,
        [CAST(confirmed AS DOUBLE), CAST(suspected AS DOUBLE), CAST(cured AS DOUBLE), CAST(dead AS DOUBLE)] AS features

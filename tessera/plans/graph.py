@@ -43,6 +43,11 @@ def graph_degrees(spark: SparkSession, folder: str) -> DataFrame:
     return G.degrees(edges(spark, folder))
 
 
+def graph_degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vertices have each total degree (vertices without edges are not counted)."""
+    return G.degrees(edges(spark, folder)).groupBy("degree").agg(F.count(F.lit(1)).alias("vertices"))
+
+
 def graph_max_degree(spark: SparkSession, folder: str) -> DataFrame:
     return G.max_degrees(G.degrees(edges(spark, folder)))
 
@@ -125,6 +130,7 @@ GRAPH_SIZE_SQL = "WITH " + _VERTICES + " SELECT (SELECT count(*) FROM v) AS vert
 GRAPH_DEGREES_SQL = """
 SELECT id, sum(i) AS in_degree, sum(o) AS out_degree, sum(i) + sum(o) AS degree FROM (
   SELECT src AS id, 0 AS i, 1 AS o FROM follows UNION ALL SELECT dst, 1, 0 FROM follows) GROUP BY id"""
+GRAPH_DEGREE_DISTRIBUTION_SQL = "SELECT degree, count(*) AS vertices FROM (" + GRAPH_DEGREES_SQL + ") GROUP BY degree"
 GRAPH_MAX_DEGREE_SQL = "WITH d AS (" + GRAPH_DEGREES_SQL + """)
 SELECT 'in' AS kind, id, in_degree AS degree FROM (SELECT * FROM d ORDER BY in_degree DESC, id LIMIT 1)
 UNION ALL SELECT 'out', id, out_degree FROM (SELECT * FROM d ORDER BY out_degree DESC, id LIMIT 1)

@@ -8,14 +8,14 @@ from tessera.plans import cases, corpus, graph, messages, people, ratings, sampl
 BATCH_JOBS = {
     cases: ["case_report_ingest", "province_level_table", "top_provinces_by_confirmed", "top_cities_per_province",
             "national_rate_report", "city_change_report", "city_growth_top10", "city_change_with_listed",
-            "case_measure_vectors"],
+            "case_measure_vectors", "case_daily_new_cases"],
     corpus: ["word_count", "word_count_top3", "word_count_letters_saved", "word_pair_count", "keyword_counts",
              "vocabulary_difference", "shared_vocabulary", "corpus_comparison_report", "letter_s_count",
              "word_count_sequence_file"],
     people: ["people_json_unpack", "people_under_20", "people_field_counts", "people_age_rank", "people_age_total",
              "people_by_age_band", "student_total_by_name", "course_average_score", "scores_by_student",
              "course_allowlist_scores", "course_index", "course_word_score_totals"],
-    graph: ["graph_vertices", "graph_triplets", "graph_size", "graph_degrees", "graph_max_degree",
+    graph: ["graph_vertices", "graph_triplets", "graph_size", "graph_degrees", "graph_max_degree", "graph_degree_distribution",
             "graph_vertex_filter", "graph_heavy_edges", "graph_descending_edge_count", "graph_reverse",
             "graph_subgraph_age30", "graph_components", "graph_components_masked", "graph_older_followers_age",
             "graph_edge_descriptions", "graph_age_shift", "graph_edge_layout", "graph_edge_rewrite"],
