@@ -49,10 +49,15 @@ def hashed_term_counts(spark: SparkSession, folder: str, buckets: int = 100) ->
     return weighted.select("msg_id", to_array("tf").alias("tf"), to_array("tf_idf").alias("tf_idf"))
 
 
-def word_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """3-dimensional word vectors learned from all tokens; each message gets the mean of its tokens."""
+def word_vectors(spark: SparkSession, folder: str, partitions: int = 8) -> DataFrame:
+    """3-dimensional word vectors learned from all tokens; each message gets the mean of its tokens.
+
+    Training runs in ``partitions`` parallel tasks (a fixed number, so a seeded
+    run gives the same vectors on any cluster) instead of MLlib's single task.
+    """
     docs = with_tokens(spark, folder).where(F.col("tokens").isNotNull())
-    model = Word2Vec(vectorSize=3, minCount=0, seed=SEED, inputCol="tokens", outputCol="vec").fit(docs)
+    model = Word2Vec(vectorSize=3, minCount=0, seed=SEED, numPartitions=partitions,
+                     inputCol="tokens", outputCol="vec").fit(docs)
     return model.transform(docs).select("msg_id", to_array("vec").alias("vector"))
 
 

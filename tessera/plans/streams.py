@@ -1,8 +1,9 @@
 """Streaming jobs over ``text_lines`` (delivery batches of two corpora) and ``case_reports``.
 
-Each job publishes its table into a landing folder in two deliveries and runs
-the same streaming query after each one with one checkpoint, so every job
-also proves that a stop and restart neither repeats nor loses rows.
+Each job stages its whole table as files in a landing area, releases them to
+the stream in two deliveries and runs the same streaming query after each one
+with one checkpoint, so every job also proves that a stop and restart neither
+repeats nor loses rows.
 """
 
 from __future__ import annotations
@@ -27,16 +28,20 @@ ALLOW_LIST = ("a", "b")
 FILES_PER_DELIVERY = 4
 
 
+def _in_two_deliveries(spark: SparkSession, landing: Landing, base: str, writer: Callable[[DataFrame], object],
+                       schema: str) -> None:
+    """Release the staged files in two halves, running the query to completion after each with one checkpoint."""
+    for count in (landing.waiting // 2, None):
+        landing.release(count)
+        run_available(writer(landing.stream(schema)), f"{base}/checkpoint")
+
+
 def _deliver_into(spark: SparkSession, folder: str, base: str, writer: Callable[[DataFrame], object]) -> str:
-    """Replay ``text_lines`` in batch order through ``writer`` in two deliveries under ``base``."""
+    """Replay ``text_lines`` in batch order through ``writer`` under ``base``; returns ``base``."""
     landing = Landing(spark, f"{base}/landing")
     lines = read_table(spark, folder, "text_lines").select("line_id", "corpus", "batch_no", "ts", "value")
-    lo, hi = lines.agg(F.min("batch_no"), F.max("batch_no")).first()
-    if lo is not None:
-        mid = (lo + hi) // 2
-        for part in (lines.where(F.col("batch_no") <= mid), lines.where(F.col("batch_no") > mid)):
-            landing.publish(part, "batch_no", FILES_PER_DELIVERY)
-            run_available(writer(landing.stream(LINE_SCHEMA)), f"{base}/checkpoint")
+    landing.publish(lines, "batch_no", 2 * FILES_PER_DELIVERY)
+    _in_two_deliveries(spark, landing, base, writer, LINE_SCHEMA)
     return base
 
 
@@ -167,14 +172,10 @@ def stream_line_csv_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _deliver_cases(spark: SparkSession, folder: str, base: str, writer) -> None:
-    """Publish the raw snapshot text as headerless CSV files in two deliveries, running ``writer`` after each."""
+    """Publish the raw snapshot text as headerless CSV files and stream them in two deliveries."""
     landing = Landing(spark, f"{base}/landing", fmt="csv", options=CSV_OPTIONS)
-    raw = read_table(spark, folder, "case_reports")
-    raw = raw.toDF(*SNAPSHOT_COLUMNS)
-    half = F.abs(F.xxhash64(*SNAPSHOT_COLUMNS)) % 2
-    for k in (0, 1):
-        landing.publish(raw.where(half == k), None, FILES_PER_DELIVERY)
-        run_available(writer(landing.stream(CASE_TEXT_SCHEMA)), f"{base}/checkpoint")
+    landing.publish(read_table(spark, folder, "case_reports").toDF(*SNAPSHOT_COLUMNS), None, 2 * FILES_PER_DELIVERY)
+    _in_two_deliveries(spark, landing, base, writer, CASE_TEXT_SCHEMA)
 
 
 def case_file_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,35 +35,43 @@ class Landing:
     fmt: str = "parquet"
     options: dict = field(default_factory=dict)
     _clock: int = 0
+    _pending: list = field(default_factory=list)
 
-    def publish(self, df: DataFrame, order_col: str | None = None, files: int = 4) -> None:
-        """Write ``df`` as ``files`` new files; with ``order_col`` each file holds one contiguous key range."""
+    def publish(self, df: DataFrame, order_col: str | None = None, files: int = 4) -> int:
+        """Stage ``df`` as ``files`` files, each holding one contiguous ``order_col`` range.
+
+        Files wait in a staging folder until :meth:`release` hands them to the
+        stream; returns how many files are waiting.
+        """
         if order_col:
             parted = df.repartitionByRange(files, F.col(order_col)).sortWithinPartitions(order_col)
         else:
             parted = df.repartition(files)
-        staging = f"{self.folder}/_staging"
-        writer = parted.write.mode("overwrite").options(**self.options)
-        writer.format(self.fmt).save(staging)
-        self._release(staging)
+        staging = f"{self.folder}/_staging/{self._clock:06d}-{len(self._pending):06d}"
+        parted.write.mode("overwrite").options(**self.options).format(self.fmt).save(staging)
+        fs, _ = hadoop_fs(self.spark, staging)
+        jvm = self.spark.sparkContext._jvm
+        names = sorted(s.getPath().getName() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging))
+                       if s.getPath().getName().startswith("part-"))
+        self._pending.extend(f"{staging}/{n}" for n in names)
+        return len(self._pending)
+
+    @property
+    def waiting(self) -> int:
+        """Staged files not yet released."""
+        return len(self._pending)
 
-    def _release(self, staging: str) -> None:
-        """Move staged files into the landing folder, oldest key range first."""
+    def release(self, count: int | None = None) -> None:
+        """Move the next ``count`` staged files (all by default) into the landing folder, oldest key range first."""
         fs, root = hadoop_fs(self.spark, self.folder)
         jvm = self.spark.sparkContext._jvm
-        src = jvm.org.apache.hadoop.fs.Path(staging)
-        names = sorted(
-            s.getPath().getName() for s in fs.listStatus(src)
-            if s.getPath().getName().startswith("part-")
-        )
-        base = 1_000_000_000_000 + self._clock * 1000
-        for name in names:
-            target = jvm.org.apache.hadoop.fs.Path(root, f"d{self._clock:06d}-{name}")
-            fs.rename(jvm.org.apache.hadoop.fs.Path(src, name), target)
-            fs.setTimes(target, base, -1)
-            base += 1000
+        take = self._pending if count is None else self._pending[:count]
+        self._pending = [] if count is None else self._pending[count:]
+        for staged in take:
+            target = jvm.org.apache.hadoop.fs.Path(root, f"d{self._clock:06d}-{staged.rsplit('/', 1)[1]}")
+            fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target)
+            fs.setTimes(target, 1_000_000_000_000 + self._clock * 1000, -1)
             self._clock += 1
-        fs.delete(src, True)
 
     def stream(self, schema: str, files_per_trigger: int = 1) -> DataFrame:
         """The landing folder as a stream with a declared schema, one file per trigger by default."""
