@@ -25,6 +25,12 @@ def sparse_vector(size: int, idx: str | Column, val: str | Column) -> Column:
     return udf(F.col(idx) if isinstance(idx, str) else idx, F.col(val) if isinstance(val, str) else val)
 
 
+def assemble(df: DataFrame, columns: list[str], out: str = "features") -> DataFrame:
+    """Numeric columns as one vector column; rows with a NULL input are skipped."""
+    from pyspark.ml.feature import VectorAssembler
+    return VectorAssembler(inputCols=columns, outputCol=out, handleInvalid="skip").transform(df)
+
+
 def dense_vector(arr: str | Column) -> Column:
     """An array of doubles as a dense vector (JVM-side)."""
     return array_to_vector(F.col(arr) if isinstance(arr, str) else arr)

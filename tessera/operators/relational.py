@@ -68,3 +68,8 @@ def semi_join_list(df: DataFrame, col: str, values: Sequence, value_type: str =
 def mean_skipping_nulls(col: str) -> Column:
     """A mergeable mean: partial sums and counts per task, one division at the end; NULL for no values."""
     return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
+
+
+def rows_containing(df: DataFrame, col: str, text: str) -> DataFrame:
+    """Rows whose ``col`` contains ``text`` (case-sensitive substring)."""
+    return df.where(F.col(col).contains(text))

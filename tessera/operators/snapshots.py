@@ -200,9 +200,11 @@ def growth_top(snap: DataFrame, early, late, n: int = 10) -> DataFrame:
 
 
 def measure_vectors(snap: DataFrame) -> DataFrame:
-    """Each complete city row's four measures as one array of doubles."""
+    """Each complete city row's four measures assembled into one feature vector, returned as doubles."""
+    from tessera.ml.vectors import assemble, to_array
     rows = at_level(snap, "city").where(" AND ".join(f"{m} IS NOT NULL" for m in MEASURES))
-    return rows.select("report_date", "city_code", F.array(*[F.col(m).cast("double") for m in MEASURES]).alias("features"))
+    vec = assemble(rows.select("report_date", "city_code", *MEASURES), MEASURES, "vec")
+    return vec.select("report_date", "city_code", to_array("vec").alias("features"))
 
 
 def daily_changes(snap: DataFrame, level: str, key: str) -> DataFrame:
