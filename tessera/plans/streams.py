@@ -20,12 +20,12 @@ from tessera.operators.wordcount import parse_pair_lines
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 from tessera.streaming import jobs as J
-from tessera.streaming.landing import CSV_OPTIONS, Landing, run_available
+from tessera.streaming.landing import CSV_OPTIONS, Landing, run_available, use_disk_backed_state
 
 LINE_SCHEMA = "line_id bigint, corpus string, batch_no int, ts timestamp, value string"
 CASE_TEXT_SCHEMA = ", ".join(f"{c} string" for c in SNAPSHOT_COLUMNS)
 ALLOW_LIST = ("a", "b")
-FILES_PER_DELIVERY = 4
+FILES_PER_DELIVERY = 2
 
 
 def _in_two_deliveries(spark: SparkSession, landing: Landing, base: str, writer: Callable[[DataFrame], object],
@@ -38,6 +38,7 @@ def _in_two_deliveries(spark: SparkSession, landing: Landing, base: str, writer:
 
 def _deliver_into(spark: SparkSession, folder: str, base: str, writer: Callable[[DataFrame], object]) -> str:
     """Replay ``text_lines`` in batch order through ``writer`` under ``base``; returns ``base``."""
+    use_disk_backed_state(spark)
     landing = Landing(spark, f"{base}/landing")
     lines = read_table(spark, folder, "text_lines").select("line_id", "corpus", "batch_no", "ts", "value")
     landing.publish(lines, "batch_no", 2 * FILES_PER_DELIVERY)

@@ -80,6 +80,22 @@ class Landing:
         return reader.load(self.folder)
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+DISK_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (local disk plus checkpoint) rather than on the JVM heap.
+
+    Window and deduplication state can outgrow executor memory; the heap-based
+    default is replaced only when the session has not chosen another store.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, HEAP_STATE_PROVIDER)
+    if current in (HEAP_STATE_PROVIDER, "", None):
+        spark.conf.set(STATE_PROVIDER_KEY, DISK_STATE_PROVIDER)
+
+
 def run_available(writer, checkpoint: str) -> None:
     """Process everything in the landing folder, then stop; progress is kept in ``checkpoint``."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
