@@ -76,7 +76,12 @@ def shared_vocabulary(a: DataFrame, b: DataFrame, col: str = "value", pattern: s
 
 
 def counted_characters(lines: DataFrame, char: str, col: str = "value") -> tuple[DataFrame, Observation]:
-    """Pass the lines through while counting ``char``; the count is ready after an action."""
+    """Pass the lines through while counting ``char``; the count is ready after an action.
+
+    Run it in a dedicated session (``spark.newSession()``) when the same
+    session will later fit MLlib models: observing makes the session itself
+    unserialisable, which breaks model summaries.
+    """
     obs = Observation("character_count")
     c = F.col(col)
     counted = lines.observe(obs, F.coalesce(F.sum(F.length(c) - F.length(F.replace(c, F.lit(char), F.lit("")))), F.lit(0)).alias("n"))

@@ -68,8 +68,14 @@ def corpus_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def letter_s_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Count lower-case 's' while the lines stream through a sink, like an accumulator."""
-    counted, obs = W.counted_characters(lines(spark, folder), "s")
+    """Count lower-case 's' while the lines stream through a sink, like an accumulator.
+
+    The observation runs in a session of its own: an observed session keeps a
+    manager object that cannot be serialised, and MLlib summaries computed
+    later in the same session would then fail.
+    """
+    side = spark.newSession()
+    counted, obs = W.counted_characters(lines(side, folder), "s")
     counted.write.format("noop").mode("overwrite").save()
     return spark.createDataFrame([(int(obs.get["n"]),)], "s_count bigint")
 

@@ -24,6 +24,12 @@ def test_classifiers_beat_majority(spark, medium, job, pred):
     assert _accuracy(out, pred) >= _majority(out) + 0.1
 
 
+def test_character_count_leaves_session_usable_for_models(spark, small):
+    from tessera.plans import corpus
+    assert corpus.letter_s_count(spark, small).first()[0] > 0
+    assert samples.logistic_regression_model(spark, small).count() > 0
+
+
 def test_logistic_regression_probabilities(spark, medium):
     out = samples.logistic_regression_model(spark, medium).join(samples.labelled(spark, medium).select("sample_id", "label"), "sample_id")
     assert out.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0

@@ -108,7 +108,8 @@ def test_word_pairs_and_weighted_words(spark):
 
 
 def test_character_count_observed_while_passing(spark):
-    lines = spark.createDataFrame([("sass",), ("Süs s",), ("",)], "value string")
+    side = spark.newSession()
+    lines = side.createDataFrame([("sass",), ("Süs s",), ("",)], "value string")
     counted, obs = W.counted_characters(lines, "s")
     counted.write.format("noop").mode("overwrite").save()
     assert obs.get["n"] == 5
