@@ -81,7 +81,9 @@ def stream_batch_word_files(spark: SparkSession, folder: str) -> DataFrame:
     def save(batch: DataFrame, epoch: int) -> None:
         counts = J.batch_word_counts(_unique(batch))
         text = counts.select("batch_no", F.format_string("(%s,%s)", "word", "count").alias("value"))
-        text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_no").text(out)
+        # one writer per delivery batch: each folder gets one file instead of one per task
+        (text.repartition("batch_no").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_no").text(out))
 
     _deliver_into(spark, folder, base, lambda s: s.writeStream.foreachBatch(save))
     back = spark.read.text(out)
