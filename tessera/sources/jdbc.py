@@ -64,7 +64,9 @@ def batch_upsert_sink(url: str, table: str, key_col: str, props: dict | None = N
 
     def handle(batch: DataFrame, epoch: int) -> None:
         keys = [r[0] for r in batch.select(key_col).distinct().collect()]
-        for k in keys:
-            _execute(batch.sparkSession, url, props, f"DELETE FROM {table} WHERE {key_col} = ?", [k])
+        for start in range(0, len(keys), 500):
+            chunk = keys[start:start + 500]
+            marks = ", ".join("?" for _ in chunk)
+            _execute(batch.sparkSession, url, props, f"DELETE FROM {table} WHERE {key_col} IN ({marks})", chunk)
         append(batch, url, table, props)
     return handle

@@ -70,6 +70,28 @@ def _latest_version(spark: SparkSession, root: str, before: int) -> str | None:
     return f"{root}/v={max(older)}" if older else None
 
 
+class _Versions:
+    """State versions written by this process; all but the two newest are removed once superseded.
+
+    A retried epoch reads the newest version older than itself, so the
+    previous version is always kept.  Versions left by an earlier process
+    are never touched.
+    """
+
+    def __init__(self):
+        self.made: dict[str, list[int]] = {}
+
+    def wrote(self, spark: SparkSession, root: str, epoch: int) -> None:
+        mine = self.made.setdefault(root, [])
+        mine.append(epoch)
+        keep = sorted(set(mine))[-2:]
+        fs, _ = hadoop_fs(spark, root)
+        jvm = spark.sparkContext._jvm
+        for old in [v for v in mine if v not in keep]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{root}/v={old}"), True)
+        self.made[root] = keep
+
+
 def running_totals_sink(out: str, state: str, counts: Callable[[DataFrame], DataFrame],
                         batch_col: str = "batch_no") -> Callable:
     """``foreachBatch`` function: per (batch, word) totals over all batches so far.
@@ -78,6 +100,8 @@ def running_totals_sink(out: str, state: str, counts: Callable[[DataFrame], Data
     from earlier micro-batches are read from the newest state version older
     than this epoch, so a retried epoch recomputes from the same state.
     """
+    versions = _Versions()
+
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         c = counts(batch)
@@ -92,6 +116,7 @@ def running_totals_sink(out: str, state: str, counts: Callable[[DataFrame], Data
         new_state = prev.join(added, "word", "full").select(
             "word", (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).alias("total"))
         new_state.write.mode("overwrite").parquet(f"{state}/v={epoch}")
+        versions.wrote(spark, state, epoch)
     return handle
 
 
@@ -128,6 +153,7 @@ class WatermarkedWindowCounts:
     def __init__(self, out: str, state: str, delay_seconds: int = 60, window_seconds: int = 60,
                  batch_col: str = "batch_no"):
         self.out, self.state, self.delay, self.size, self.batch_col = out, state, delay_seconds, window_seconds, batch_col
+        self.versions = _Versions()
 
     def _load(self, spark, epoch):
         prev = _latest_version(spark, f"{self.state}/open", epoch)
@@ -167,6 +193,8 @@ class WatermarkedWindowCounts:
         new_wm = max((x for x in (m["wm"], last_wm) if x is not None), default=None)
         spark.createDataFrame([(new_max, new_wm)], "max_ts timestamp, last_wm timestamp") \
             .write.mode("overwrite").parquet(f"{self.state}/meta/v={epoch}")
+        self.versions.wrote(spark, f"{self.state}/open", epoch)
+        self.versions.wrote(spark, f"{self.state}/meta", epoch)
 
     def finish(self, spark: SparkSession) -> None:
         """The step after the last batch: watermark = latest ts minus the delay."""
