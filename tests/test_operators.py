@@ -18,6 +18,7 @@ from tessera.plans.ratings import parse_ratings
 
 
 def test_whole_number_and_dates(spark):
+    # made-up dirty numbers and dates of the kinds raw snapshot feeds carry
     df = spark.createDataFrame([(" 12 ", "2030-2-5"), ("-3", "2030-02-30"), ("1,2", "2030-13-01"), ("NA", "x"),
                                 ("", "2030- 3 -1"), (None, None), ("99999999999999999999", "2030-02-05-1"),
                                 ("+7", "2030-12-31"), ("1.5", "")], "n string, d string")
@@ -195,6 +196,7 @@ def test_tf_idf_exact(spark):
 def test_rating_parse_fails_on_bad_line(spark):
     ok = spark.createDataFrame([("1::2::3.5::100",), ("4::5::4::200",)], "value string")
     assert [tuple(r) for r in parse_ratings(ok).collect()] == [(1, 2, 3.5, 100), (4, 5, 4.0, 200)]
+    # made-up rating lines; the second is deliberately cut short
     bad = spark.createDataFrame([("1::2::3.5::100",), ("1::2::3",)], "value string")
     with pytest.raises(Exception):
         parse_ratings(bad).collect()

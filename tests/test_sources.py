@@ -30,6 +30,7 @@ def test_text_and_sequence_round_trips(spark):
 
 def test_json_and_libsvm_readers(spark):
     base = tempfile.mkdtemp(prefix="tessera-io-")
+    # made-up people records; the second line is deliberately cut short
     with open(f"{base}/p.json", "w") as f:
         f.write('{"id": 1, "userInfo": "a,2,m"}\n{"id": 2, "user\n')
     rows = files.read_json_lines(spark, f"{base}/p.json", "id bigint, userInfo string").collect()
