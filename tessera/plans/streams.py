@@ -129,16 +129,21 @@ def _updated(spark, folder, name, build, key):
     return last.select("window_start", F.col("r.window_end").alias("window_end"), key, F.col("r.count").alias("count"))
 
 
+def _sliding(spark, folder, name, rows, key, size, slide, start=None):
+    """Stream per-pane counts in update mode, then assemble the sliding windows from the final panes."""
+    pane = f"{J.pane_seconds(size, slide, start)} seconds"
+    panes = _updated(spark, folder, name, lambda s: J.windowed_counts(rows(s), key, pane), key)
+    return J.windows_from_panes(panes.withColumnRenamed("window_start", "pane_start"), key, size, slide, start)
+
+
 def stream_sliding_line_count(spark: SparkSession, folder: str) -> DataFrame:
     """Line counts over 15 s windows ending on every multiple of 10 s (so they start at 5 s past)."""
-    return _updated(spark, folder, "stream_sliding_line_count",
-                    lambda s: J.windowed_counts(s, "value", "15 seconds", "10 seconds", "5 seconds"), "value")
+    return _sliding(spark, folder, "stream_sliding_line_count", lambda s: s, "value", "15 seconds", "10 seconds", "5 seconds")
 
 
 def stream_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over 20 s windows sliding every 5 s; no line is dropped as late."""
-    return _updated(spark, folder, "stream_sliding_word_count",
-                    lambda s: J.windowed_counts(J.word_events(s), "word", "20 seconds", "5 seconds"), "word")
+    return _sliding(spark, folder, "stream_sliding_word_count", J.word_events, "word", "20 seconds", "5 seconds")
 
 
 def stream_tumbling_word_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,6 +134,35 @@ def windowed_counts(rows: DataFrame, key: str, size: str, slide: str | None = No
     return rows.groupBy(win.alias("w"), key).count()
 
 
+def _seconds(text: str) -> int:
+    n, unit = text.split()
+    return int(n) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
+
+
+def pane_seconds(size: str, slide: str, start: str | None = None) -> int:
+    """Largest pane that tiles every window exactly: gcd of size, slide and start offset."""
+    from math import gcd
+    return gcd(gcd(_seconds(size), _seconds(slide)), _seconds(start) if start else 0) or 1
+
+
+def windows_from_panes(panes: DataFrame, key: str, size: str, slide: str, start: str | None = None) -> DataFrame:
+    """Sliding-window counts assembled from per-pane counts (``pane_start``, ``key``, ``count``).
+
+    Each row of the stream is counted once, in its pane; a window's count is
+    the sum of the panes it covers ("no pane, no gain").  This keeps the
+    streaming state size/pane times smaller than counting every window.
+    """
+    size_s, slide_s = _seconds(size), _seconds(slide)
+    offset = _seconds(start) if start else 0
+    pane = pane_seconds(size, slide, start)
+    p = F.unix_seconds("pane_start")
+    starts = F.array(*[p - j * pane for j in range(size_s // pane)])
+    w = panes.select(F.explode(F.filter(starts, lambda st: F.pmod(st - offset, F.lit(slide_s)) == 0)).alias("st"), key, "count")
+    out = w.groupBy("st", key).agg(F.sum("count").alias("count"))
+    return out.select(F.timestamp_seconds("st").alias("window_start"), F.timestamp_seconds(F.col("st") + size_s).alias("window_end"),
+                      key, "count")
+
+
 def flatten_window(df: DataFrame, key: str) -> DataFrame:
     return df.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "count")
 

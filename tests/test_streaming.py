@@ -72,3 +72,22 @@ def test_per_batch_text_folders(spark):
     folder = _lines_folder(spark, rows)
     got = rows_of(streams.stream_batch_word_files(spark, folder))
     assert got == Counter({(4, "a", 2): 1, (4, "b", 2): 1, (9, "a,b", 1): 1})
+
+
+def test_pane_assembly_equals_direct_sliding_windows(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tessera.streaming import jobs as J
+    rnd = random.Random(9)
+    rows = [(_t(rnd.randint(0, 9), rnd.randint(0, 59)) + dt.timedelta(microseconds=rnd.randint(0, 999999)),
+             rnd.choice(["a", "b", "c"])) for _ in range(400)]
+    df = spark.createDataFrame(rows, "ts timestamp, word string")
+    for size, slide, start in [("20 seconds", "5 seconds", None), ("15 seconds", "10 seconds", "5 seconds"),
+                               ("1 minute", "1 minute", None)]:
+        pane = f"{J.pane_seconds(size, slide, start)} seconds"
+        panes = J.flatten_window(J.windowed_counts(df, "word", pane), "word").withColumnRenamed("window_start", "pane_start")
+        assembled = J.windows_from_panes(panes, "word", size, slide, start)
+        direct = J.flatten_window(J.windowed_counts(df, "word", size, slide, start), "word")
+        assert rows_of(assembled) == rows_of(direct.select("window_start", "window_end", "word", F.col("count")))
