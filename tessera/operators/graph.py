@@ -85,8 +85,13 @@ def aggregate_messages(trips: DataFrame, send_when: Column, message: Column, mer
 
 
 def _symmetric(pairs: DataFrame) -> DataFrame:
+    """Both directions of every pair, without self-loops or repeats, hash-partitioned on ``src``.
+
+    The partitioning survives checkpoints, so the next round's per-vertex
+    minimum and its join back to the edges need no shuffle.
+    """
     both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
+    return both.where(F.col("src") != F.col("dst")).repartition("src").distinct()
 
 
 def _large_star(e: DataFrame) -> DataFrame:
