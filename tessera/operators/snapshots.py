@@ -217,3 +217,17 @@ def daily_changes(snap: DataFrame, level: str, key: str) -> DataFrame:
              .groupBy("report_date", key).agg(F.max("confirmed").alias("confirmed")))
     prev = F.lag("confirmed").over(Window.partitionBy(key).orderBy("report_date"))
     return daily.select("report_date", key, "confirmed", (F.col("confirmed") - prev).alias("new_confirmed"))
+
+
+def recovery_ranking(snap: DataFrame) -> DataFrame:
+    """Per report date, province rows ranked by cured as a percentage of confirmed.
+
+    The percentage is rounded half up to two decimals with exact integer
+    arithmetic; rows without a percentage rank last, ties share a rank.  Each
+    window partition holds one date's province rows.
+    """
+    rows = at_level(snap, "province").where(F.col("report_date").isNotNull())
+    pct = (ratio_hundredths(F.col("cured"), F.col("confirmed")) / F.lit(100.0)).cast("double")
+    rows = rows.select("report_date", "province", "province_code", "confirmed", "cured", pct.alias("recovery_pct"))
+    w = Window.partitionBy("report_date").orderBy(F.col("recovery_pct").desc_nulls_last())
+    return rows.withColumn("rank", F.rank().over(w).cast("int"))

@@ -77,6 +77,11 @@ def case_measure_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return S.measure_vectors(snapshots(spark, folder))
 
 
+def province_recovery_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report date, provinces ranked by cured over confirmed (the province-level form of the rate report)."""
+    return S.recovery_ranking(snapshots(spark, folder))
+
+
 def case_daily_new_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Per province code and report date, the cumulative confirmed count and its change since the previous report."""
     return S.daily_changes(snapshots(spark, folder), "province", "province_code")
@@ -183,6 +188,12 @@ SELECT report_date, province, city, city_code, early_confirmed, add_confirmed,
        CAST(""" + _HUNDREDTHS.format(n="add_confirmed", d="early_confirmed") + """ AS DOUBLE) / 100.0 AS add_pct
 FROM g ORDER BY add_pct DESC NULLS LAST, add_confirmed DESC NULLS LAST, city_code ASC NULLS FIRST LIMIT 10"""
 
+PROVINCE_RECOVERY_RANKING_SQL = "WITH " + CONFORMED_SNAPSHOTS_SQL + """,
+p AS (SELECT report_date, province, province_code, confirmed, cured,
+             CAST(""" + _HUNDREDTHS.format(n="cured", d="confirmed") + """ AS DOUBLE) / 100.0 AS recovery_pct
+      FROM conformed WHERE level = 'province' AND report_date IS NOT NULL)
+SELECT *, CAST(rank() OVER (PARTITION BY report_date ORDER BY recovery_pct DESC NULLS LAST) AS INT) AS rank FROM p"""
+
 CASE_DAILY_NEW_CASES_SQL = "WITH " + CONFORMED_SNAPSHOTS_SQL + """
 SELECT report_date, province_code, confirmed,
        confirmed - lag(confirmed) OVER (PARTITION BY province_code ORDER BY report_date) AS new_confirmed

@@ -8,7 +8,7 @@ from tessera.plans import cases, corpus, graph, messages, people, ratings, sampl
 BATCH_JOBS = {
     cases: ["case_report_ingest", "province_level_table", "top_provinces_by_confirmed", "top_cities_per_province",
             "national_rate_report", "city_change_report", "city_growth_top10", "city_change_with_listed",
-            "case_measure_vectors", "case_daily_new_cases"],
+            "case_measure_vectors", "case_daily_new_cases", "province_recovery_ranking"],
     corpus: ["word_count", "word_count_top3", "word_count_letters_saved", "word_pair_count", "keyword_counts",
              "vocabulary_difference", "shared_vocabulary", "corpus_comparison_report", "letter_s_count",
              "word_count_sequence_file"],
@@ -39,7 +39,7 @@ def test_matches_reference_sql(spark, small, module, name):
     assert got == want
 
 
-ODD_JOBS = [(cases, "city_change_with_listed"), (cases, "national_rate_report"), (cases, "top_cities_per_province"),
+ODD_JOBS = [(cases, "city_change_with_listed"), (cases, "province_recovery_ranking"), (cases, "national_rate_report"), (cases, "top_cities_per_province"),
             (corpus, "word_pair_count"), (people, "people_age_rank"), (people, "scores_by_student"),
             (graph, "graph_components"), (graph, "graph_degrees"), (messages, "message_tf_idf"),
             (streams, "stream_word_state_by_batch")]
