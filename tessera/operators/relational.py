@@ -8,33 +8,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_rank(df: DataFrame, col: str, *, ascending: bool = True, nulls_first: bool = True,
-                name: str = "rank", partitions: int = 64) -> DataFrame:
-    """SQL ``rank()`` over the whole table without funnelling it through one task.
-
-    rank(v) = 1 + number of rows ordered strictly before v.  Rows are first
-    reduced to one count per distinct value; the distinct values are range
-    partitioned, each range gets its running total from the totals of the
-    ranges before it (a table of ``partitions`` rows), and the rank is joined
-    back on the value with a null-safe equality.  Equal values always land in
-    the same range, so ties share a rank and gaps follow.
+def group_rank(df: DataFrame, by: Sequence[str], col: str, *, ascending: bool = True, nulls_first: bool = True,
+               name: str = "rank", partitions: int = 64) -> DataFrame:
+    """SQL ``rank()`` within each group of ``by`` (or over the whole table when ``by`` is empty).
+
+    rank(v) = 1 + number of rows of the same group ordered strictly before v.
+    Rows are reduced to one count per (group, value); these are range
+    partitioned on (group, value), so a group holding a third of all rows is
+    spread over many tasks instead of one.  Each range gets, per group, the
+    counts of that group's earlier ranges (a table of at most ``partitions``
+    rows per group), and the rank is joined back on group and value with a
+    null-safe equality.  Ties share a rank and gaps follow.
     """
+    by = list(by)
     key = F.col(col)
     order = (key.asc_nulls_first() if nulls_first else key.asc_nulls_last()) if ascending else \
         (key.desc_nulls_first() if nulls_first else key.desc_nulls_last())
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(partitions, order).withColumn("_part", F.spark_partition_id())
-    totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_part_n"))
-    offsets = totals.select(
-        "_part",
-        F.coalesce(F.sum("_part_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-    )
+    counts = df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(partitions, *[F.col(g).asc_nulls_first() for g in by], order) \
+        .withColumn("_part", F.spark_partition_id())
+    totals = ranged.groupBy(*by, "_part").agg(F.sum("_n").alias("_part_n"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1) if by else \
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_part", F.coalesce(F.sum("_part_n").over(earlier), F.lit(0)).alias("_offset"))
     before_in_part = F.coalesce(
-        F.sum("_n").over(Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        F.sum("_n").over(Window.partitionBy("_part", *by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
-    ranks = (ranged.join(F.broadcast(offsets), "_part")
-             .select(F.col(col).alias("_v"), (F.lit(1) + F.col("_offset") + before_in_part).cast("int").alias(name)))
-    return df.join(ranks, df[col].eqNullSafe(ranks["_v"])).drop("_v")
+    if by:
+        o = offsets.select(*[F.col(g).alias(f"_o{i}") for i, g in enumerate(by)], F.col("_part").alias("_opart"), "_offset")
+        match = ranged["_part"] == o["_opart"]
+        for i, g in enumerate(by):
+            match = match & ranged[g].eqNullSafe(o[f"_o{i}"])
+        joined = ranged.join(o, match)
+    else:
+        joined = ranged.join(F.broadcast(offsets), "_part")
+    ranks = joined.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(by)], F.col(col).alias("_v"),
+                          (F.lit(1) + F.col("_offset") + before_in_part).cast("int").alias(name))
+    cond = df[col].eqNullSafe(ranks["_v"])
+    for i, g in enumerate(by):
+        cond = cond & df[g].eqNullSafe(ranks[f"_g{i}"])
+    return df.join(ranks, cond).drop("_v", *[f"_g{i}" for i in range(len(by))])
+
+
+def global_rank(df: DataFrame, col: str, *, ascending: bool = True, nulls_first: bool = True,
+                name: str = "rank", partitions: int = 64) -> DataFrame:
+    """SQL ``rank()`` over the whole table without funnelling it through one task (see :func:`group_rank`)."""
+    return group_rank(df, [], col, ascending=ascending, nulls_first=nulls_first, name=name, partitions=partitions)
 
 
 def top_n_per_group(df: DataFrame, by: Sequence[str] | str, measure: Column | str, n: int,

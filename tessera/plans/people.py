@@ -101,6 +101,18 @@ def course_index(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("course", F.coalesce(mismatch, F.col("course_idx")).cast("int").alias("course_index"), "rows")
 
 
+def exam_course_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Per course, each student's total score and its rank, highest first (ties shared, no total last).
+
+    The rank is computed per (course, total) range, so the most common course
+    never sits in a single task.
+    """
+    totals = scores(spark, folder).where(F.col("student_id").isNotNull()).groupBy("course", "student_id") \
+        .agg(F.sum("score").cast("bigint").alias("total_score"))
+    ranked = Rel.group_rank(totals, ["course"], "total_score", ascending=False, nulls_first=False)
+    return ranked.select("course", "student_id", "total_score", "rank")
+
+
 def course_word_score_totals(spark: SparkSession, folder: str) -> DataFrame:
     return W.weighted_word_totals(scores(spark, folder), "course", "score")
 
@@ -137,5 +149,8 @@ COURSE_ALLOWLIST_SCORES_SQL = "SELECT score_id, student_id, name, course, score
     " WHERE course IN ('mathematics', 'physics')"
 COURSE_INDEX_SQL = "SELECT course, CAST(row_number() OVER (ORDER BY count(*) DESC, course) - 1 AS INT) AS course_index, " \
     "count(*) AS rows FROM " + _SCORES + " GROUP BY course"
+EXAM_COURSE_RANK_SQL = "SELECT course, student_id, total_score, CAST(rank() OVER (PARTITION BY course ORDER BY total_score DESC NULLS LAST) AS INT) AS rank " \
+    "FROM (SELECT course, student_id, CAST(sum(score) AS BIGINT) AS total_score FROM " + _SCORES + \
+    " WHERE student_id IS NOT NULL GROUP BY course, student_id)"
 COURSE_WORD_SCORE_TOTALS_SQL = "SELECT word, CAST(sum(score) AS BIGINT) AS total FROM (SELECT unnest(string_split(course, ' ')) AS word, score FROM " + \
     _SCORES + ") WHERE word <> '' GROUP BY word"

@@ -93,6 +93,17 @@ def test_global_rank_matches_brute_force(spark):
         assert desc[i] == 1 + before
 
 
+def test_group_rank_matches_brute_force(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.choice(["hot"] * 6 + ["a", "b", None]), rnd.choice([None, *range(8)])) for _ in range(600)]
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "id int, g string, v int").repartition(3)
+    got = {r["id"]: r["rank"] for r in R.group_rank(df, ["g"], "v", ascending=False, nulls_first=False, partitions=5).collect()}
+    for i, (g, v) in enumerate(rows):
+        same = [w for h, w in rows if h == g]
+        before = sum(1 for w in same if (v is None and w is not None) or (v is not None and w is not None and w > v))
+        assert got[i] == 1 + before
+
+
 def test_top_n_per_group_keeps_ties(spark):
     df = spark.createDataFrame([("p", 5), ("p", 5), ("p", 4), ("p", 3), ("p", None), ("q", 1)], "g string, m int")
     got = sorted((r["g"], r["m"], r["rank"]) for r in R.top_n_per_group(df, "g", "m", 3).collect())
