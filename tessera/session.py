@@ -35,21 +35,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     The cluster's setting always wins.  Only a local-mode session without the
     setting gets a fresh temporary folder, so tests and laptops work; on a
     cluster a machine-local folder would be invisible to the executors, so a
-    missing setting is an error there.
+    missing setting is an error there.  (The setting itself cannot change at
+    run time, so the fallback goes through ``setCheckpointDir``.)
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="tessera-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    root = sc.getConf().get("spark.checkpoint.dir")
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
