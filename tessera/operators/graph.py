@@ -84,52 +84,49 @@ def aggregate_messages(trips: DataFrame, send_when: Column, message: Column, mer
     return msgs.groupBy("id").agg(*merges)
 
 
-def _symmetric(pairs: DataFrame) -> DataFrame:
-    """Both directions of every pair, without self-loops or repeats, hash-partitioned on ``src``.
-
-    The partitioning survives checkpoints, so the next round's per-vertex
-    minimum and its join back to the edges need no shuffle.
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    """For each vertex of undirected ``links(src, dst)``, the least id among itself and its neighbours."""
+    ends = F.explode(F.array(F.struct(F.col("src").alias("id"), F.col("dst").alias("near")), F.struct(F.col("dst").alias("id"), F.col("src").alias("near"))))
+    return links.select(ends.alias("e")).groupBy("e.id").agg(F.least(F.min("e.near"), F.col("id")).alias("low"))
+
+
+def edge_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``id, component`` for each vertex that an edge touches, with its component's smallest id.
+
+    Each round gives every vertex its lowest neighbour as parent, follows
+    parents twice, and puts the parents in place of the ends of each edge.
+    Edges inside one group vanish, so the graph shrinks round by round and a
+    hub's edges go with the first; nothing gathers all members of a component
+    under one key.  The lookups are plain joins of stored tables, which
+    adaptive execution splits where a vertex is hot.  Every round is
+    checkpointed to the shared checkpoint folder, so a lost executor repeats
+    one round at most.
     """
-    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).repartition("src").distinct()
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    out = e.join(m, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    return _symmetric(out)
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    low = e.where(F.col("dst") < F.col("src"))
-    m = low.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    out = low.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).unionByName(
-        m.select(F.col("src"), F.col("m").alias("dst")))
-    return _symmetric(out)
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every vertex with the smallest id of its weakly connected component.
-
-    Alternating large-star and small-star rounds (Kiveris et al., SoCC 2014)
-    contract each component into a star around its minimum in a logarithmic
-    number of rounds.  Each round's edge set is checkpointed to the shared
-    checkpoint folder so lineage stays short and a lost executor only repeats
-    one round.  Isolated vertices label themselves.
-    """
-    checkpoint_root(vertices.sparkSession)
-    e = _symmetric(edges.select("src", "dst")).checkpoint()
-    size = e.count()
+    checkpoint_root(edges.sparkSession)
+    rest = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    labels = None
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        nxt_size = nxt.count()
-        # both are distinct edge sets, so equal sizes plus containment means equal
-        same = nxt_size == size and nxt.join(e, ["src", "dst"], "left_anti").isEmpty()
-        e, size = nxt, nxt_size
-        if same:
+        if rest.isEmpty():
             break
+        parents = _lowest_neighbours(rest).checkpoint()
+        up = parents.select(F.col("id").alias("low"), F.col("low").alias("higher"))
+        parents = parents.join(up, "low").select("id", F.col("higher").alias("low")).checkpoint()
+        of = lambda end: parents.select(F.col("id").alias(end), F.col("low").alias(f"{end}_low"))
+        if labels is None:
+            labels = parents.select("id", F.col("low").alias("component"))
+        else:
+            labels = labels.join(of("component"), "component", "left").select("id", F.coalesce("component_low", "component").alias("component"))
+        labels = labels.checkpoint()
+        rest = rest.join(of("src"), "src").join(of("dst"), "dst").where(F.col("src_low") != F.col("dst_low")).select(
+            F.least("src_low", "dst_low").alias("src"), F.greatest("src_low", "dst_low").alias("dst")).distinct().checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    star = e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component"))
-    labels = vertices.select("id").join(star.withColumnRenamed("src", "id"), "id", "left")
-    return labels.select("id", F.coalesce(F.col("component"), F.col("id")).alias("component"))
+    if labels is None:
+        return edges.select(F.col("src").alias("id"), F.col("src").alias("component")).where(F.lit(False))
+    return labels
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Label every vertex with the smallest id of its weakly connected component; isolated ones label themselves."""
+    labels = vertices.select("id").join(edge_components(edges, max_rounds), "id", "left")
+    return labels.select("id", F.coalesce("component", "id").alias("component"))
