@@ -59,9 +59,10 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history_turns: int = 2, h
     before = lambda i: F.when(i > 0, F.get("ends", i - 1)).otherwise(0)
 
     def history(start: Column) -> Column:
-        """How many turns before ``start`` are repeated."""
+        """How many turns before ``start`` are repeated: few, short, and such that the turn at ``start`` still fits."""
         recent = F.sequence(F.lit(1), F.lit(history_turns))
-        return F.when(start > 0, F.size(F.filter(recent, lambda k: (k <= start) & (before(start) - before(start - k) <= F.least(F.lit(history_tokens), F.col("room") / 2))))).otherwise(0)
+        return F.when(start > 0, F.size(F.filter(recent, lambda k: (k <= start) & (before(start) - before(start - k) <= history_tokens)
+                                                             & (F.get("ends", start) - before(start - k) <= F.col("room"))))).otherwise(0)
 
     def next_start(found: Column, i: Column) -> Column:
         over = F.get("ends", i) - before(found.start - found.repeated) > F.col("room")

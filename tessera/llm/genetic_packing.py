@@ -1,7 +1,7 @@
 """Packing of documents into as few training sequences as possible, by a grouping genetic algorithm.
 
 A solution is a set of sequences, each a group of pieces.  A child takes whole
-well-filled sequences from one parent and the rest from the other; sequences
+filled sequences from one parent and the rest from the other; sequences
 that would hold a piece twice are dissolved, and their remaining pieces are put
 back by best fit.  Pieces are dealt into blocks, each block evolves on several
 islands (one Spark task each), and after every epoch each island also receives
@@ -34,34 +34,50 @@ GENERATIONS = 12
 Sequences = list[list[int]]
 
 
-def best_fit(sizes: list[int], pieces: list[int], sequences: Sequences, capacity: int) -> Sequences:
-    """Add ``pieces`` to ``sequences``, the longest first, each where the least room is left over."""
-    by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
-    rooms = 0  # bit r is set while a sequence has room for exactly r
-    for i, members in enumerate(sequences):
-        room = capacity - sum(sizes[p] for p in members)
-        by_room[room].append(i)
-        rooms |= 1 << room
-    for piece in sorted(pieces, key=lambda p: -sizes[p]):
-        size = sizes[piece]
-        fitting = rooms >> size
-        if fitting:
-            room = size + (fitting & -fitting).bit_length() - 1
-            i = by_room[room].pop()
-            if not by_room[room]:
-                rooms ^= 1 << room
-        else:
-            i, room = len(sequences), capacity
-            sequences.append([])
-        sequences[i].append(piece)
-        by_room[room - size].append(i)
-        rooms |= 1 << (room - size)
+def best_fit(sizes: list[int], pieces: list[int], capacity: int) -> Sequences:
+    """New sequences of ``pieces``: each begins with the longest left, then takes what leaves the least room.
+
+    One or two pieces that fill it exactly are best, else the longest that fits.
+    Bit ``s`` of ``lengths`` is set while a piece of length ``s`` is left, and
+    bit ``capacity - s`` of ``mirrored``, so that one shift finds all pairs of a
+    given total.
+    """
+    left: list[list[int]] = [[] for _ in range(capacity + 1)]
+    for piece in pieces:
+        left[sizes[piece]].append(piece)
+    lengths = sum(1 << s for s in range(1, capacity + 1) if left[s])
+    mirrored = sum(1 << (capacity - s) for s in range(1, capacity + 1) if left[s])
+    sequences = []
+    while lengths:
+        members, room, size = [], capacity, lengths.bit_length() - 1
+        while size:
+            members.append(left[size].pop())
+            room -= size
+            if not left[size]:
+                lengths ^= 1 << size
+                mirrored ^= 1 << (capacity - size)
+            pairs = lengths & (mirrored >> (capacity - room))
+            if room % 2 == 0 and len(left[room // 2]) == 1:
+                pairs &= ~(1 << (room // 2))
+            fitting = lengths & ((2 << room) - 1)
+            size = room if fitting >> room & 1 and room else (pairs or fitting).bit_length() - 1 if fitting else 0
+        sequences.append(members)
     return sequences
 
 
 def lower_bound(sizes: list[int], capacity: int) -> int:
-    """Fewer sequences than this cannot hold the pieces."""
-    return max(-(-sum(sizes) // capacity), sum(2 * s > capacity for s in sizes))
+    """Fewer sequences than this cannot hold the pieces (the bound of Martello and Toth).
+
+    Pieces over half a sequence never meet.  For each length ``a``, those over
+    ``capacity - a`` take no piece of ``a`` or more, so the middle ones only
+    have the room that the others leave.
+    """
+    count = np.bincount(sizes, minlength=capacity + 1) if sizes else np.zeros(capacity + 1, np.int64)
+    number, total = np.cumsum(count), np.cumsum(count * np.arange(capacity + 1))
+    half, a = capacity // 2, np.arange(1, capacity // 2 + 1)
+    large, middle = number[-1] - number[half], total[half] - total[a - 1]
+    room = (number[capacity - a] - number[half]) * capacity - (total[capacity - a] - total[half])
+    return int(large + np.maximum(0, -((room - middle) // capacity)).max(initial=0))
 
 
 def _cost(sizes: list[int], sequences: Sequences) -> tuple[int, int]:
@@ -70,18 +86,17 @@ def _cost(sizes: list[int], sequences: Sequences) -> tuple[int, int]:
 
 
 def _child(sizes: list[int], giver: Sequences, taker: Sequences, capacity: int, chance: random.Random) -> Sequences:
-    filled = sorted(giver, key=lambda members: -sum(sizes[p] for p in members))
-    injected = [members for members in filled[: max(1, len(filled) // 2)] if chance.random() < 0.5]
+    room = lambda members: capacity - sum(sizes[p] for p in members)
+    injected = [members for members in giver if chance.random() < 0.5 and not room(members)]
     doubled = {p for members in injected for p in members}
     kept, displaced = [], []
     for members in taker:
-        if not doubled.isdisjoint(members):
-            displaced += [p for p in members if p not in doubled]
-        elif chance.random() < 0.05:  # also dissolve a few at random, so that one parent alone can improve
-            displaced += members
-        else:
+        # sequences with room to spare are dissolved too, and some at random, so that one parent alone can improve
+        if doubled.isdisjoint(members) and not room(members) and chance.random() < 0.8:
             kept.append(members)
-    return best_fit(sizes, displaced, [list(members) for members in injected + kept], capacity)
+        else:
+            displaced += [p for p in members if p not in doubled]
+    return injected + kept + best_fit(sizes, displaced, capacity)
 
 
 def evolve(sizes: list[int], population: list[Sequences], capacity: int, generations: int, seed: int) -> Sequences:
@@ -121,7 +136,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     def start(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("piece_id", ignore_index=True)
         sizes = frame["length"].tolist()
-        return _as_rows(frame, key[0], 0, best_fit(sizes, list(range(len(sizes))), [], capacity), capacity)
+        return _as_rows(frame, key[0], 0, best_fit(sizes, list(range(len(sizes))), capacity), capacity)
 
     def epoch(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         members = frame[["piece_id", "length"]].drop_duplicates("piece_id").sort_values("piece_id", ignore_index=True)

@@ -181,17 +181,18 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     leading = saved(texts.mapInArrow(
         lambda batches: _leading_columns(batches, width, percent, frequent, counts), "column long, set_key long, size int, place int"), "leading-columns")
-    member = F.struct("set_key", "size", "place")
-    shared = leading.groupBy("column").agg(F.min(member).alias("pivot"), F.max("set_key").alias("last"))
-    shared = shared.where(F.col("pivot.set_key") != F.col("last")).select("column", "pivot")
-    members = saved(leading.join(shared, "column").select("column", "pivot", member.alias("row")).distinct(), "shared-columns")
-
-    with_pivot = members.where((F.col("row.set_key") != F.col("pivot.set_key")) & _could_link("row", "pivot", percent))
-    links = _links(texts, rows, with_pivot.select(F.col("pivot.set_key").alias("src"), F.col("row.set_key").alias("dst")), width, percent)
+    several = leading.groupBy("column").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first != last")
+    members = leading.join(several.select("column"), "column", "left_semi").select("column", F.struct("set_key", "size", "place").alias("row"))
+    members = saved(members.distinct(), "shared-columns")
+    with_pivot = members.join(members.groupBy("column").agg(F.min("row").alias("pivot")), "column")
+
+    near_pivot = with_pivot.where((F.col("row.set_key") != F.col("pivot.set_key")) & _could_link("row", "pivot", percent))
+    near_pivot = near_pivot.select(F.col("row.set_key").alias("src"), F.col("pivot.set_key").alias("dst"))
+    links = _links(texts, rows, members, near_pivot, width, percent)
     labels = edge_components(links)
 
     group_of = lambda side: labels.select(F.col("id").alias(f"{side}_id"), F.col("component").alias(f"{side}_component"))
-    grouped = members.join(group_of("row"), F.col("row.set_key") == F.col("row_id"), "left")
+    grouped = with_pivot.join(group_of("row"), F.col("row.set_key") == F.col("row_id"), "left")
     grouped = grouped.join(group_of("pivot"), F.col("pivot.set_key") == F.col("pivot_id"), "left").select(
         "column", "pivot", "row", F.coalesce("row_component", "row.set_key").alias("component"),
         F.coalesce("pivot_component", "pivot.set_key").alias("pivot_component"))
@@ -201,7 +202,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     once = (F.col("b.component") == F.col("b.pivot_component")) | (F.col("a.row.set_key") < F.col("b.row.set_key"))
     across = apart.join(others, (F.col("a.column") == F.col("b.column")) & (F.col("a.component") != F.col("b.component"))
                         & once & _could_link("a.row", "b.row", percent))
-    more = _links(texts, rows, across.select(
+    more = _links(texts, rows, members, across.select(
         F.least("a.row.set_key", "b.row.set_key").alias("src"), F.greatest("a.row.set_key", "b.row.set_key").alias("dst")), width, percent)
     if not more.isEmpty():
         labels = edge_components(links.unionByName(more))
@@ -213,14 +214,26 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _links(texts: DataFrame, rows: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the ``pairs`` of sets that are similar enough, by intersecting the whole sets."""
+def _links(texts: DataFrame, rows: DataFrame, members: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the ``pairs`` of sets that are similar enough.
+
+    First the leading columns that both have are counted.  Past the leading
+    columns of the row where they end sooner, no more than its rest can be
+    common, which rules out nearly all pairs that met by chance.  The whole sets
+    are intersected for the others.
+    """
     pairs = saved(pairs.distinct(), "candidate-pairs")
+    side = lambda end: members.select("column", F.col("row.set_key").alias(end), F.col("row.size").cast("bigint").alias(f"{end}_size"))
+    common = pairs.join(side("src"), "src").join(side("dst"), ["dst", "column"]).groupBy("src", "dst").agg(
+        F.count("*").alias("common"), F.max("src_size").alias("src_size"), F.max("dst_size").alias("dst_size"))
+    rest = F.ceil(F.greatest("src_size", "dst_size") * percent / 100)
+    pairs = saved(common.where(_enough(F.col("common") + rest, F.col("src_size"), F.col("dst_size"), percent)).select("src", "dst"), "likely-pairs")
+
     keys = pairs.select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
     holders = rows.join(keys, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
     sets = matching_rows(texts, saved(holders, "candidate-documents"), "doc_id").mapInArrow(
         lambda batches: _whole_rows(batches, width), "set_key long, shingles array<long>")
-    sets = saved(sets, "candidate-sets").dropDuplicates(["set_key"])
+    sets = saved(sets.dropDuplicates(["set_key"]), "candidate-sets")
     left, right = (sets.select(F.col("set_key").alias(end), F.col("shingles").alias(f"{end}_set")) for end in ("src", "dst"))
     both = pairs.join(left, "src").join(right, "dst")
     common = F.size(F.array_intersect("src_set", "dst_set")).cast("bigint")
