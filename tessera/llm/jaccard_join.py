@@ -148,14 +148,14 @@ def _enough(common: Column, size_a: Column, size_b: Column, percent: int) -> Col
 
 
 def _could_link(a: str, b: str, percent: int) -> Column:
-    """Whether two rows that meet in a column can still share enough.
+    """Whether two rows that meet in a column can still share enough, if it is the first they have in common.
 
-    They have at most as many common columns before it as the lesser place,
-    and after it as the shorter rest.
+    Then nothing before it is common, and after it no more than the shorter
+    rest.  A pair that links passes at its first common column, so it does not
+    matter that later ones may drop it.
     """
     size_a, size_b, place_a, place_b = (F.col(f"{x}.{y}").cast("bigint") for y in ("size", "place") for x in (a, b))
-    most = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
-    return _enough(most, size_a, size_b, percent)
+    return _enough(F.least(size_a - place_a, size_b - place_b), size_a, size_b, percent)
 
 
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
