@@ -46,6 +46,11 @@ def ymd_date(col: Column | str) -> Column:
     return F.coalesce(F.try_to_date(c, "y-M-d"), slow)
 
 
+def integer_quotient(top: Column, bottom: Column) -> Column:
+    """Whole-number division without a detour through doubles; NULL for a divisor of 0."""
+    return F.call_function("div", top, F.nullif(bottom, F.lit(0)))
+
+
 def ratio_hundredths(numerator: Column, denominator: Column) -> Column:
     """``100 * numerator / denominator`` in hundredths, rounded half away from zero.
 
@@ -56,7 +61,7 @@ def ratio_hundredths(numerator: Column, denominator: Column) -> Column:
     d = F.abs(denominator.cast("bigint"))
     top = n + d
     bottom = d * 2
-    magnitude = ((top - top % bottom) / bottom).cast("bigint")
+    magnitude = integer_quotient(top, bottom)
     negative = (numerator < 0) != (denominator < 0)
     return F.when(
         numerator.isNotNull() & denominator.isNotNull() & (denominator != 0),
@@ -68,11 +73,11 @@ def percent_text(hundredths: Column) -> Column:
     """Hundredths as ``'50.0%'``, ``'12.5%'`` or ``'33.33%'``: trailing zeros dropped, one decimal kept."""
     sign = F.when(hundredths < 0, F.lit("-")).otherwise(F.lit(""))
     a = F.abs(hundredths)
-    whole = (a / 100).cast("bigint")
+    whole = integer_quotient(a, F.lit(100))
     frac = a % 100
     decimals = (
         F.when(frac == 0, F.lit("0"))
-        .when(frac % 10 == 0, (frac / 10).cast("bigint").cast("string"))
+        .when(frac % 10 == 0, integer_quotient(frac, F.lit(10)).cast("string"))
         .otherwise(F.lpad(frac.cast("string"), 2, "0"))
     )
     return F.when(hundredths.isNotNull(), F.concat(sign, whole.cast("string"), F.lit("."), decimals, F.lit("%")))

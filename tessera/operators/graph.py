@@ -94,10 +94,10 @@ def edge_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``id, component`` for each vertex that an edge touches, with its component's smallest id.
 
     Each round gives every vertex its lowest neighbour as parent, follows
-    parents twice, and puts the parents in place of the ends of each edge.
-    Edges inside one group vanish, so the graph shrinks round by round and a
-    hub's edges go with the first; nothing gathers all members of a component
-    under one key.  The lookups are plain joins of stored tables, which
+    parents to the root in steps that double, and puts the roots in place of
+    the ends of each edge.  Edges within a tree vanish and at least half of the
+    vertices with them, a hub's in the first round; nothing gathers all members
+    of a component under one key.  The lookups are plain joins of stored tables, which
     adaptive execution splits where a vertex is hot.  Every round is
     checkpointed to the shared checkpoint folder, so a lost executor repeats
     one round at most.
@@ -109,8 +109,11 @@ def edge_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         if rest.isEmpty():
             break
         parents = _lowest_neighbours(rest).checkpoint()
-        up = parents.select(F.col("id").alias("low"), F.col("low").alias("higher"))
-        parents = parents.join(up, "low").select("id", F.col("higher").alias("low")).checkpoint()
+        moved = True
+        while moved:
+            up = parents.select(F.col("id").alias("low"), F.col("low").alias("higher"))
+            parents = parents.join(up, "low").select("id", F.col("higher").alias("low"), (F.col("higher") != F.col("low")).alias("moved")).checkpoint()
+            moved = not parents.where("moved").isEmpty()
         of = lambda end: parents.select(F.col("id").alias(end), F.col("low").alias(f"{end}_low"))
         if labels is None:
             labels = parents.select("id", F.col("low").alias("component"))

@@ -23,16 +23,15 @@ def packed_fields(col: Column | str, count: int) -> list[Column]:
 def parse_json_lines(lines: DataFrame, col: str = "record", schema: str = PERSON_JSON_SCHEMA) -> tuple[DataFrame, DataFrame]:
     """Split JSON lines into parsed rows (fields of ``schema``) and the lines that are not valid JSON.
 
-    Each line is parsed once with the declared schema.  Only lines that parse
-    fails on are parsed again without a schema, to tell broken JSON (set
-    aside) from valid JSON whose values do not fit the schema (kept, with
-    NULL fields).
+    The parser that reads the fields forgives text after the closing brace and
+    single quotes, so validity is tested apart: in brackets, a valid line is an
+    array with one element.  Valid JSON whose values do not fit the schema is
+    kept, with NULL fields.
     """
     fields = [f.split()[0] for f in schema.split(", ")]
-    parsed = F.from_json(F.col(col), f"{schema}, _corrupt string", {"columnNameOfCorruptRecord": "_corrupt"})
-    tagged = lines.select(F.col(col), parsed.alias("_j"))
-    valid = F.when(F.col("_j._corrupt").isNull(), F.lit(True)).otherwise(F.try_parse_json(F.col(col)).isNotNull())
-    tagged = tagged.withColumn("_valid", valid)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(col), F.lit("]")))
+    one_value = F.try_variant_get(wrapped, "$[0]", "variant").isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    tagged = lines.select(F.col(col), F.from_json(F.col(col), schema).alias("_j"), F.coalesce(one_value, F.lit(False)).alias("_valid"))
     good = tagged.where("_valid").select(*[F.col(f"_j.{f}").alias(f) for f in fields])
     bad = tagged.where(~F.col("_valid")).select(col)
     return good, bad

@@ -130,10 +130,16 @@ def _updated(spark, folder, name, build, key):
 
 
 def _sliding(spark, folder, name, rows, key, size, slide, start=None):
-    """Stream per-pane counts in update mode, then assemble the sliding windows from the final panes."""
+    """Count each micro-batch by pane, then add up the panes of all batches and assemble the sliding windows.
+
+    Copies of a line arrive in one batch and are removed there, so the stream
+    keeps no state and no line can be late.
+    """
     pane = f"{J.pane_seconds(size, slide, start)} seconds"
-    panes = _updated(spark, folder, name, lambda s: J.windowed_counts(rows(s), key, pane), key)
-    return J.windows_from_panes(panes.withColumnRenamed("window_start", "pane_start"), key, size, slide, start)
+    counts = _per_batch(spark, folder, name, lambda b, _: J.flatten_window(J.windowed_counts(rows(_unique(b)), key, pane), key),
+                        f"window_start timestamp, window_end timestamp, {key} string, count bigint")
+    panes = counts.groupBy(F.col("window_start").alias("pane_start"), key).agg(F.sum("count").alias("count"))
+    return J.windows_from_panes(panes, key, size, slide, start)
 
 
 def stream_sliding_line_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,12 @@ FINAL_EPOCH = 1 << 62
 
 
 def batch_clock(batch_col: str = "batch_no"):
-    """A timestamp that advances with the delivery batch number, used to bound deduplication state."""
-    return F.timestamp_seconds(F.col(batch_col).cast("long"))
+    """A timestamp that advances with the delivery batch number, used to bound deduplication state.
+
+    A stream's first watermark stands at the epoch and whatever is not after it
+    counts as late, so batch 0 is one second past it.
+    """
+    return F.timestamp_seconds(F.col(batch_col).cast("long") + 1)
 
 
 def unique_stream_lines(stream: DataFrame, key: str = "line_id", batch_col: str = "batch_no") -> DataFrame:

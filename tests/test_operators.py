@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tessera.ml import stats, text as T
 from tessera.operators import graph as G
 from tessera.operators import relational as R
 from tessera.operators import wordcount as W
+from tessera.operators.records import parse_json_lines
 from tessera.plans.ratings import parse_ratings
 
 
@@ -64,17 +66,11 @@ def test_tokens_follow_java_split(spark):
     assert got == [_java_split_lower(s) for s in samples]
 
 
-def test_keyed_sum_join_and_sets(spark):
-    kv = spark.createDataFrame([(1, 2), (1, 4), (2, 3), (2, 4)], "k int, v int")
-    assert rows_of(kv.groupBy("k").agg(F.sum("v"))) == Counter({(1, 6): 1, (2, 7): 1})
-    a = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2)], "k int, v int")
-    b = spark.createDataFrame([(2, 3), (2, 4), (3, 5), (3, 6)], "k int, w int")
-    assert rows_of(a.join(b, "k")) == Counter({(2, 1, 3): 1, (2, 1, 4): 1, (2, 2, 3): 1, (2, 2, 4): 1})
-    left = spark.createDataFrame([(x,) for x in [2, 2, 3, 11, None, None]], "value int")
-    right = spark.createDataFrame([(x,) for x in range(0, 11)] + [(None,)], "value int")
-    assert rows_of(R.subtract_keep_duplicates(left, right)) == Counter({(11,): 1})
-    left2 = spark.createDataFrame([(x,) for x in [5, 5, 12, None]], "value int")
-    assert rows_of(R.subtract_keep_duplicates(left2, right)) == Counter({(12,): 1})
+def test_subtract_keeps_duplicates_of_the_left_side(spark):
+    rnd = random.Random(8)
+    left, right = ([rnd.choice([None, *range(n)]) for _ in range(40)] for n in (60, 25))
+    frames = [spark.createDataFrame([(x,) for x in side], "value int") for side in (left, right)]
+    assert rows_of(R.subtract_keep_duplicates(*frames)) == Counter((x,) for x in left if x not in right)
 
 
 def test_global_rank_matches_brute_force(spark):
@@ -111,12 +107,17 @@ def test_top_n_per_group_keeps_ties(spark):
 
 
 def test_word_pairs_and_weighted_words(spark):
-    lines = spark.createDataFrame([("spark wordcount",), ("spark wordcount",), ("spark spark",), ("alone",)], "value string")
-    assert rows_of(W.pair_slot_counts(lines)) == Counter({("spark", 4): 1, ("wordcount", 2): 1})
-    phrases = spark.createDataFrame([("spark hello", 2), ("spark wordCount", 8), ("word count", 4), ("spark word", 2), ("x", None)],
-                                    "phrase string, weight int")
-    got = dict((r["word"], r["total"]) for r in W.weighted_word_totals(phrases, "phrase", "weight").collect())
-    assert got == {"spark": 12, "hello": 2, "wordCount": 8, "word": 6, "count": 4, "x": None}
+    rnd = random.Random(9)
+    lines = [" ".join(rnd.choices(["elm", "oak", "Oak", "ash"], k=rnd.randrange(5))) for _ in range(30)]
+    slots = Counter(w for line in lines for pair in zip(line.split(), line.split()[1:]) for w in pair)
+    assert rows_of(W.pair_slot_counts(spark.createDataFrame([(x,) for x in lines], "value string"))) == Counter({r: 1 for r in slots.items()})
+    weights = [rnd.choice([None, *range(9)]) for _ in lines]
+    totals = {}
+    for line, weight in zip(lines, weights):
+        for word in line.split():
+            totals.setdefault(word, []).append(weight)
+    got = W.weighted_word_totals(spark.createDataFrame(list(zip(lines, weights)), "phrase string, weight int"), "phrase", "weight")
+    assert {r["word"]: r["total"] for r in got.collect()} == {w: sum(x for x in v if x is not None) if any(x is not None for x in v) else None for w, v in totals.items()}
 
 
 def test_character_count_observed_while_passing(spark):
@@ -127,26 +128,25 @@ def test_character_count_observed_while_passing(spark):
     assert obs.get["n"] == 5
 
 
-def _social(spark):
-    v = spark.createDataFrame([(1, "a", 28, "x"), (2, "b", 27, "x"), (3, "c", 65, "x"), (4, "d", 42, "x"), (5, "e", 55, "x"),
-                               (6, "f", 50, "x")], "id long, name string, age int, occupation string")
-    e = spark.createDataFrame([(2, 1, 7), (2, 4, 2), (3, 2, 4), (3, 6, 3), (4, 1, 1), (5, 2, 2), (5, 3, 8), (5, 6, 3)],
-                              "src long, dst long, weight int")
-    return v, e
-
-
-def test_social_graph_degrees_and_subgraph(spark):
-    v, e = _social(spark)
-    top = {r["kind"]: (r["id"], r["degree"]) for r in G.max_degrees(G.degrees(e)).collect()}
-    assert top == {"out": (5, 3), "total": (2, 4), "in": (1, 2)}
+def test_graph_operators_match_brute_force(spark):
+    rnd = random.Random(10)
+    age = {i: rnd.randrange(18, 80) for i in range(40)}
+    edges = [(rnd.randrange(40), rnd.randrange(40)) for _ in range(150)]
+    v = spark.createDataFrame([(i, f"n{i}", a, "x") for i, a in age.items()], "id long, name string, age int, occupation string")
+    e = spark.createDataFrame(edges, "src long, dst long")
+    out, into = Counter(a for a, _ in edges), Counter(b for _, b in edges)
+    best = {kind: min(c.items(), key=lambda x: (-x[1], x[0])) for kind, c in (("out", out), ("in", into), ("total", out + into))}
+    assert {r["kind"]: (r["id"], r["degree"]) for r in G.max_degrees(G.degrees(e)).collect()} == best
     kept, sub = G.subgraph(v, e, F.col("age") >= 30)
-    assert sorted(r["id"] for r in kept.collect()) == [3, 4, 5, 6]
-    assert sorted((r["src"], r["dst"]) for r in sub.collect()) == [(3, 6), (5, 3), (5, 6)]
-    assert e.where("src > dst").count() == 5
-    older = {r["id"]: (r["older"], r["mean"]) for r in G.aggregate_messages(
-        G.triplets(v, e, ("age",)), F.col("src_age") > F.col("dst_age"), F.col("src_age"),
-        [F.count(F.lit(1)).alias("older"), F.avg("msg").alias("mean")]).collect()}
-    assert older == {1: (1, 42.0), 2: (2, 60.0), 6: (2, 60.0)}
+    assert {r["id"] for r in kept.collect()} == {i for i, a in age.items() if a >= 30}
+    assert rows_of(sub) == Counter(x for x in edges if age[x[0]] >= 30 and age[x[1]] >= 30)
+    older = G.aggregate_messages(G.triplets(v, e, ("age",)), F.col("src_age") > F.col("dst_age"), F.col("src_age"), [F.count(F.lit(1)).alias("n"), F.sum("msg").alias("sum")])
+    want = {}
+    for a, b in edges:
+        if age[a] > age[b]:
+            n, total = want.get(b, (0, 0))
+            want[b] = n + 1, total + age[a]
+    assert {r["id"]: (r["n"], r["sum"]) for r in older.collect()} == want
 
 
 def _union_find(ids, edges):
@@ -164,10 +164,10 @@ def _union_find(ids, edges):
     return {i: find(i) for i in ids}
 
 
-@pytest.mark.parametrize("shape", ["role", "random", "chain"])
+@pytest.mark.parametrize("shape", ["star", "random", "chain"])
 def test_connected_components_match_union_find(spark, shape):
-    if shape == "role":
-        ids, edges = [3, 7, 5, 2], [(3, 7), (5, 3), (2, 5), (5, 7)]
+    if shape == "star":  # the hub is neither the least nor the greatest id
+        ids, edges = list(range(1, 400)), [(200, i) if i % 3 else (i, 200) for i in range(1, 380)]
     elif shape == "random":
         rnd = random.Random(5)
         ids = list(range(1, 301))
@@ -182,19 +182,47 @@ def test_connected_components_match_union_find(spark, shape):
     assert got == _union_find(ids, edges)
 
 
-def test_chi_square_and_summaries(spark):
-    df = spark.createDataFrame([(0.0, Vectors.dense(0.5, 10.0)), (0.0, Vectors.dense(1.5, 20.0)), (1.0, Vectors.dense(1.5, 30.0)),
-                                (0.0, Vectors.dense(3.5, 30.0)), (0.0, Vectors.dense(3.5, 40.0)), (1.0, Vectors.dense(3.5, 40.0))],
-                               ["label", "features"])
-    got = sorted((r["slot"], round(r["statistic"], 6), r["dof"]) for r in stats.chi_square(df, "features", "label").collect())
-    assert got == [(0, 0.75, 2), (1, 1.5, 3)]
-    s = spark.createDataFrame([(Vectors.dense(2.0, 3.0, 5.0), 1.0), (Vectors.dense(4.0, 6.0, 7.0), 2.0)], ["features", "w"])
-    plain = sorted((r["slot"], r["mean"], r["variance"]) for r in stats.slot_summary(s, "features").collect())
-    weighted = sorted((r["slot"], round(r["mean"], 6), round(r["variance"], 6)) for r in stats.slot_summary(s, "features", "w").collect())
-    assert plain == [(0, 3.0, 2.0), (1, 4.5, 4.5), (2, 6.0, 2.0)]
-    assert weighted == [(0, round(10 / 3, 6), 2.0), (1, 5.0, 4.5), (2, round(19 / 3, 6), 2.0)]
-    one = stats.slot_summary(s.limit(1), "features").collect()
-    assert all(r["variance"] is None for r in one)
+def test_chi_square_and_summaries_match_numpy(spark):
+    rnd = np.random.default_rng(11)
+    values, labels, weights = rnd.integers(0, 4, (60, 3)).astype(float), rnd.integers(0, 2, 60).astype(float), rnd.integers(1, 4, 60).astype(float)
+    df = spark.createDataFrame([(float(y), Vectors.dense(x), float(w)) for x, y, w in zip(values, labels, weights)], ["label", "features", "w"])
+    for r in stats.chi_square(df, "features", "label").collect():
+        table = np.array([[np.sum((values[:, r["slot"]] == v) & (labels == y)) for y in np.unique(labels)] for v in np.unique(values[:, r["slot"]])])
+        expected = np.outer(table.sum(1), table.sum(0)) / table.sum()
+        assert r["statistic"] == pytest.approx(((table - expected) ** 2 / expected).sum()) and r["dof"] == len(table) - 1
+    for r in stats.slot_summary(df, "features").collect():
+        assert (r["mean"], r["variance"]) == pytest.approx((values[:, r["slot"]].mean(), values[:, r["slot"]].var(ddof=1)))
+    total = weights.sum()
+    for r in stats.slot_summary(df, "features", "w").collect():
+        mean = np.average(values[:, r["slot"]], weights=weights)
+        spread = (weights * (values[:, r["slot"]] - mean) ** 2).sum() / (total - (weights ** 2).sum() / total)
+        assert (r["mean"], r["variance"]) == pytest.approx((mean, spread))
+    assert all(r["variance"] is None for r in stats.slot_summary(df.limit(1), "features").collect())
+
+
+@pytest.mark.parametrize("method", ["pearson", "spearman"])
+def test_correlation_is_nan_for_constant_slots(spark, method):
+    rnd = np.random.default_rng(12)
+    values = np.column_stack([rnd.normal(size=(50, 2)), np.full(50, 3.0)])
+    df = spark.createDataFrame([(Vectors.dense(x),) for x in values], ["features"])
+    got = {(r["i"], r["j"]): r["r"] for r in stats.correlation(df, "features", method).collect()}
+    used = values if method == "pearson" else values.argsort(0).argsort(0)
+    assert got[0, 1] == pytest.approx(np.corrcoef(used[:, 0], used[:, 1])[0, 1]) and got[0, 0] == got[1, 1] == 1
+    assert all(np.isnan(got[2, k]) and np.isnan(got[k, 2]) for k in range(3))
+
+
+def test_ratios_of_large_numbers_are_exact(spark):
+    rnd = random.Random(13)
+    pairs = [(rnd.randrange(10 ** 13), rnd.randrange(10 ** 10, 10 ** 14)) for _ in range(3000)]
+    got = spark.createDataFrame(pairs, "n long, d long").select("n", "d", P.ratio_hundredths(F.col("n"), F.col("d")).alias("r")).collect()
+    assert all(r["r"] == (20000 * r["n"] + r["d"]) // (2 * r["d"]) for r in got)
+
+
+def test_lines_that_are_not_json_are_set_aside(spark):
+    # made-up records; all but the first two are deliberately broken
+    lines = ['{"id": 1, "userInfo": "a,2,M"}', '{"userInfo": null, "id": "x"}', '{"id": 1} tail', "{'id': 1}", '{"id": 1', '{"id": 1},{"id": 2}', ""]
+    good, bad = parse_json_lines(spark.createDataFrame([(x,) for x in lines], "record string"))
+    assert good.count() == 2 and {r["record"] for r in bad.collect()} == set(lines[2:])
 
 
 def test_tf_idf_exact(spark):

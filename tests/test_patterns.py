@@ -1,5 +1,6 @@
-"""Pattern mining: worked examples and brute-force counts over small real baskets."""
+"""Pattern mining: brute-force counts over small real baskets."""
 
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -10,21 +11,26 @@ from tessera.plans import baskets as B
 from tessera.sources.tables import read_table
 
 
-def test_worked_basket_example(spark):
-    df = spark.createDataFrame([(0, ["1", "2", "5"]), (1, ["1", "2", "3", "5"]), (2, ["1", "2"])], "basket_id long, items array<string>")
-    model = FPGrowth(itemsCol="items", minSupport=0.5, minConfidence=0.6).fit(df)
-    assert model.freqItemsets.count() == 7
-    rules = B.rules(model)
-    assert rules.count() == 9
-    got = {r["basket_id"]: r["suggestions"] for r in B.suggest(df, rules).collect()}
-    assert got == {0: [], 1: [], 2: ["5"]}
+def test_suggestions_follow_from_the_rules(spark):
+    rnd = random.Random(14)
+    rows = [(i, sorted(rnd.sample("pqrstu", rnd.randrange(6)))) for i in range(40)]
+    df = spark.createDataFrame(rows, "basket_id long, items array<string>")
+    rules = B.rules(FPGrowth(itemsCol="items", minSupport=0.2, minConfidence=0.6).fit(df.where(F.size("items") > 0)))
+    known = [tuple(r)[:2] for r in rules.select("antecedent", "consequent").collect()]
+    for r in B.suggest(df, rules).collect():
+        items = set(dict(rows)[r["basket_id"]])
+        assert set(r["suggestions"]) == {y for given, then in known if set(given) <= items for y in then} - items
 
 
-def test_worked_sequence_example(spark):
-    df = spark.createDataFrame([([[1, 2], [3]],), ([[1], [3, 2], [1, 2]],), ([[1, 2], [5]],), ([[6]],)], ["sequence"])
-    got = {tuple(tuple(s) for s in r["sequence"]): r["freq"]
-           for r in PrefixSpan(minSupport=0.5, maxPatternLength=5).findFrequentSequentialPatterns(df).collect()}
-    assert got == {((1,),): 3, ((2,),): 3, ((3,),): 2, ((1, 2),): 3, ((1,), (3,)): 2}
+def test_sequences_match_brute_force(spark):
+    rnd = random.Random(15)
+    rows = [[[rnd.randrange(4)] for _ in range(rnd.randrange(1, 6))] for _ in range(25)]
+    wanted = Counter()
+    for row in rows:
+        flat = [step[0] for step in row]
+        wanted.update({tuple((x,) for x in picked) for k in range(1, 4) for picked in combinations(flat, k)})
+    found = PrefixSpan(minSupport=0.3, maxPatternLength=3).findFrequentSequentialPatterns(spark.createDataFrame([(r,) for r in rows], ["sequence"]))
+    assert {tuple(tuple(s) for s in r["sequence"]): r["freq"] for r in found.collect()} == {k: n for k, n in wanted.items() if n >= 0.3 * len(rows)}
 
 
 def _baskets(spark, folder):
