@@ -184,11 +184,12 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     several = leading.groupBy("column").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first != last")
     members = leading.join(several.select("column"), "column", "left_semi").select("column", F.struct("set_key", "size", "place").alias("row"))
     members = saved(members.distinct(), "shared-columns")
+    leads = saved(members.groupBy("row.set_key").agg(F.collect_list("column").alias("columns"), F.max("row.size").cast("bigint").alias("size")), "leading-shared")
     with_pivot = members.join(members.groupBy("column").agg(F.min("row").alias("pivot")), "column")
 
     near_pivot = with_pivot.where((F.col("row.set_key") != F.col("pivot.set_key")) & _could_link("row", "pivot", percent))
     near_pivot = near_pivot.select(F.col("row.set_key").alias("src"), F.col("pivot.set_key").alias("dst"))
-    links = _links(texts, rows, members, near_pivot, width, percent)
+    links = _links(texts, rows, leads, near_pivot, width, percent)
     labels = edge_components(links)
 
     group_of = lambda side: labels.select(F.col("id").alias(f"{side}_id"), F.col("component").alias(f"{side}_component"))
@@ -202,7 +203,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     once = (F.col("b.component") == F.col("b.pivot_component")) | (F.col("a.row.set_key") < F.col("b.row.set_key"))
     across = apart.join(others, (F.col("a.column") == F.col("b.column")) & (F.col("a.component") != F.col("b.component"))
                         & once & _could_link("a.row", "b.row", percent))
-    more = _links(texts, rows, members, across.select(
+    more = _links(texts, rows, leads, across.select(
         F.least("a.row.set_key", "b.row.set_key").alias("src"), F.greatest("a.row.set_key", "b.row.set_key").alias("dst")), width, percent)
     if not more.isEmpty():
         labels = edge_components(links.unionByName(more))
@@ -214,7 +215,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _links(texts: DataFrame, rows: DataFrame, members: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, rows: DataFrame, leads: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` of sets that are similar enough.
 
     First the leading columns that both have are counted.  Past the leading
@@ -223,11 +224,11 @@ def _links(texts: DataFrame, rows: DataFrame, members: DataFrame, pairs: DataFra
     are intersected for the others.
     """
     pairs = saved(pairs.distinct(), "candidate-pairs")
-    side = lambda end: members.select("column", F.col("row.set_key").alias(end), F.col("row.size").cast("bigint").alias(f"{end}_size"))
-    common = pairs.join(side("src"), "src").join(side("dst"), ["dst", "column"]).groupBy("src", "dst").agg(
-        F.count("*").alias("common"), F.max("src_size").alias("src_size"), F.max("dst_size").alias("dst_size"))
+    side = lambda end: leads.select(F.col("set_key").alias(end), F.col("columns").alias(f"{end}_columns"), F.col("size").alias(f"{end}_size"))
+    common = F.size(F.array_intersect("src_columns", "dst_columns"))
     rest = F.ceil(F.greatest("src_size", "dst_size") * percent / 100)
-    pairs = saved(common.where(_enough(F.col("common") + rest, F.col("src_size"), F.col("dst_size"), percent)).select("src", "dst"), "likely-pairs")
+    pairs = pairs.join(side("src"), "src").join(side("dst"), "dst").where(_enough(common + rest, F.col("src_size"), F.col("dst_size"), percent))
+    pairs = saved(pairs.select("src", "dst"), "likely-pairs")
 
     keys = pairs.select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
     holders = rows.join(keys, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
