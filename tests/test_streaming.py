@@ -91,3 +91,11 @@ def test_pane_assembly_equals_direct_sliding_windows(spark):
         assembled = J.windows_from_panes(panes, "word", size, slide, start)
         direct = J.flatten_window(J.windowed_counts(df, "word", size, slide, start), "word")
         assert rows_of(assembled) == rows_of(direct.select("window_start", "window_end", "word", F.col("count")))
+
+
+def test_no_job_loses_delivery_batch_0(spark):
+    rows = [(i, "A", i // 2, _t(0, i), "a b") for i in range(8)]
+    folder = _lines_folder(spark, rows + rows[:1])
+    assert streams.stream_token_events(spark, folder).count() == 16
+    assert {r["word"]: r["count"] for r in streams.stream_tumbling_word_count(spark, folder).collect()} == {"a": 8, "b": 8}
+    assert sum(r["count"] for r in streams.stream_sliding_word_count(spark, folder).collect()) == 64
