@@ -11,9 +11,12 @@ share.  Only the part of the product that can matter is formed:
 * A pair is dropped when the sizes of its rows, or the places where they meet,
   leave too few shingles that could still be common.  For the rest the whole
   rows are intersected.
-* In each column, every row is first held against one pivot.  Rows that link to
-  it are one group from then on, and only pairs across groups remain to be
-  multiplied, so a thousand copies cost thousands of products, not a million.
+* In each column, every row is first held against one pivot: the one with the
+  fewest rarer shingles before that column.  Edits add rare shingles, so among
+  edited copies that is the text they come from, which all of them resemble.
+  Rows that link to the pivot are one group from then on, and only pairs across
+  groups remain to be multiplied, so a thousand copies cost thousands of
+  products, not a million.
 
 No link is lost: the order and the pivots decide how much is compared, never
 what counts as linked.
@@ -182,7 +185,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     leading = saved(texts.mapInArrow(
         lambda batches: _leading_columns(batches, width, percent, frequent, counts), "column long, set_key long, size int, place int"), "leading-columns")
     several = leading.groupBy("column").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first != last")
-    members = leading.join(several.select("column"), "column", "left_semi").select("column", F.struct("set_key", "size", "place").alias("row"))
+    members = leading.join(several.select("column"), "column", "left_semi").select("column", F.struct("place", "size", "set_key").alias("row"))
     members = saved(members.distinct(), "shared-columns")
     leads = saved(members.groupBy("row.set_key").agg(F.collect_list("column").alias("columns"), F.max("row.size").cast("bigint").alias("size")), "leading-shared")
     with_pivot = members.join(members.groupBy("column").agg(F.min("row").alias("pivot")), "column")
