@@ -4,26 +4,28 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sparse_vector(size: int, idx: str | Column, val: str | Column) -> Column:
-    """A ``size``-slot sparse vector from ascending 0-based slots and their values.
+def with_sparse_vector(df: DataFrame, size: int, idx: str, val: str, out: str = "features") -> DataFrame:
+    """``df`` with a ``size``-slot vector ``out`` from ascending 0-based slots and their values.
 
-    Spark SQL cannot construct a vector type, so this is a small per-row Python
-    helper; the arrays it reads are already decoded and it does no other work.
-    It is defined inline so that workers need nothing but PySpark to run it.
+    The gaps between slots are filled with zeros, and the assembler stores the
+    result sparsely where that is shorter.  Rows where either array is NULL get
+    a NULL vector, and rows with empty arrays one of zeros.
     """
-    def build(idx_values, val_values):
-        from pyspark.ml.linalg import SparseVector as _Sparse
-        if idx_values is None or val_values is None:
-            return None
-        return _Sparse(size, idx_values, val_values)
-
-    udf = F.udf(build, VectorUDT())
-    return udf(F.col(idx) if isinstance(idx, str) else idx, F.col(val) if isinstance(val, str) else val)
+    slots, values = (F.coalesce(F.col(c), F.array()) for c in (idx, val))
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n.cast("int"))
+    gap = lambda slot, i: slot - F.coalesce(F.get(slots, i - 1), F.lit(-1)) - 1
+    filled = F.flatten(F.transform(slots, lambda slot, i: F.concat(zeros(gap(slot, i)), F.array(F.get(values, i)))))
+    rest = size - 1 - F.coalesce(F.get(slots, F.size(slots) - 1), F.lit(-1))
+    every_slot = array_to_vector(F.concat(filled, zeros(rest)))
+    # the declared length saves the assembler a job that would look at the first row
+    sized = df.withColumn("_slots", every_slot.alias("_slots", metadata={"ml_attr": {"num_attrs": size}}))
+    packed = VectorAssembler(inputCols=["_slots"], outputCol="_packed").transform(sized)
+    known = F.col(idx).isNotNull() & F.col(val).isNotNull()
+    return packed.withColumn(out, F.when(known, F.col("_packed"))).drop("_slots", "_packed")
 
 
 def assemble(df: DataFrame, columns: list[str], out: str = "features") -> DataFrame:

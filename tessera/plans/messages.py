@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, HashingTF, Tokenizer, Word2Vec
+from pyspark.ml.feature import IDF, HashingTF, Tokenizer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,16 +49,31 @@ def hashed_term_counts(spark: SparkSession, folder: str, buckets: int = 100) ->
     return weighted.select("msg_id", to_array("tf").alias("tf"), to_array("tf_idf").alias("tf_idf"))
 
 
-def word_vectors(spark: SparkSession, folder: str, partitions: int = 8) -> DataFrame:
-    """3-dimensional word vectors learned from all tokens; each message gets the mean of its tokens.
+def word_vectors(spark: SparkSession, folder: str, size: int = 3, window: int = 5) -> DataFrame:
+    """The mean of its tokens' vectors for each message, zeros when it has no tokens.
 
-    Training runs in ``partitions`` parallel tasks (a fixed number, so a seeded
-    run gives the same vectors on any cluster) instead of MLlib's single task.
+    A token's vector is learned from the tokens within ``window`` places of it
+    in all messages: each of these adds or subtracts one in each of ``size``
+    directions, as a seeded hash of the token decides, and the sum is divided by
+    their number.  Tokens with like neighbours so get like vectors.  Sums are in whole
+    numbers (vectors in units of 2^-20), so reruns and reordered messages agree exactly.
     """
-    docs = with_tokens(spark, folder).where(F.col("tokens").isNotNull())
-    model = Word2Vec(vectorSize=3, minCount=0, seed=SEED, numPartitions=partitions,
-                     inputCol="tokens", outputCol="vec").fit(docs)
-    return model.transform(docs).select("msg_id", to_array("vec").alias("vector"))
+    docs = with_tokens(spark, folder).where(F.col("tokens").isNotNull()).select("msg_id", "tokens")
+    docs = docs.withColumn("bag", F.xxhash64(F.array_sort("tokens")))
+    around = F.transform("tokens", lambda word, i: F.struct(word.alias("word"), F.concat(
+        F.slice("tokens", F.greatest(i + 1 - window, F.lit(1)), F.least(i, F.lit(window))), F.slice("tokens", i + 2, F.lit(window))).alias("near")))
+    side = lambda k: lambda word: F.when(F.xxhash64(word, F.lit(SEED + k)) < 0, F.lit(-1)).otherwise(F.lit(1)).cast("bigint")
+    total = lambda k: F.aggregate("near", F.lit(0).cast("bigint"), lambda so_far, word: so_far + side(k)(word))
+    places = docs.select(F.inline(around)).select("word", F.size("near").alias("near"), *[total(k).alias(f"v{k}") for k in range(size)])
+    sums = places.groupBy("word").agg(F.sum("near").alias("near"), *[F.sum(f"v{k}").alias(f"v{k}") for k in range(size)])
+    unit = 1 << 20
+    learned = sums.select("word", *[F.coalesce(F.round(F.try_divide(F.col(f"v{k}") * unit, "near")), F.lit(0)).cast("bigint").alias(f"v{k}") for k in range(size)])
+
+    used = docs.select("msg_id", "bag", F.explode("tokens").alias("word")).groupBy("msg_id", "bag", "word").count().join(learned, "word")
+    means = used.groupBy(F.col("msg_id").alias("id"), F.col("bag").alias("its_bag")).agg(
+        F.array(*[F.sum(F.col(f"v{k}") * F.col("count")) / F.sum("count") / unit for k in range(size)]).alias("vector"))
+    found = docs.join(means, F.col("msg_id").eqNullSafe(F.col("id")) & (F.col("bag") == F.col("its_bag")), "left")
+    return found.select("msg_id", F.coalesce("vector", F.array_repeat(F.lit(0.0), size)).alias("vector"))
 
 
 def classifier(num_features: int = 1000, reg: float = 0.001) -> Pipeline:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.ml import report
 from tessera.ml import stats
 from tessera.ml.models import classification_score, effective_params, probability_of_one, rmse, tree_nodes
-from tessera.ml.vectors import hash_split, sparse_vector, split_label, to_array
+from tessera.ml.vectors import hash_split, split_label, to_array, with_sparse_vector
 from tessera.sources.tables import read_table
 
 WIDTH = 692
@@ -26,7 +26,7 @@ SLICE_SLOTS = (100, 200, 300)
 def vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every samples row with its features as a sparse vector."""
     s = read_table(spark, folder, "samples")
-    return s.select("sample_id", "label", "target", sparse_vector(WIDTH, "feature_idx", "feature_val").alias("features"))
+    return with_sparse_vector(s, WIDTH, "feature_idx", "feature_val").select("sample_id", "label", "target", "features")
 
 
 def labelled(spark: SparkSession, folder: str) -> DataFrame:

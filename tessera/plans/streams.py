@@ -25,15 +25,16 @@ from tessera.streaming.landing import CSV_OPTIONS, Landing, run_available, use_d
 LINE_SCHEMA = "line_id bigint, corpus string, batch_no int, ts timestamp, value string"
 CASE_TEXT_SCHEMA = ", ".join(f"{c} string" for c in SNAPSHOT_COLUMNS)
 ALLOW_LIST = ("a", "b")
-FILES_PER_DELIVERY = 2
+TRIGGERS_PER_DELIVERY = 2
 
 
 def _in_two_deliveries(spark: SparkSession, landing: Landing, base: str, writer: Callable[[DataFrame], object],
                        schema: str) -> None:
     """Release the staged files in two halves, running the query to completion after each with one checkpoint."""
+    files = -(-landing.waiting // (2 * TRIGGERS_PER_DELIVERY))
     for count in (landing.waiting // 2, None):
         landing.release(count)
-        run_available(writer(landing.stream(schema)), f"{base}/checkpoint")
+        run_available(writer(landing.stream(schema, max(1, files))), f"{base}/checkpoint")
 
 
 def _deliver_into(spark: SparkSession, folder: str, base: str, writer: Callable[[DataFrame], object]) -> str:
@@ -41,7 +42,7 @@ def _deliver_into(spark: SparkSession, folder: str, base: str, writer: Callable[
     use_disk_backed_state(spark)
     landing = Landing(spark, f"{base}/landing")
     lines = read_table(spark, folder, "text_lines").select("line_id", "corpus", "batch_no", "ts", "value")
-    landing.publish(lines, "batch_no", 2 * FILES_PER_DELIVERY)
+    landing.publish(lines, "batch_no", 2 * TRIGGERS_PER_DELIVERY)
     _in_two_deliveries(spark, landing, base, writer, LINE_SCHEMA)
     return base
 
@@ -188,7 +189,7 @@ def stream_line_csv_archive(spark: SparkSession, folder: str) -> DataFrame:
 def _deliver_cases(spark: SparkSession, folder: str, base: str, writer) -> None:
     """Publish the raw snapshot text as headerless CSV files and stream them in two deliveries."""
     landing = Landing(spark, f"{base}/landing", fmt="csv", options=CSV_OPTIONS)
-    landing.publish(read_table(spark, folder, "case_reports").toDF(*SNAPSHOT_COLUMNS), None, 2 * FILES_PER_DELIVERY)
+    landing.publish(read_table(spark, folder, "case_reports").toDF(*SNAPSHOT_COLUMNS), None, 2 * TRIGGERS_PER_DELIVERY)
     _in_two_deliveries(spark, landing, base, writer, CASE_TEXT_SCHEMA)
 
 

@@ -37,12 +37,16 @@ class Landing:
     _clock: int = 0
     _pending: list = field(default_factory=list)
 
-    def publish(self, df: DataFrame, order_col: str | None = None, files: int = 4) -> int:
-        """Stage ``df`` as ``files`` files, each holding one contiguous ``order_col`` range.
+    def publish(self, df: DataFrame, order_col: str | None = None, least_files: int = 4) -> int:
+        """Stage ``df`` as files that each hold one contiguous ``order_col`` range.
+
+        There are as many files as ``df`` has partitions, so writing spreads over
+        the cluster as the table grows, and ``least_files`` at least.
 
         Files wait in a staging folder until :meth:`release` hands them to the
         stream; returns how many files are waiting.
         """
+        files = max(least_files, df.rdd.getNumPartitions())
         if order_col:
             parted = df.repartitionByRange(files, F.col(order_col)).sortWithinPartitions(order_col)
         else:

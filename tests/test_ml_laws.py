@@ -1,9 +1,11 @@
 """Model jobs obey the laws their results promise: planted signal found, baselines beaten, shapes right."""
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from tessera.ml.models import tree_nodes
+from tessera.ml.vectors import with_sparse_vector
 from tessera.plans import messages, points, ratings, samples
 
 
@@ -119,10 +121,35 @@ def test_text_classifiers_find_planted_words(spark, medium, job):
     assert hit >= 0.9 and miss >= 0.9
 
 
-def test_word_vectors_are_order_free(spark, small):
-    out = messages.word_vectors(spark, small)
-    vals = out.select("vector").collect()
-    assert all(len(r[0]) == 3 for r in vals)
+def test_word_vectors_repeat_exactly_in_any_order(spark, tmp_path):
+    rows = [(1, "a b c a d"), (2, "d a c b a"), (3, None), (4, ""), (5, "lonely"), (6, "a b"), (6, "c d e")]
+    for name, part in (("first", rows), ("second", rows[::-1])):
+        spark.createDataFrame(part, "msg_id bigint, body string").withColumn("label", F.lit(None).cast("double")) \
+            .repartition(3).write.parquet(f"{tmp_path}/{name}/messages.parquet")
+    first, second = (sorted((r.msg_id, list(r.vector)) for r in messages.word_vectors(spark, f"{tmp_path}/{name}").collect())
+                     for name in ("first", "second"))
+    assert first == second
+    assert [r[0] for r in first] == [1, 2, 4, 5, 6, 6]
+    assert first[0][1] == first[1][1] != [0.0] * 3
+    assert first[3][1] == [0.0] * 3 and all(len(v) == 3 for _, v in first)
+
+
+def test_word_vectors_count_neighbours(spark, tmp_path):
+    spark.createDataFrame([(1, "a b"), (2, "a"), (3, "b")], "msg_id bigint, body string").withColumn("label", F.lit(None).cast("double")) \
+        .write.parquet(f"{tmp_path}/messages.parquet")
+    got = {r.msg_id: r.vector for r in messages.word_vectors(spark, str(tmp_path)).collect()}
+    assert all(abs(x) == 1.0 for x in got[2] + got[3])  # one neighbour decides each direction
+    assert got[1] == [(x + y) / 2 for x, y in zip(got[2], got[3])]
+
+
+def test_vectors_from_slots(spark):
+    rows = [(1, [0, 2, 5], [1.0, 2.0, 3.0]), (2, [], []), (3, None, None), (4, [3], [7.5]), (5, list(range(6)), [1.0] * 6)]
+    out = with_sparse_vector(spark.createDataFrame(rows, "k int, i array<int>, v array<double>"), 6, "i", "v", "x")
+    assert out.columns == ["k", "i", "v", "x"]
+    for r in out.collect():
+        assert r.x == (None if r.i is None else SparseVector(6, r.i, r.v))
+    assert isinstance(out.where("k = 4").first().x, SparseVector)
+    assert out.limit(0).count() == 0
 
 
 def test_als_lists(spark, small):
