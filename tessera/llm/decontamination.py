@@ -35,6 +35,8 @@ WALKS, SAMPLES, PLACES = 6, 8, 2
 #: Items searched for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 RUN = 3
+#: Stands for a word before the start or after the end of a document.
+EMPTY = np.uint64(1)
 
 _FACTORS = mix(np.arange(1, RUN + 1, dtype=np.uint64)) | np.uint64(1)
 _PLACES = np.random.default_rng(7).random((WALKS, SAMPLES, PLACES))
@@ -56,11 +58,16 @@ def hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield span_hashes(data, starts, ends), first
 
 
-def embedded(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Sampled places of the embeddings of many windows: an array of windows x walks x samples x places."""
+def embedded(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Sampled places of the embeddings of many windows: an array of windows x walks x samples x places.
+
+    A window may reach beyond its text, which goes from ``low`` to ``high``;
+    the places there hold an empty word, so the others keep their places.
+    """
     out = np.zeros((len(starts), WALKS, SAMPLES, PLACES), np.uint64)
     if not len(starts):
         return out
+    words = np.append(words, EMPTY)
     steps = 2 * int(sizes.max())
     rows = np.arange(len(starts))[:, None, None]
     for walk in range(WALKS):
@@ -69,11 +76,13 @@ def embedded(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
         for step in range(steps):
             path[:, step] = at
             inside = at < sizes
-            here = turns[np.where(inside, starts + at, 0)]
+            here = turns[np.where((starts + at >= low) & (starts + at < high), starts + at, -1)]
             at += (inside & ((here >> np.uint64(step % 64)) & np.uint64(1)).astype(bool))
         # a walk moves on every other step, so twice the size covers the window
         place = path[rows, (_PLACES[walk] * 2 * sizes[:, None, None]).astype(np.int64)]
-        out[:, walk] = np.where(place < sizes[:, None, None], words[np.minimum(starts[:, None, None] + place, len(words) - 1)], 0)
+        word = starts[:, None, None] + place
+        known = (word >= low[:, None, None]) & (word < high[:, None, None])
+        out[:, walk] = np.where(place < sizes[:, None, None], words[np.where(known, word, -1)], 0)
     return out
 
 
@@ -116,34 +125,34 @@ class Items:
     def sizes(self) -> np.ndarray:
         return np.diff(self.begin)
 
-    def windows(self, words: np.ndarray, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of windows in ``words`` and the item each was laid for."""
+    def windows(self, words: np.ndarray, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where ``words`` has a run of an item, where the item would start, and which item it is."""
         runs = _runs(words)
         at = np.flatnonzero(likely[(runs >> np.uint64(44)).astype(np.int64)])
         low, high = np.searchsorted(self.runs, runs[at], "left"), np.searchsorted(self.runs, runs[at], "right")
         count = high - low
         entry = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
-        return np.repeat(at, count) - self.run_place[entry], self.run_item[entry]
+        at = np.repeat(at, count)
+        return at, at - self.run_place[entry], self.run_item[entry]
 
 
 def _matches(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
     likely = np.zeros(1 << 20, bool)
     likely[(items.runs >> np.uint64(44)).astype(np.int64)] = True
     sizes = items.sizes
-    item_places = embedded(items.words, items.begin[:-1], sizes)
+    item_places = embedded(items.words, items.begin[:-1], sizes, items.begin[:-1], items.begin[1:])
     for batch in batches:
         found: dict[tuple[int, int], tuple[int, int]] = {}
         first_row = 0
         for words, first in hashed_words(batch.column(1)):
-            runs_start, item = items.windows(words, likely)
-            run_at = np.clip(runs_start, 0, max(len(words) - 1, 0))
-            # a window stays within the document that holds its run of words
+            run_at, start, item = items.windows(words, likely)
+            # the run of words tells the document; the window may begin before it, where the first words of the item are missing
             row = np.searchsorted(first, run_at, "right") - 1
-            pairs = np.unique(np.stack([np.maximum(run_at, first[row]), item, row]), axis=1) if len(item) else np.zeros((3, 0), np.int64)
+            pairs = np.unique(np.stack([start, item, row]), axis=1) if len(item) else np.zeros((3, 0), np.int64)
             for part in np.array_split(pairs, max(1, pairs.shape[1] // 4096), axis=1):
                 start, item, row = part
                 size = np.minimum(sizes[item], first[row + 1] - start)
-                alike = (embedded(words, start, size) == item_places[item]).all(axis=3).any(axis=(1, 2))
+                alike = (embedded(words, start, size, first[row], first[row + 1]) == item_places[item]).all(axis=3).any(axis=(1, 2))
                 for s, i, r in part[:, alike].T.tolist():
                     wanted = items.words[items.begin[i]: items.begin[i + 1]]
                     most = int(EDITED * len(wanted))
@@ -151,9 +160,11 @@ def _matches(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Rec
                     if key in found and found[key][0] == 0:
                         continue
                     a, b = max(int(first[r]), s - most), min(int(first[r + 1]), s + len(wanted) + most)
-                    edits = 0 if np.array_equal(words[s: s + len(wanted)], wanted) and s + len(wanted) <= first[r + 1] else edits_within(words[a:b], wanted)
+                    whole = first[r] <= s and s + len(wanted) <= first[r + 1]
+                    edits = 0 if whole and np.array_equal(words[s: s + len(wanted)], wanted) else edits_within(words[a:b], wanted)
                     if edits <= most:
-                        found[key] = min(found.get(key, (edits, 0)), (edits, s - int(first[r])))
+                        at = (edits, max(0, s - int(first[r])))
+                        found[key] = min(found.get(key, at), at)
             first_row += len(first) - 1
         rows = [k[0] for k in found]
         yield pa.RecordBatch.from_arrays([

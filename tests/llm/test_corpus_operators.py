@@ -282,3 +282,22 @@ def test_benchmark_passages_are_found_when_edited(spark):
     assert found <= planted and len(found) >= 0.95 * len(planted)
     left = decontamination.without_benchmark(docs, benchmark)
     assert {r.doc_id for r in left.collect()} == {None, 400, 401, *range(400)} - {d for d, _ in found}
+
+
+def cut_passages_found(spark, cut_start):
+    """Share of made-up benchmark items found where a document begins or ends within them, by words missing."""
+    rng = random.Random(8)
+    items = [" ".join(words_of(rng, 20 + 20 * (i % 3), 3000)) for i in range(120)]
+    rows = []
+    for i, text in enumerate(items):
+        words, filler = text.split(), words_of(rng, 80, 3000)
+        missing = len(words) * (1 + i % 2) // 10
+        rows.append((i, " ".join(words[missing:] + filler if cut_start else filler + words[:-missing])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = decontamination.benchmark_matches(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert all(r.doc_id == r.item_id and r.first_word >= 0 for r in found)
+    return len(found) / len(items)
+
+
+def test_benchmark_passages_are_found_at_the_start_of_documents(spark):
+    assert cut_passages_found(spark, cut_start=True) >= 0.99
