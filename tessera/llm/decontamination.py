@@ -146,13 +146,12 @@ def _matches(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Rec
         first_row = 0
         for words, first in hashed_words(batch.column(1)):
             run_at, start, item = items.windows(words, likely)
-            # the run of words tells the document; the window may begin before it, where the first words of the item are missing
+            # the run of words tells the document; the window may reach beyond it, where words of the item are missing
             row = np.searchsorted(first, run_at, "right") - 1
             pairs = np.unique(np.stack([start, item, row]), axis=1) if len(item) else np.zeros((3, 0), np.int64)
             for part in np.array_split(pairs, max(1, pairs.shape[1] // 4096), axis=1):
                 start, item, row = part
-                size = np.minimum(sizes[item], first[row + 1] - start)
-                alike = (embedded(words, start, size, first[row], first[row + 1]) == item_places[item]).all(axis=3).any(axis=(1, 2))
+                alike = (embedded(words, start, sizes[item], first[row], first[row + 1]) == item_places[item]).all(axis=3).any(axis=(1, 2))
                 for s, i, r in part[:, alike].T.tolist():
                     wanted = items.words[items.begin[i]: items.begin[i + 1]]
                     most = int(EDITED * len(wanted))

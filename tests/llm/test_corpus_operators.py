@@ -295,9 +295,13 @@ def cut_passages_found(spark, cut_start):
         rows.append((i, " ".join(words[missing:] + filler if cut_start else filler + words[:-missing])))
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     found = decontamination.benchmark_matches(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
-    assert all(r.doc_id == r.item_id and r.first_word >= 0 for r in found)
+    assert all(r.doc_id == r.item_id and r.first_word == (0 if cut_start else 80) for r in found)
     return len(found) / len(items)
 
 
 def test_benchmark_passages_are_found_at_the_start_of_documents(spark):
     assert cut_passages_found(spark, cut_start=True) >= 0.99
+
+
+def test_benchmark_passages_are_found_at_the_end_of_documents(spark):
+    assert cut_passages_found(spark, cut_start=False) >= 0.99
