@@ -10,6 +10,10 @@ edit distance of what they find is computed exactly.
 
 An item with a fifth of its words edited keeps at least three words in a row, so
 windows are laid only where a document has three words in a row from an item.
+Items of a few words are searched for as they are: one more edit, and they could
+be anything.
+
+In scripts written without spaces, each character is a word.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from tessera.llm.storage import matching_rows, saved
 from tessera.llm.text_arrays import ASCII_LOWER, mix, span_hashes, text_slices, word_spans
 from tessera.sources.tables import read_table
 
-#: Shorter items say too little to be recognised and are left out.
+#: Shorter items say too little to be recognised once edited; they match word for word.
 FEWEST_WORDS = 8
 #: Share of an item's words that may be inserted, deleted or replaced.
 EDITED = 0.2
@@ -38,23 +42,45 @@ RUN = 3
 #: Stands for a word before the start or after the end of a document.
 EMPTY = np.uint64(1)
 
-_FACTORS = mix(np.arange(1, RUN + 1, dtype=np.uint64)) | np.uint64(1)
+#: First and last characters of scripts written without spaces: Thai to Tibetan, Burmese, Khmer, Chinese and Japanese, wide forms, rare Chinese.
+UNSPACED = np.array([(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x3190, 0x9FFF), (0xF900, 0xFAFF), (0xFF00, 0xFFEF), (0x20000, 0x3FFFF)])
+WIDE_SPACE = 0x3000
+
+_FACTORS = mix(np.arange(1, FEWEST_WORDS, dtype=np.uint64)) | np.uint64(1)
 _PLACES = np.random.default_rng(7).random((WALKS, SAMPLES, PLACES))
 
 
-def _runs(words: np.ndarray) -> np.ndarray:
-    """A hash of each ``RUN`` words in a row."""
-    total = np.zeros(max(0, len(words) - RUN + 1), np.uint64)
-    for k in range(RUN):
+def _runs(words: np.ndarray, size: int = RUN) -> np.ndarray:
+    """A hash of each ``size`` words in a row."""
+    total = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for k in range(size):
         total += words[k: k + len(total)] * _FACTORS[k]
     return mix(total)
 
 
+def _unspaced(data: np.ndarray) -> np.ndarray | None:
+    """Where characters of ``UNSPACED`` begin and end in UTF-8 ``data``; wide spaces in it become plain ones."""
+    at = np.flatnonzero(data >= 0xE0)
+    if not len(at):
+        return None
+    size = 3 + (data[at] >= 0xF0)
+    at, size = at[at + size <= len(data)], size[at + size <= len(data)]
+    code = data[at].astype(np.int64) & np.where(size == 3, 0x0F, 0x07)
+    for k in (1, 2, 3):
+        code = np.where(k < size, code << 6 | (data[np.minimum(at + k, len(data) - 1)] & 0x3F), code)
+    for k in range(3):
+        data[at[code == WIDE_SPACE] + k] = 0x20
+    script = np.searchsorted(UNSPACED[:, 0], code, "right") - 1
+    own = (script >= 0) & (code <= UNSPACED[script, 1])
+    return np.concatenate([at[own], at[own] + size[own]])
+
+
 def hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of rows, hashes of all words (A-Z in lower case) and where each row's begin, end appended."""
     for _, _, data, offsets in text_slices(texts):
         data = ASCII_LOWER[data]
-        starts, ends, first = word_spans(data, offsets)
+        cuts = _unspaced(data)
+        starts, ends, first = word_spans(data, offsets, cuts)
         yield span_hashes(data, starts, ends), first
 
 
@@ -99,7 +125,10 @@ def edits_within(text: np.ndarray, item: np.ndarray) -> int:
 
 @dataclass
 class Items:
-    """Benchmark items as arrays: their words one after the other, and every run of words in order of its hash."""
+    """Benchmark items as arrays: their words one after the other, and every run of words in order of its hash.
+
+    ``short`` has the items of fewer than ``FEWEST_WORDS`` words: by number of words, their hashes in order and their ids.
+    """
 
     ids: np.ndarray
     words: np.ndarray
@@ -107,10 +136,17 @@ class Items:
     runs: np.ndarray
     run_item: np.ndarray
     run_place: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, ids: list[int], texts: list[str]) -> Items:
         parts = [words[a:b] for words, first in hashed_words(pa.array(texts, pa.string())) for a, b in zip(first[:-1], first[1:])]
+        short = {}
+        for size in sorted({len(part) for part in parts if 0 < len(part) < FEWEST_WORDS}):
+            of_size = [i for i, part in enumerate(parts) if len(part) == size]
+            hashes = np.concatenate([_runs(parts[i], size) for i in of_size])
+            order = np.argsort(hashes, kind="stable")
+            short[size] = hashes[order], np.array([ids[i] for i in of_size], np.int64)[order]
         known = [i for i, part in enumerate(parts) if len(part) >= FEWEST_WORDS]
         parts = [parts[i] for i in known]
         runs = [_runs(part) for part in parts]
@@ -119,7 +155,7 @@ class Items:
         item = np.repeat(np.arange(len(parts)), [len(r) for r in runs])
         place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(r)) for r in runs]])
         return cls(np.array([ids[i] for i in known], np.int64), np.concatenate([np.zeros(0, np.uint64), *parts]),
-                   np.cumsum([0, *map(len, parts)]), joined[order], item[order], place[order])
+                   np.cumsum([0, *map(len, parts)]), joined[order], item[order], place[order], short)
 
     @property
     def sizes(self) -> np.ndarray:
@@ -135,6 +171,22 @@ class Items:
         at = np.repeat(at, count)
         return at, at - self.run_place[entry], self.run_item[entry]
 
+    def short_matches(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows that hold a short item word for word, the item's id, and the word of the row where it first begins."""
+        for size, (hashes, ids) in self.short.items():
+            runs = _runs(words, size)
+            distinct, begin, count = np.unique(hashes, return_index=True, return_counts=True)
+            entry = np.minimum(np.searchsorted(distinct, runs), len(distinct) - 1)
+            at = np.flatnonzero(distinct[entry] == runs)
+            row = np.searchsorted(first, at, "right") - 1
+            at, row = at[at + size <= first[row + 1]], row[at + size <= first[row + 1]]
+            _, earliest = np.unique(row * len(distinct) + entry[at], return_index=True)
+            at, row = at[earliest], row[earliest]
+            # items with the same words have ids of their own
+            same = count[entry[at]]
+            item = np.arange(same.sum()) + np.repeat(begin[entry[at]] - (np.cumsum(same) - same), same)
+            yield np.repeat(row, same), ids[item], np.repeat(at - first[row], same)
+
 
 def _matches(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
     likely = np.zeros(1 << 20, bool)
@@ -143,6 +195,7 @@ def _matches(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Rec
     item_places = embedded(items.words, items.begin[:-1], sizes, items.begin[:-1], items.begin[1:])
     for batch in batches:
         found: dict[tuple[int, int], tuple[int, int]] = {}
+        short = [np.zeros((3, 0), np.int64)]
         first_row = 0
         for words, first in hashed_words(batch.column(1)):
             run_at, start, item = items.windows(words, likely)
@@ -164,12 +217,13 @@ def _matches(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Rec
                     if edits <= most:
                         at = (edits, max(0, s - int(first[r])))
                         found[key] = min(found.get(key, at), at)
+            short += [np.stack([first_row + row, item, at]) for row, item, at in items.short_matches(words, first)]
             first_row += len(first) - 1
-        rows = [k[0] for k in found]
-        yield pa.RecordBatch.from_arrays([
-            batch.column(0).take(pa.array(rows, pa.int64())).cast(pa.int64()), pa.array(items.ids[[k[1] for k in found]] if found else [], pa.int64()),
-            pa.array([v[1] for v in found.values()], pa.int64()), pa.array([v[0] for v in found.values()], pa.int32())],
-            ["doc_id", "item_id", "first_word", "edits"])
+        rows, ids, places = np.concatenate([np.array([(r, items.ids[i], v[1]) for (r, i), v in found.items()], np.int64).reshape(-1, 3).T, *short], axis=1)
+        edits = np.zeros(len(rows), np.int32)
+        edits[:len(found)] = [v[0] for v in found.values()]
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)).cast(pa.int64()), pa.array(ids), pa.array(places), pa.array(edits)],
+                                         ["doc_id", "item_id", "first_word", "edits"])
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,8 +231,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     A passage matches when at most a fifth of the item's words were edited;
     ``first_word`` is about where it begins.  Words are compared in lower case
-    (A-Z).  Items of fewer than eight words or without an id are left out.
-    Documents without a match have no row.  A null text counts as empty, and
+    (A-Z); in scripts without spaces each character is a word.  Items of fewer
+    than eight words match only word for word, so an item of one common word is
+    found in every document that has it.  Items without a word or an id are left
+    out.  Documents without a match have no row.  A null text counts as empty, and
     repeated rows match each on their own.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))

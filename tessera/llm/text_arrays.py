@@ -69,11 +69,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * down[starts])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without white space), and each row's first word, end appended."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs without white space), and each row's first word, end appended.
+
+    Words also end at the bytes ``cuts``, where the next one begins.
+    """
     inside = ~IS_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
+    if cuts is not None:
+        edge[cuts] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
     after = np.concatenate((inside[1:], [False])) if len(data) else inside
     starts = np.flatnonzero(inside & (~before | edge[:-1]))

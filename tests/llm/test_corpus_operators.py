@@ -305,3 +305,16 @@ def test_benchmark_passages_are_found_at_the_start_of_documents(spark):
 
 def test_benchmark_passages_are_found_at_the_end_of_documents(spark):
     assert cut_passages_found(spark, cut_start=False) >= 0.99
+
+
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    # made-up items; the characters of the long ones are drawn at random
+    rng = random.Random(9)
+    han = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(200)) for _ in range(3)]
+    items = [(0, "Capital of France"), (1, "capital of france"), (2, "Paris"), (3, "\u6771\u4eac\u3000\u90fd"), (4, " "), (5, han[0]), (6, "a b c d e f g")]
+    texts = ["the capital of  FRANCE is paris , Paris", "capital of", "France capital of", han[1] + "\u6771\u4eac \u90fd" + han[2],
+             han[1] + han[0][:90] + "x" + han[0][100:] + han[2], "z a b c d e f g", "a b c d e f", "g parish", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = decontamination.benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in found if r.item_id != 5) == [(0, 0, 1), (0, 1, 1), (0, 2, 5), (3, 3, 200), (5, 6, 1)]
+    assert [(r.doc_id, r.edits) for r in found if r.item_id == 5] == [(4, 10)]
