@@ -1,12 +1,12 @@
-"""Main text of web pages, by deducing the template that the pages of a host share.
+"""Main text of web pages, by the names of their elements and the template that the pages of a host share.
 
 Tags and pieces of text are tokens.  Each token has an occurrence vector: how
 often it stands on each page of its host.  Tokens with equal vectors form an
 equivalence class, and the classes found on every page are the host's template.
 Nested on a page, the template's elements hold it together where authors left
-others open; what stands between them are the slots.  Slots in menus, notices,
-adverts, forms and the like are left out, as is text that belongs to the
-template itself, and the rest is the article.
+others open.  Menus, notices, adverts, forms and the like are told by their tags
+and class words and left out.  Text that all pages of a large host share is left
+out as well.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
@@ -50,6 +51,8 @@ ASIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor
                         "overlay newsletter subscribe subscription signup login share sharing social related recommended comment comments reply "
                         "replies respond disqus toolbar pagination pager search".split())
 ARTICLE = frozenset(("article", "main"))
+#: Elements that hold several blocks of text.
+SECTIONS = frozenset("html body main article section div table ul ol dl blockquote center".split())
 
 
 def parse(page: str) -> Iterator[tuple[str, str, str]]:
@@ -114,19 +117,58 @@ def host_templates(pages: DataFrame) -> DataFrame:
     return classes.where(F.size("members") > 1).groupBy("host").agg(F.flatten(F.collect_list("members")).alias("template"))
 
 
+@dataclass
+class Block:
+    """A run of text without a break, and the elements around it."""
+
+    text: str
+    repeated: bool  # on all pages of the host
+    section: int  # the nearest element that can hold several blocks
+    named: int  # the nearest element with a word of ASIDE_WORDS, 0 for none
+    in_article: bool
+
+
+def article_blocks(blocks: list[Block], titled: set[int]) -> list[Block]:
+    """The blocks of the article; ``titled`` has the named elements that hold an article or a main heading.
+
+    A named element such as ``<div class="has-sidebar">`` may be the frame of
+    the whole page.  It is taken for the article where no marked article lies
+    outside such elements and it holds more text than they leave over.
+    """
+    plain = [b for b in blocks if not b.named]
+    marked = [b for b in plain if b.in_article]
+    if marked:
+        return marked
+    sizes: Counter[int] = Counter()
+    for block in blocks:
+        if not plain or block.named in titled:
+            sizes[block.named] += len(block.text)
+    sizes[0] = sum(len(b.text) for b in plain)
+    largest = max(sizes, key=lambda named: (sizes[named], -named))
+    framed = [b for b in blocks if b.named == largest]
+    return [b for b in framed if b.in_article] or [b for b in blocks if b.named in (0, largest)]
+
+
+def without_frame(blocks: list[Block]) -> list[Block]:
+    """``blocks`` without those that all pages repeat, unless all are such."""
+    return [b for b in blocks if not b.repeated] or blocks
+
+
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """The blocks of the article on one page, one to a line."""
-    has_article = False
-    open_elements: list[tuple[str, bool, bool, bool]] = []  # tag, of the template, aside, within an article
-    blocks: list[tuple[bool, bool, str]] = []  # within an article, of the template, text
+    open_elements: list[tuple[str, bool, tuple[bool, bool, int, int]]] = []  # tag, of the template, state
+    blocks: list[Block] = []
+    titled: set[int] = set()
     parts: list[str] = []
-    state = (False, False)  # aside, within an article
+    outside = (False, False, 0, 0)
+    state = outside  # aside, within an article, named element, section
+    count = 0
 
     def close_block() -> None:
         if parts:
             text = _clean("".join(parts))
             if text and not state[0]:
-                blocks.append((state[1], _hash("text", text) in template, text))
+                blocks.append(Block(text, _hash("text", text) in template, state[3], state[2], state[1]))
             parts.clear()
 
     for tag, names, text in parse(page):
@@ -146,24 +188,26 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
                     break
                 if open_elements[i][1] and not fixed:
                     break  # a stray end tag closes nothing outside its slot
-            state = open_elements[-1][2:] if open_elements else (False, False)
+            state = open_elements[-1][2] if open_elements else outside
         elif tag not in VOID:
             if tag not in INLINE:
                 close_block()
-            words = {w.lower() for w in WORD.findall(names)} if names else ()
-            within = state[1] or tag in ARTICLE
-            aside = state[0] or tag in ASIDE or (tag == "header" and not within) or (tag not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(words))
-            if tag in INLINE and aside != state[0]:
-                close_block()
-            has_article = has_article or (tag in ARTICLE and not aside)
-            open_elements.append((tag, _hash(tag, names) in template, aside, within))
-            state = (aside, within)
+            count += 1
+            aside, within, named, section = state
+            within = within or tag in ARTICLE
+            aside = aside or tag in ASIDE or (tag == "header" and not within)
+            if tag == "main":
+                named = 0  # a page has one, and it holds the article
+            elif names and tag not in INLINE and tag not in ("html", "body", "article") and not ASIDE_WORDS.isdisjoint(w.lower() for w in WORD.findall(names)):
+                named = count
+            if tag in ARTICLE or tag == "h1":
+                titled.add(named)
+            state = (aside, within, named, count if tag in SECTIONS else section)
+            open_elements.append((tag, _hash(tag, names) in template, state))
         elif tag == "hr":
             close_block()
     close_block()
-    article = [(fixed, text) for within, fixed, text in blocks if within or not has_article]
-    own = [text for fixed, text in article if not fixed]
-    return "\n".join(own or [text for _, text in article])
+    return "\n".join(b.text for b in without_frame(article_blocks(blocks, titled)))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -318,3 +318,17 @@ def test_short_and_unspaced_benchmark_items_are_found(spark):
     found = decontamination.benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id, r.first_word) for r in found if r.item_id != 5) == [(0, 0, 1), (0, 1, 1), (0, 2, 5), (3, 3, 200), (5, 6, 1)]
     assert [(r.doc_id, r.edits) for r in found if r.item_id == 5] == [(4, 10)]
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<div class='content has-sidebar'><article><h1>Title</h1><p>Long story</p></article><div class='sidebar'>Links</div></div><p>Top</p>", "Title\nLong story"),
+    ("<div class='content has-sidebar'><h1>Title</h1><p>Long story</p><div class='share'>Share</div></div>", "Title\nLong story"),
+    ("<div class='has-sidebar'><main><p>Story</p></main></div><div>Much longer text outside</div>", "Story"),
+    ("<article><div class='no-sidebar'><p>Story</p></div></article>", "Story"),
+    ("<div><h1>Title</h1><p>Story</p></div><div id='comments'><p>A comment longer than the story</p></div>", "Title\nStory"),
+    ("<div><h1>Title</h1><p>Story</p></div><div class='related'><article>Card</article></div>", "Title\nStory"),
+    ("<article><p>See <a class='related'>this</a> story</p></article>", "See this story"),
+    ("<article><p>Story</p></article><div class='related'><article>A card longer than the story</article></div>", "Story"),
+])
+def test_class_words_never_drop_the_article(page, text):
+    assert html_text.main_text(page) == text
