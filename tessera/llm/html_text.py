@@ -5,8 +5,8 @@ often it stands on each page of its host.  Tokens with equal vectors form an
 equivalence class, and the classes found on every page are the host's template.
 Nested on a page, the template's elements hold it together where authors left
 others open.  Menus, notices, adverts, forms and the like are told by their tags
-and class words and left out.  Text that all pages of a large host share is left
-out as well.
+and class words and left out.  Text that all pages of a host share is left out
+where it frames a page's own text, never within a marked article.
 """
 
 from __future__ import annotations
@@ -26,9 +26,6 @@ from tessera.llm.storage import BROADCAST_ROWS, saved
 from tessera.llm.url_filter import canonical_parts
 from tessera.sources.tables import read_table
 
-#: Text is part of a template only where at least so many pages all show it.
-TEXT_NEEDS_PAGES = 20
-
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|iframe|svg|textarea|title|select|object)\b.*?(?:</\1\s*>|\Z)"
@@ -112,7 +109,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     tokens = saved(tokens.where((F.col("pages") > 1) | (F.col("token") == 0)), "page-tokens")
     whole = tokens.where("token = 0 AND NOT is_text").select("host", F.col("pages").alias("all_pages"))
     covering = tokens.where("token != 0").join(whole, "host").where(F.col("pages") == F.col("all_pages"))
-    classes = covering.where(~F.col("is_text") | (F.col("all_pages") >= TEXT_NEEDS_PAGES)).groupBy("host", "vector").agg(F.collect_list("token").alias("members"))
+    classes = covering.groupBy("host", "vector").agg(F.collect_list("token").alias("members"))
     # a lone token is no class: an opening tag comes with its end, a notice with its frame
     return classes.where(F.size("members") > 1).groupBy("host").agg(F.flatten(F.collect_list("members")).alias("template"))
 
@@ -150,8 +147,15 @@ def article_blocks(blocks: list[Block], titled: set[int]) -> list[Block]:
 
 
 def without_frame(blocks: list[Block]) -> list[Block]:
-    """``blocks`` without those that all pages repeat, unless all are such."""
-    return [b for b in blocks if not b.repeated] or blocks
+    """``blocks`` without the repeated ones before and after the page's own text, in sections that hold none of it.
+
+    A marked article is kept whole.
+    """
+    own = [i for i, b in enumerate(blocks) if not b.repeated]
+    if not own:
+        return blocks
+    sections = {blocks[i].section for i in own}
+    return [b for i, b in enumerate(blocks) if b.in_article or own[0] <= i <= own[-1] or b.section in sections]
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:

@@ -258,7 +258,7 @@ def test_page_text_without_its_surroundings(spark):
     rows = [(i, f"http://h{i % 2}.example.com/{i}", page.format(i), "clash") for i in range(60)]
     rows += [(60, None, None, ""), (61, "http://one.example.com", "<p>Only <b>this</b></p>  plain &eacute;", ""), (62, "http://one.example.org", "", "")]
     got = {r.page_id: r for r in html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()}
-    assert all(got[i].text == f"Head&line {i}\nFirst <b> {i}\nSecond part" for i in range(60))
+    assert all(got[i].text == f"Head&line {i}\nFirst <b> {i}\nSecond part\nAll pages say this" for i in range(60))
     assert (got[60].text, got[61].text, got[62].text) == ("", "Only this\nplain é", "")
 
 
@@ -332,3 +332,12 @@ def test_short_and_unspaced_benchmark_items_are_found(spark):
 ])
 def test_class_words_never_drop_the_article(page, text):
     assert html_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("n_pages", [2, 19, 20, 30])
+def test_repeated_text_is_dropped_only_around_the_article(spark, n_pages):
+    marked = "<div>Site name</div><article><h2>Summary</h2><p>Story {0}</p><section>Thanks</section></article><div>Site end</div>"
+    plain = "<div>Site name</div><div><h2>Summary</h2><p>Story {0}</p><p>Thanks</p></div><div>Site end</div>"
+    rows = [(i, f"http://{host}.example.com/{i}", page.format(i)) for host, page in (("a", marked), ("b", plain)) for i in range(n_pages)]
+    got = html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 2 * n_pages and all(r.text == f"Summary\nStory {r.page_id}\nThanks" for r in got)
