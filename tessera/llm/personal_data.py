@@ -5,7 +5,9 @@ generators propose any span that could identify someone: mistyped card numbers,
 numbers without a country code, access keys.  Boosted trees judge each proposal
 by its format and its surroundings.  They learn from the corpus itself, with the
 exact kinds and keys under a telling name as examples, and harmless numbers as
-counterexamples.  A held-out part of the examples sets the threshold.
+counterexamples.  A few made-up texts add typical ones, so that a corpus with
+hardly any of a class is judged too.  A held-out quarter of all examples sets
+the threshold.
 """
 
 from __future__ import annotations
@@ -25,10 +27,10 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import saved
 from tessera.sources.tables import read_table
 
-#: Examples the classifier learns from, at most; every document is searched for them.
-MOST_EXAMPLES = 20_000
-#: Fewer than this of either class, and only the exact kinds are reported.
-FEWEST_EXAMPLES = 20
+#: Examples of each class the classifier learns from, or just about so many at most; every document is searched for them.
+MOST_EXAMPLES = 10_000
+#: Scores are counted in steps of one part in so many to set the threshold.
+SCORE_STEPS = 1024
 #: Share of accepted held-out examples that must be personal data.
 PRECISION = 0.98
 
@@ -117,6 +119,25 @@ def _example(text: str, start: int, end: int, exact: set[tuple[int, int]]) -> fl
     return 0.0 if HARMLESS.fullmatch(span) else None
 
 
+def typical_texts() -> list[str]:
+    """Made-up texts with personal data and harmless numbers in common formats."""
+    texts = []
+    for i in range(100):
+        digest = hashlib.sha256(str(i).encode()).hexdigest()
+        number = int(digest[:12], 16)
+        card = f"4{number % 10**14:014}"
+        card += next(d for d in "0123456789" if _luhn(card + d))
+        name = ("token", "secret", "password", "api_key")[i % 4]
+        texts += [
+            f"write to {digest[:6]}.{i}@{digest[6:12]}.example.com or call +1 555 {number % 1000:03} {number % 9973:04}",
+            f"card {card if i % 2 else ' '.join(card[k: k + 4] for k in (0, 4, 8, 12))} from 10.{number % 256}.{i}.{number % 199}",
+            f'{name} = "{digest[: 20 + i % 21]}"' if i % 2 else f"{name}: {digest[: 20 + i % 21].upper()}",
+            f"in {1900 + i} about {number % 5000} of {number % 97}.{i % 10} were left, see page {i}",
+            f"on 20{i % 30:02}-{1 + i % 12:02}-{1 + i % 28:02} at {i % 24}:{number % 60:02} version {i % 9}.{number % 20}.{i % 7} = {number % 300}",
+        ]
+    return texts
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels, rows, order = [], [], []
@@ -129,7 +150,9 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         row = features(text, start, end)
                         labels.append(label)
                         rows.append(row)
-                        order.append(int.from_bytes(hashlib.blake2b(f"{text[max(0, start - 20): end + 20]}".encode("utf-8", "replace"), digest_size=7).digest(), "big"))
+                        # all that the features depend on, so copies of a text give the same example
+                        seen = f"{min(start, 24)} {end - start} {text[max(0, start - 24): end + 20]}"
+                        order.append(int.from_bytes(hashlib.blake2b(seen.encode("utf-8", "replace"), digest_size=7).digest(), "big"))
         yield pa.RecordBatch.from_arrays([pa.array(labels, pa.float64()), pa.array(rows, pa.list_(pa.float64())), pa.array(order, pa.int64())], ["label", "features", "order"])
 
 
@@ -175,37 +198,46 @@ def _as_arrays(model) -> Trees:
     return Trees(*(np.array(column) for column in zip(*nodes)), roots, list(model.treeWeights))
 
 
-def fit_classifier(texts: DataFrame) -> Trees | None:
-    """Learn from at most ``MOST_EXAMPLES`` examples in ``texts(text)``; None if there are too few."""
-    examples = texts.mapInArrow(_examples, "label double, features array<double>, order long")
-    examples = saved(examples.orderBy("order", "label").limit(MOST_EXAMPLES), "personal-data-examples")
-    held_out = F.col("order") % 4 == 0
-    training = examples.where(~held_out)
-    classes = {row["label"]: row["count"] for row in training.groupBy("label").count().collect()}
-    if min(classes.get(0.0, 0), classes.get(1.0, 0)) < FEWEST_EXAMPLES:
-        return None
-    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=1).fit(training.select("label", array_to_vector("features").alias("features")))
-    trees = _as_arrays(model)
-    checked = examples.where(held_out).select("label", "features").toPandas()
-    if not len(checked):
-        return trees
-    scores, labels = trees.score(np.array(checked["features"].tolist())), checked["label"].to_numpy()
-    order = np.argsort(-scores, kind="stable")
-    precision = np.cumsum(labels[order]) / np.arange(1, len(order) + 1)
+def _threshold(examples: DataFrame, trees: Trees) -> float:
+    """The lowest score from which ``PRECISION`` of ``examples`` are personal data, but never below even odds."""
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.array(batch.column(1).to_pylist(), float).reshape(batch.num_rows, -1)
+            step = np.ceil(trees.score(rows) * SCORE_STEPS) if len(rows) else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(step.astype(np.int64))], ["label", "step"])
+
+    scored = examples.select("label", "features").mapInArrow(steps, "label double, step long")
+    counts = scored.groupBy("step").agg(F.sum("label").alias("personal"), F.count("*").alias("n")).orderBy(F.desc("step")).collect()
+    precision = np.cumsum([r["personal"] for r in counts]) / np.cumsum([r["n"] for r in counts])
     good = np.flatnonzero(precision >= PRECISION)
-    # halfway to the next lower score, but never below even odds
     last = good[-1] if len(good) else 0
-    trees.threshold = max(0.0, float(scores[order[last]] + scores[order[min(last + 1, len(order) - 1)]]) / 2)
+    # a step holds the scores up to it; the threshold is halfway to the next lower step in use
+    lowest = counts[last]["step"] - 1
+    below = counts[last + 1]["step"] if last + 1 < len(counts) else lowest
+    return max(0.0, (lowest + below) / 2 / SCORE_STEPS)
+
+
+def fit_classifier(texts: DataFrame) -> Trees:
+    """Learn from about ``MOST_EXAMPLES`` different examples of each class in ``texts(text)``, or all there are; all held-out ones set the threshold."""
+    typical = texts.sparkSession.createDataFrame([(text,) for text in typical_texts()], "text string").coalesce(1)
+    examples = texts.unionByName(typical).mapInArrow(_examples, "label double, features array<double>, order long")
+    examples = saved(examples.distinct(), "personal-data-examples")
+    held_out = F.col("order") % 4 == 0
+    training = examples.where(~held_out)
+    # the order is a hash of 56 bits, so its lowest part is a fair sample that no single task has to gather
+    below = {r["label"]: min(1.0, MOST_EXAMPLES / r["count"]) * 2**56 for r in training.groupBy("label").count().collect()}
+    training = training.where(F.col("order") < F.when(F.col("label") == 1.0, below[1.0]).otherwise(below[0.0]))
+    training = training.select("label", array_to_vector("features").alias("features"))
+    trees = _as_arrays(GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=1).fit(training))
+    trees.threshold = _threshold(examples.where(held_out), trees)
     return trees
 
 
-def all_spans(text: str, trees: Trees | None) -> tuple[list[Span], list[Span]]:
+def all_spans(text: str, trees: Trees) -> tuple[list[Span], list[Span]]:
     """The exact spans, and these with the accepted proposals that do not overlap them."""
     if not TELLING.search(text):
         return [], []
     exact = exact_spans(text)
-    if trees is None:
-        return exact, exact
     taken = sorted((a, b) for _, a, b in exact)
     free = [(a, b) for a, b in proposals(text) if all(b <= s or e <= a for s, e in taken)] if len(taken) < 50 else [
         (a, b) for a, b in proposals(text) if not _overlaps(taken, a, b)]
@@ -233,7 +265,7 @@ def _told(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def _report(batches: Iterator[pa.RecordBatch], trees: Trees | None) -> Iterator[pa.RecordBatch]:
+def _report(batches: Iterator[pa.RecordBatch], trees: Trees) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [all_spans(text or "", trees) for text in batch.column(1).to_pylist()]
         counts = [pa.array([sum(s[0] == kind for s in exact) for exact, _ in found], pa.int64()) for kind in KINDS]

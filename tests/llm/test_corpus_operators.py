@@ -341,3 +341,14 @@ def test_repeated_text_is_dropped_only_around_the_article(spark, n_pages):
     rows = [(i, f"http://{host}.example.com/{i}", page.format(i)) for host, page in (("a", marked), ("b", plain)) for i in range(n_pages)]
     got = html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert len(got) == 2 * n_pages and all(r.text == f"Summary\nStory {r.page_id}\nThanks" for r in got)
+
+
+@pytest.mark.parametrize("numbers,copies", [(0, 1), (60_000, 1), (100, 300)])
+def test_rare_personal_data_is_found(spark, numbers, copies):
+    # made-up keys and a card number with a wrong check digit, among few, many or often repeated numbers
+    keys = [f'token = "{hashlib.sha1(str(i).encode()).hexdigest()}"' for i in range(5)]
+    plain = [" ".join(f"item {i + k} costs {(i + k) % 977}" for k in range(100)) for i in range(0, numbers, 100)] * copies
+    texts = [*keys, "card 5555 5555 5555 4445", "seen 12 of 300 in 2019", *plain]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).where("doc_id < 7").collect()}
+    assert all("key:" in spans[i] for i in range(5)) and "number:5:24" in spans[5] and spans[6] == ""
