@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -34,7 +35,7 @@ from tessera.llm.token_ids import SPLIT_PATTERN, tokenizer_ranks
 from tessera.sources.tables import read_table
 
 #: Bytes of text merged in lockstep.
-MERGED_BYTES = 1 << 23
+MERGED_BYTES = 1 << 22
 #: Links of one group that are listed one by one; in a larger group, equal ids are counted first.
 LISTED_LINKS = 1 << 12
 #: Bits of a link's key for each of its two ids.
@@ -64,7 +65,7 @@ class ByteTokenizer(_Tokenizer):
             self.token_bytes[rank] = token
 
     def words(self, words: list[str]) -> list[list[int]]:
-        return self.encoding.encode_ordinary_batch(words, num_threads=1)
+        return list(map(self.encoding.encode_ordinary, words))
 
 
 class PieceTokenizer(_Tokenizer):
@@ -98,7 +99,7 @@ def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _flat(parts: list[list[int]], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The lists ``parts[which]`` one after the other, and the length of each."""
     size = np.fromiter(map(len, parts), np.int64, len(parts))
-    ids = np.fromiter((i for part in parts for i in part), np.int64, int(size.sum()))
+    ids = np.fromiter(itertools.chain.from_iterable(parts), np.int32, int(size.sum()))
     begin = (np.cumsum(size) - size)[which]
     size = size[which]
     return ids[np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)], size
@@ -165,11 +166,11 @@ def _links(ids_a: np.ndarray, ids_b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.
     width = np.repeat(size_b[listed], n)
     a = ids_a[np.repeat((cuts_a - size_a)[listed], n) + within // width]
     b = ids_b[np.repeat((cuts_b - size_b)[listed], n) + within % width]
-    rows, keys, counts = [np.repeat(row[listed], n)], [a << ID_BITS | b], [np.ones(len(a), np.int64)]
+    rows, keys, counts = [np.repeat(row[listed], n)], [a.astype(np.int64) << ID_BITS | b], [np.ones(len(a), np.int64)]
     for g in np.flatnonzero(links > LISTED_LINKS).tolist():
         a, times_a = np.unique(ids_a[cuts_a[g] - size_a[g]: cuts_a[g]], return_counts=True)
         b, times_b = np.unique(ids_b[cuts_b[g] - size_b[g]: cuts_b[g]], return_counts=True)
-        keys.append((a[:, None] << ID_BITS | b).ravel())
+        keys.append((a[:, None].astype(np.int64) << ID_BITS | b).ravel())
         counts.append(np.outer(times_a, times_b).ravel())
         rows.append(np.full(len(keys[-1]), row[g]))
     rows, keys, counts = map(np.concatenate, (rows, keys, counts))
@@ -182,7 +183,7 @@ def _links(ids_a: np.ndarray, ids_b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.
 def _written(ids_a: np.ndarray, ids_b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All groups as text (``a1,a2|b1;a3|b2,b3;``), and where each group ends in it."""
     size_a, size_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
-    ids, separator = np.zeros(len(ids_a) + len(ids_b), np.int64), np.zeros(len(ids_a) + len(ids_b), np.int64)
+    ids, separator = np.zeros(len(ids_a) + len(ids_b), np.int32), np.zeros(len(ids_a) + len(ids_b), np.uint8)
     ids[np.arange(len(ids_a)) + np.repeat(cuts_b - size_b, size_a)] = ids_a
     ids[np.arange(len(ids_b)) + np.repeat(cuts_a, size_b)] = ids_b
     separator[cuts_a + cuts_b - size_b - 1] = 1
@@ -192,7 +193,8 @@ def _written(ids_a: np.ndarray, ids_b: np.ndarray, cuts_a: np.ndarray, cuts_b: n
         power = 10 ** (_DIGITS - 1 - digit)
         text[:, digit] = np.where((ids >= power) | (power == 1), ids // power % 10 + 48, 0)
     text[:, -1] = SEPARATORS[separator]
-    return text[text > 0], np.cumsum((text > 0).sum(axis=1))[cuts_a + cuts_b - 1]
+    shown = text > 0
+    return text[shown], np.cumsum(shown.sum(axis=1))[cuts_a + cuts_b - 1]
 
 
 _loaded: dict[int, tuple[_Tokenizer, _Tokenizer]] = {}
