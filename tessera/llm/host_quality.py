@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import saved
+from tessera.llm.storage import broadcast_if_short, saved
 from tessera.sources.tables import read_table
 
 SPACES = " \t\n\x0b\f\r"
@@ -86,8 +86,8 @@ def judge_documents(docs: DataFrame, carry: list[str], text: str = "text", host:
     rows = docs.select(F.struct(*carry).alias("document"), F.col(host).alias("host"), F.col(text).alias("body"))
     rows = measured(rows, "body").drop("body").withColumns({"base_failed": base_failed(), "failed": any_rule_failed()})
     rows = saved(rows, "quality-measures")
-    rejected = host_rates(rows).where(F.col("rate") > MOST_FAILING).select("host", F.lit(True).alias("rejected"))
-    return rows.join(rejected, "host", "left").select(
+    rejected = saved(host_rates(rows).where(F.col("rate") > MOST_FAILING).select("host", F.lit(True).alias("rejected")), "rejected-hosts")
+    return rows.join(broadcast_if_short(rejected), "host", "left").select(
         "document", "measures", "base_failed", (~F.col("base_failed") & F.col("rejected").isNull()).alias("kept"))
 
 

@@ -24,6 +24,7 @@ what counts as linked.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,9 @@ from tessera.sources.tables import read_table
 
 #: Shingles known as frequent, at most; they only move to the end of the column order.
 FREQUENT_SHINGLES = 1 << 17
+#: Shingles that a task holds before it counts them, and leading ones before it sends them on.
+COUNTED_SHINGLES = 1 << 21
+SENT_SHINGLES = 1 << 18
 #: Documents of one task that must share a shingle before it is reported as frequent.
 FREQUENT_IN_TASK = 4
 
@@ -93,7 +97,7 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             keys.append(_set_key(shingles))
             pending.append(shingles)
             held += len(shingles)
-            if held > 1 << 22:
+            if held > COUNTED_SHINGLES:
                 yield frequent()
                 pending, held = [], 0
         none = pa.nulls(len(sizes), pa.int64())
@@ -105,8 +109,16 @@ def _leading_columns(batches: Iterator[pa.RecordBatch], width: int, percent: int
     """The first columns of each row of the matrix, rare shingles first."""
     maybe = np.zeros(1 << 20, bool)
     maybe[(frequent >> np.uint64(44)).astype(np.int64)] = True
+    columns, keys, sizes, held = [], [], [], 0
+
+    def sent() -> pa.RecordBatch:
+        repeat = np.fromiter(map(len, columns), np.int64, len(columns))
+        place = np.arange(repeat.sum(), dtype=np.int32) - np.repeat((np.cumsum(repeat) - repeat).astype(np.int32), repeat)
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate([np.zeros(0, np.uint64), *columns]).view(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), repeat)),
+            pa.array(np.repeat(np.array(sizes, np.int32), repeat)), pa.array(place)], ["column", "set_key", "size", "place"])
+
     for batch in batches:
-        columns, keys, sizes = [], [], []
         for shingles in shingle_sets(batch.column(1), width):
             n = len(shingles)
             if not n:
@@ -122,24 +134,20 @@ def _leading_columns(batches: Iterator[pa.RecordBatch], width: int, percent: int
                 key = _set_key(np.sort(shingles)) if len(moved) else _set_key(shingles)
             else:
                 key = _set_key(shingles)
-            columns.append(shingles[:leading])
+            columns.append(shingles[:leading].copy())
             keys.append(key)
             sizes.append(n)
-        if not columns:
-            continue
-        repeat = np.array([len(c) for c in columns])
-        place = np.arange(repeat.sum()) - np.repeat(np.cumsum(repeat) - repeat, repeat)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate(columns).view(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), repeat)),
-            pa.array(np.repeat(np.array(sizes, np.int32), repeat)), pa.array(place.astype(np.int32))],
-            ["column", "set_key", "size", "place"])
+            held += leading
+            if held > SENT_SHINGLES:
+                yield sent()
+                columns, keys, sizes, held = [], [], [], 0
+    yield sent()
 
 
 def _whole_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = list(shingle_sets(batch.column(1), width))
-        for first in range(0, len(sets), 500):
-            part = sets[first: first + 500]
+        sets = shingle_sets(batch.column(1), width)
+        while part := list(itertools.islice(sets, 500)):
             offsets = np.cumsum([0, *map(len, part)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(part).view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array([_set_key(s) for s in part], pa.int64()), lists], ["set_key", "shingles"])
@@ -234,8 +242,11 @@ def _links(texts: DataFrame, rows: DataFrame, leads: DataFrame, pairs: DataFrame
     pairs = saved(pairs.select("src", "dst"), "likely-pairs")
 
     keys = pairs.select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
-    holders = rows.join(keys, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    sets = matching_rows(texts, saved(holders, "candidate-documents"), "doc_id").mapInArrow(
+    holders = saved(rows.join(keys, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "candidate-documents")
+    needed = matching_rows(texts, holders, "doc_id")
+    if not holders.where(F.col("doc_id").isNull()).isEmpty():
+        needed = needed.union(texts.where(F.col("doc_id").isNull()))
+    sets = needed.mapInArrow(
         lambda batches: _whole_rows(batches, width), "set_key long, shingles array<long>")
     sets = saved(sets.dropDuplicates(["set_key"]), "candidate-sets")
     left, right = (sets.select(F.col("set_key").alias(end), F.col("shingles").alias(f"{end}_set")) for end in ("src", "dst"))

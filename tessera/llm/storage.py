@@ -22,13 +22,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_short(table: DataFrame) -> DataFrame:
+    """``table`` as the side of a join that is sent to every task while it is short; beyond that the join shuffles.
+
+    The rows are counted, so pass a table that was saved.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def matching_rows(rows: DataFrame, ids: DataFrame, column: str, keep: bool = True) -> DataFrame:
     """The rows whose ``column`` is among ``ids`` (or, with ``keep=False``, is not).
 
-    ``ids`` has that one column.  It is counted first, and sent to every task
-    only while it is short, so long texts are rarely shuffled.  Null matches
-    nothing.
+    ``ids`` has that one column.  It is sent to every task while it is short, so
+    long texts are rarely shuffled.  Null matches nothing.
     """
-    if ids.count() <= BROADCAST_ROWS:
-        ids = F.broadcast(ids)
-    return rows.join(ids, column, "left_semi" if keep else "left_anti")
+    return rows.join(broadcast_if_short(ids), column, "left_semi" if keep else "left_anti")

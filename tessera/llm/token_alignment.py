@@ -29,7 +29,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import BROADCAST_ROWS, saved
+from tessera.llm.storage import broadcast_if_short, saved
 from tessera.llm.text_arrays import span_hashes, text_slices
 from tessera.llm.token_ids import SPLIT_PATTERN, tokenizer_ranks
 from tessera.sources.tables import read_table
@@ -266,10 +266,8 @@ def align_tokenizers(docs: DataFrame, ranks: bytes, model: bytes, id_col: str =
 def alignment_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """Per document, how many links are the best for their A id, and the sum of all links' counts."""
     counts = saved(counts.select("pair", "documents", "best"), "pair-counts")
-    if counts.count() <= BROADCAST_ROWS:
-        counts = F.broadcast(counts)
     links = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
-    scores = links.join(counts, "pair").groupBy("row").agg(
+    scores = links.join(broadcast_if_short(counts), "pair").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("documents")).alias("count_sum"))
     zero = F.lit(0).cast("bigint")
     return aligned.join(scores, "row", "left").select(

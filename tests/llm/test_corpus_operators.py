@@ -68,6 +68,16 @@ def test_jaccard_groups_equal_all_pairs(docs, texts, width, percent):
     assert {r.doc_id for r in kept.collect()} == set(group)
 
 
+def test_texts_without_an_id_still_connect_others(spark):
+    """Made-up texts in a chain, of which the middle one has no id: the ends are near it, not near each other."""
+    words = [f"w{i}" for i in range(60)]
+    ends = [(1, " ".join(words[:-5])), (2, " ".join(words[5:]))]
+    docs = spark.createDataFrame([*ends, (None, " ".join(words)), (None, "something else")], "doc_id long, text string")
+    got = jaccard_join.jaccard_groups(docs, width=2, percent=90)
+    assert {(r.doc_id, r.component_id) for r in got.collect()} == {(1, 1), (2, 1), (None, 1), (None, None)}
+    assert {r.component_id for r in jaccard_join.jaccard_groups(spark.createDataFrame(ends, docs.schema), width=2, percent=90).collect()} == {1, 2}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
