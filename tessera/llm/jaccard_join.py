@@ -25,25 +25,25 @@ what counts as linked.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import matching_rows, saved
+from tessera.llm.storage import matching_rows, saved, scratch_tables
 from tessera.llm.text_arrays import ASCII_LOWER, mix, span_hashes, text_slices, word_spans
 from tessera.operators.graph import edge_components
 from tessera.sources.tables import read_table
 
 #: Shingles known as frequent, at most; they only move to the end of the column order.
-FREQUENT_SHINGLES = 1 << 17
+FREQUENT_SHINGLES = 1 << 19
 #: Shingles that a task holds before it counts them, and leading ones before it sends them on.
-COUNTED_SHINGLES = 1 << 21
+COUNTED_SHINGLES = 1 << 22
 SENT_SHINGLES = 1 << 18
 #: Documents of one task that must share a shingle before it is reported as frequent.
-FREQUENT_IN_TASK = 4
+FREQUENT_IN_TASK = 2
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -144,6 +144,25 @@ def _leading_columns(batches: Iterator[pa.RecordBatch], width: int, percent: int
     yield sent()
 
 
+def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of entries sorted by column and set, those whose column more than one set has, each once.
+
+    The first and the last column of a task may go on in another, so they stay.
+    """
+    held, held_stays = None, True
+    for batch in batches:
+        if held is not None:
+            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        columns, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        first = np.flatnonzero(np.concatenate(([True], (columns[1:] != columns[:-1]) | (keys[1:] != keys[:-1]))))
+        same = columns[first[1:]] == columns[first[:-1]]
+        stays = np.concatenate(([held_stays], same)) | np.concatenate((same, [False]))
+        yield batch.take(pa.array(first[:-1][stays[:-1]]))
+        held, held_stays = batch.take(pa.array(first[-1:])), bool(stays[-1])
+    if held is not None:
+        yield held
+
+
 def _whole_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = shingle_sets(batch.column(1), width)
@@ -179,9 +198,12 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     link with nothing.  Rows that repeat an id are judged one by one; a null id
     is never the smallest while another is there.  Other columns are ignored.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    described = saved(texts.mapInArrow(
+    with scratch_tables(docs.sparkSession) as kept:
+        return saved(_groups(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")), width, percent, kept), "jaccard-groups")
+
+
+def _groups(texts: DataFrame, width: int, percent: int, kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    described = kept(texts.mapInArrow(
         lambda batches: _describe(batches, width), "doc_id long, n_shingles long, set_key long, shingle long, documents long"), "shingle-sets")
     rows = described.where(F.col("n_shingles").isNotNull()).select("doc_id", "n_shingles", "set_key")
     common = described.where(F.col("shingle").isNotNull()).groupBy("shingle").agg(F.sum("documents").alias("documents"))
@@ -190,17 +212,18 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     order = np.argsort(shingles)
     frequent, counts = shingles[order], common["documents"].to_numpy(np.int64)[order]
 
-    leading = saved(texts.mapInArrow(
+    leading = kept(texts.mapInArrow(
         lambda batches: _leading_columns(batches, width, percent, frequent, counts), "column long, set_key long, size int, place int"), "leading-columns")
-    several = leading.groupBy("column").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first != last")
-    members = leading.join(several.select("column"), "column", "left_semi").select("column", F.struct("place", "size", "set_key").alias("row"))
-    members = saved(members.distinct(), "shared-columns")
-    leads = saved(members.groupBy("row.set_key").agg(F.collect_list("column").alias("columns"), F.max("row.size").cast("bigint").alias("size")), "leading-shared")
+    # a column that only one set has can link nothing; ranges split the columns that very many have
+    leading = leading.repartitionByRange("column", "set_key").sortWithinPartitions("column", "set_key")
+    members = leading.mapInArrow(_shared_columns, leading.schema).select("column", F.struct("place", "size", "set_key").alias("row"))
+    members = kept(members, "shared-columns")
+    leads = kept(members.groupBy("row.set_key").agg(F.collect_list("column").alias("columns"), F.max("row.size").cast("bigint").alias("size")), "leading-shared")
     with_pivot = members.join(members.groupBy("column").agg(F.min("row").alias("pivot")), "column")
 
     near_pivot = with_pivot.where((F.col("row.set_key") != F.col("pivot.set_key")) & _could_link("row", "pivot", percent))
     near_pivot = near_pivot.select(F.col("row.set_key").alias("src"), F.col("pivot.set_key").alias("dst"))
-    links = _links(texts, rows, leads, near_pivot, width, percent)
+    links = _links(texts, rows, leads, near_pivot, width, percent, kept)
     labels = edge_components(links)
 
     group_of = lambda side: labels.select(F.col("id").alias(f"{side}_id"), F.col("component").alias(f"{side}_component"))
@@ -208,14 +231,14 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     grouped = grouped.join(group_of("pivot"), F.col("pivot.set_key") == F.col("pivot_id"), "left").select(
         "column", "pivot", "row", F.coalesce("row_component", "row.set_key").alias("component"),
         F.coalesce("pivot_component", "pivot.set_key").alias("pivot_component"))
-    grouped = saved(grouped, "grouped-columns")
+    grouped = kept(grouped, "grouped-columns")
     apart = grouped.where(F.col("component") != F.col("pivot_component")).alias("a")
     others = grouped.where(F.col("row.set_key") != F.col("pivot.set_key")).alias("b")
     once = (F.col("b.component") == F.col("b.pivot_component")) | (F.col("a.row.set_key") < F.col("b.row.set_key"))
     across = apart.join(others, (F.col("a.column") == F.col("b.column")) & (F.col("a.component") != F.col("b.component"))
                         & once & _could_link("a.row", "b.row", percent))
     more = _links(texts, rows, leads, across.select(
-        F.least("a.row.set_key", "b.row.set_key").alias("src"), F.greatest("a.row.set_key", "b.row.set_key").alias("dst")), width, percent)
+        F.least("a.row.set_key", "b.row.set_key").alias("src"), F.greatest("a.row.set_key", "b.row.set_key").alias("dst")), width, percent, kept)
     if not more.isEmpty():
         labels = edge_components(links.unionByName(more))
 
@@ -226,7 +249,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _links(texts: DataFrame, rows: DataFrame, leads: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, rows: DataFrame, leads: DataFrame, pairs: DataFrame, width: int, percent: int, kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Those of the ``pairs`` of sets that are similar enough.
 
     First the leading columns that both have are counted.  Past the leading
@@ -234,25 +257,25 @@ def _links(texts: DataFrame, rows: DataFrame, leads: DataFrame, pairs: DataFrame
     common, which rules out nearly all pairs that met by chance.  The whole sets
     are intersected for the others.
     """
-    pairs = saved(pairs.distinct(), "candidate-pairs")
+    pairs = kept(pairs.distinct(), "candidate-pairs")
     side = lambda end: leads.select(F.col("set_key").alias(end), F.col("columns").alias(f"{end}_columns"), F.col("size").alias(f"{end}_size"))
     common = F.size(F.array_intersect("src_columns", "dst_columns"))
     rest = F.ceil(F.greatest("src_size", "dst_size") * percent / 100)
     pairs = pairs.join(side("src"), "src").join(side("dst"), "dst").where(_enough(common + rest, F.col("src_size"), F.col("dst_size"), percent))
-    pairs = saved(pairs.select("src", "dst"), "likely-pairs")
+    pairs = kept(pairs.select("src", "dst"), "likely-pairs")
 
     keys = pairs.select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
-    holders = saved(rows.join(keys, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "candidate-documents")
+    holders = kept(rows.join(keys, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "candidate-documents")
     needed = matching_rows(texts, holders, "doc_id")
     if not holders.where(F.col("doc_id").isNull()).isEmpty():
         needed = needed.union(texts.where(F.col("doc_id").isNull()))
     sets = needed.mapInArrow(
         lambda batches: _whole_rows(batches, width), "set_key long, shingles array<long>")
-    sets = saved(sets.dropDuplicates(["set_key"]), "candidate-sets")
+    sets = kept(sets.dropDuplicates(["set_key"]), "candidate-sets")
     left, right = (sets.select(F.col("set_key").alias(end), F.col("shingles").alias(f"{end}_set")) for end in ("src", "dst"))
     both = pairs.join(left, "src").join(right, "dst")
     common = F.size(F.array_intersect("src_set", "dst_set")).cast("bigint")
-    return saved(both.where(_enough(common, F.size("src_set"), F.size("dst_set"), percent)).select("src", "dst"), "links")
+    return kept(both.where(_enough(common, F.size("src_set"), F.size("dst_set"), percent)).select("src", "dst"), "links")
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
