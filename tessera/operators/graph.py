@@ -133,3 +133,65 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """Label every vertex with the smallest id of its weakly connected component; isolated ones label themselves."""
     labels = vertices.select("id").join(edge_components(edges, max_rounds), "id", "left")
     return labels.select("id", F.coalesce("component", "id").alias("component"))
+
+
+def influence(vertices: DataFrame, edges: DataFrame, passed_on: float = 0.85, tolerance: float = 2e-5, steps_per_check: int = 4,
+              max_steps: int = 1000) -> DataFrame:
+    """``id, influence``: vertices followed by influential ones that follow few others count most.
+
+    Each vertex has the same basic influence and passes ``passed_on`` of all it
+    has to those it points to, in equal parts per edge.  The influences add up
+    to the number of vertices.
+
+    What a vertex receives starts at nothing and grows towards a fixed point,
+    which is reached once no vertex gains more than ``tolerance`` of its
+    influence in a step.  What vertices without edges would pass on is lost, so
+    the values are scaled only at the end.  A step is one join and one sum on
+    the same partitioning; every ``steps_per_check`` steps are checkpointed to
+    the shared folder, so plans stay short and a lost executor repeats only those.
+    """
+    checkpoint_root(edges.sparkSession)
+    out = edges.groupBy("src").agg(F.count("*").alias("edges"))
+    shares = edges.groupBy("src", "dst").agg(F.count("*").alias("n")).join(out, "src")
+    shares = shares.select("src", "dst", (passed_on * F.col("n") / F.col("edges")).alias("share")).checkpoint()
+
+    def step(received: DataFrame | None) -> DataFrame:
+        if received is None:
+            return shares.groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("received"))
+        held = shares.join(received.withColumnRenamed("id", "src"), "src", "left")
+        return held.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * (1 + F.coalesce("received", F.lit(0.0)))).alias("received"))
+
+    received = None
+    for _ in range(0, max_steps, steps_per_check):
+        for _ in range(steps_per_check - 1):
+            received = step(received)
+        before = received.checkpoint()
+        received = step(before).checkpoint()
+        gain = received.join(before.withColumnRenamed("received", "before"), "id").agg(
+            F.max((F.col("received") - F.col("before")) / (1 + F.col("received")))).first()[0]
+        if gain is None or gain <= tolerance:
+            break
+    else:
+        raise RuntimeError(f"influence did not settle in {max_steps} steps")
+    held = vertices.select("id").join(received, "id", "left").select("id", (1 + F.coalesce("received", F.lit(0.0))).alias("influence"))
+    total = held.agg(F.sum("influence").alias("total"), F.count("*").alias("vertices")).first()
+    return held.withColumn("influence", F.col("influence") * ((total["vertices"] / total["total"]) if total["total"] else 1.0))
+
+
+def common_follow_counts(links: DataFrame, block: int = 1000) -> DataFrame:
+    """``id, other, common``: how many of those that ``id`` points to point to ``other``.
+
+    ``links(src, dst)`` are distinct.  A vertex with many links on both sides
+    joins all of one side with all of the other, so both are cut into blocks of
+    about ``block`` links, and each pair of blocks is a join key of its own: no
+    task gets more than ``block * block`` pairs of one vertex.
+    """
+    cells = lambda side: links.groupBy(F.col(side).alias("via")).agg(F.ceil(F.count("*") / block).alias(f"{side}_cells"))
+    sizes = cells("dst").join(cells("src"), "via")
+    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    into = links.select(F.col("src").alias("id"), F.col("dst").alias("via")).join(sizes, "via").select(
+        "via", "id", F.pmod(F.xxhash64("id"), F.col("dst_cells")).alias("row"), upto("src_cells").alias("column"))
+    out = links.select(F.col("src").alias("via"), F.col("dst").alias("other")).join(sizes, "via").select(
+        "via", "other", F.pmod(F.xxhash64("other"), F.col("src_cells")).alias("column"), upto("dst_cells").alias("row"))
+    met = into.join(out, ["via", "row", "column"]).where(F.col("id") != F.col("other"))
+    return met.groupBy("id", "other").agg(F.count("*").alias("common"))

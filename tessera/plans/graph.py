@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
@@ -114,6 +114,22 @@ def graph_edge_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     return edges(spark, folder).select("src", "dst", (F.col("src") + 1).alias("attr"))
 
 
+def graph_influence(spark: SparkSession, folder: str) -> DataFrame:
+    return G.influence(vertices(spark, folder), edges(spark, folder))
+
+
+def follow_suggestions(spark: SparkSession, folder: str, most: int = 10) -> DataFrame:
+    """For each account, whom those it follows follow most often, without those it follows already."""
+    links = edges(spark, folder).where("src != dst").select("src", "dst").distinct()
+    accounts = read_table(spark, folder, "accounts").select(F.col("account_id").alias("id"))
+    known = links.select(F.col("src").alias("id"), F.col("dst").alias("other"))
+    new = G.common_follow_counts(links).join(known, ["id", "other"], "left_anti")
+    new = new.join(accounts, "id", "left_semi").join(accounts.withColumnRenamed("id", "other"), "other", "left_semi")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("common"), "other"))
+    return new.withColumn("rank", place).where(F.col("rank") <= most).select(
+        F.col("id").alias("account_id"), "rank", F.col("other").alias("suggested_id"), "common")
+
+
 # Reference SQL (DuckDB) over views named accounts and follows.
 _VERTICES = """
 v AS (
@@ -160,3 +176,10 @@ FROM follows f LEFT JOIN v s ON f.src = s.id LEFT JOIN v d ON f.dst = d.id"""
 GRAPH_AGE_SHIFT_SQL = "WITH " + _VERTICES + " SELECT id, name, age + 10 AS age FROM v"
 GRAPH_EDGE_LAYOUT_SQL = "SELECT src, dst, weight, relation FROM follows"
 GRAPH_EDGE_REWRITE_SQL = "SELECT src, dst, src + 1 AS attr FROM follows"
+FOLLOW_SUGGESTIONS_SQL = """
+WITH l AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+c AS (SELECT a.src AS id, b.dst AS other, count(*) AS common FROM l a JOIN l b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY ALL)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY common DESC, other) AS rank, other, common
+FROM c WHERE (id, other) NOT IN (SELECT (src, dst) FROM l)
+  AND id IN (SELECT account_id FROM accounts) AND other IN (SELECT account_id FROM accounts)
+QUALIFY rank <= 10"""

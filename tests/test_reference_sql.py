@@ -18,7 +18,7 @@ BATCH_JOBS = {
     graph: ["graph_vertices", "graph_triplets", "graph_size", "graph_degrees", "graph_max_degree", "graph_degree_distribution",
             "graph_vertex_filter", "graph_heavy_edges", "graph_descending_edge_count", "graph_reverse",
             "graph_subgraph_age30", "graph_components", "graph_components_masked", "graph_older_followers_age",
-            "graph_edge_descriptions", "graph_age_shift", "graph_edge_layout", "graph_edge_rewrite"],
+            "graph_edge_descriptions", "graph_age_shift", "graph_edge_layout", "graph_edge_rewrite", "follow_suggestions"],
     samples: ["sparse_to_dense", "slot_slice", "categorical_slots", "feature_summary", "feature_summary_weighted"],
     ratings: ["rating_parse"],
     messages: ["message_tokens", "message_stop_words", "message_tf_idf"],
@@ -41,7 +41,7 @@ def test_matches_reference_sql(spark, small, module, name):
 
 ODD_JOBS = [(cases, "city_change_with_listed"), (cases, "province_recovery_ranking"), (cases, "national_rate_report"), (cases, "top_cities_per_province"),
             (corpus, "word_pair_count"), (people, "people_age_rank"), (people, "scores_by_student"), (people, "exam_course_rank"),
-            (graph, "graph_components"), (graph, "graph_degrees"), (messages, "message_tf_idf"),
+            (graph, "graph_components"), (graph, "follow_suggestions"), (graph, "graph_degrees"), (messages, "message_tf_idf"),
             (streams, "stream_word_state_by_batch")]
 
 
