@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Counts up to this can be multiplied out in 64 bits when ratios are rounded.
+MOST_COUNTED = 10**14
+
+
 def strip_space(col: Column | str) -> Column:
     """Remove white space (space, tab, line breaks) at both ends."""
     return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", "")
@@ -55,10 +59,12 @@ def ratio_hundredths(numerator: Column, denominator: Column) -> Column:
     """``100 * numerator / denominator`` in hundredths, rounded half away from zero.
 
     Exact integer arithmetic, so 1.005 rounds to 1.01 on every engine.  NULL
-    when either side is NULL or the denominator is 0.
+    when either side is NULL, the denominator is 0, or a side is beyond
+    ``MOST_COUNTED``, which no real count reaches but garbled text can.
     """
-    n = F.abs(numerator.cast("bigint")) * 20000
-    d = F.abs(denominator.cast("bigint"))
+    numerator, denominator = (F.when(c.between(-MOST_COUNTED, MOST_COUNTED), c.cast("bigint")) for c in (numerator, denominator))
+    n = F.abs(numerator) * 20000
+    d = F.abs(denominator)
     top = n + d
     bottom = d * 2
     magnitude = integer_quotient(top, bottom)

@@ -14,10 +14,9 @@ FUNCTIONS = {
     "whole_number": ("s STRING", "BIGINT",
                      r"CASE WHEN regexp_replace(s, '^\\s+|\\s+$', '') RLIKE '^[+-]?[0-9]+$' "
                      r"THEN try_cast(regexp_replace(s, '^\\s+|\\s+$', '') AS BIGINT) END"),
-    "packed_name": ("s STRING", "STRING", "nullif(trim(get(split(s, ','), 0)), '')"),
-    "packed_age": ("s STRING", "INT",
-                   r"CASE WHEN trim(get(split(s, ','), 1)) RLIKE '^[+-]?[0-9]+$' THEN try_cast(trim(get(split(s, ','), 1)) AS INT) END"),
-    "packed_sex": ("s STRING", "STRING", "nullif(trim(get(split(s, ','), 2)), '')"),
+    "packed_name": ("s STRING", "STRING", r"nullif(regexp_replace(get(split(s, ','), 0), '^\\s+|\\s+$', ''), '')"),
+    "packed_age": ("s STRING", "INT", "try_cast(get(split(s, ','), 1) AS INT)"),
+    "packed_sex": ("s STRING", "STRING", r"nullif(regexp_replace(get(split(s, ','), 2), '^\\s+|\\s+$', ''), '')"),
 }
 
 

@@ -1,11 +1,19 @@
 """MLlib-based statistics, features, models, pattern mining, recommendation and tuning."""
 
-import logging
+import json
 
-log = logging.getLogger("tessera.ml")
+from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import run_dir
+from tessera.sources.catalog import replace_table
 
-def report(job: str, **metrics) -> dict:
-    """Log a job's summary figures (scores, chosen settings, model sizes) and return them."""
-    log.info("%s: %s", job, metrics)
-    return metrics
+
+def report(job: str, **figures) -> DataFrame:
+    """Save a job's summary figures (scores, chosen settings, model sizes) as catalog table ``<job>_figures``.
+
+    There is one row per figure, its value as JSON; a later run replaces the table.
+    """
+    spark = SparkSession.active()
+    rows = [(name, json.dumps(value, default=float)) for name, value in figures.items()]
+    table = f"{job}_figures"
+    return replace_table(spark.createDataFrame(rows, "figure string, value string").coalesce(1), table, run_dir(spark, table))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,3 +65,26 @@ def split_label(df: DataFrame, key: str, fraction: float, seed: int, first: str
     """Tag each row with the part :func:`hash_split` puts it in."""
     u = (F.abs(F.xxhash64(F.col(key), F.lit(seed))) % 1_000_000) / 1_000_000.0
     return df.withColumn("part", F.when(u < fraction, F.lit(first)).otherwise(F.lit(rest)))
+
+
+def name_slots(df: DataFrame, features: str, names: Sequence[str]) -> DataFrame:
+    """``df`` whose vector column ``features`` carries a name for each slot, so that slots can be picked by name."""
+    attrs = {"attrs": {"numeric": [{"idx": i, "name": n} for i, n in enumerate(names)]}, "num_attrs": len(names)}
+    return df.withColumn(features, F.col(features).alias(features, metadata={"ml_attr": attrs}))
+
+
+def content_split(df: DataFrame, shares: dict[str, float], seed: int, name: str = "part") -> DataFrame:
+    """Tag each row with one of the parts in ``shares``, by a seeded hash of all its columns.
+
+    The part depends on nothing but the row and the seed: not on files, their
+    order or retried tasks.  Rows with equal content fall into the same part, so
+    no training row comes back in a test.  Vector columns are compared by value.
+    """
+    content = [to_array(f.name) if isinstance(f.dataType, VectorUDT) else F.col(f.name) for f in df.schema]
+    at = F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(1_000_000)) / 1_000_000
+    *first, last = shares
+    part, upto = None, 0.0
+    for key in first:
+        upto += shares[key] / sum(shares.values())
+        part = F.when(at < upto, key) if part is None else part.when(at < upto, key)
+    return df.withColumn(name, F.lit(last) if part is None else part.otherwise(last))

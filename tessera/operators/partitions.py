@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 
 def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
@@ -33,6 +33,19 @@ def foreach_partition(df: DataFrame, open_writer: Callable[[], object], write: C
     df.foreachPartition(run)
 
 
+def for_each_row(df: DataFrame, action: Callable[[Row], None]) -> None:
+    """Run ``action`` on the executors for every row.
+
+    No row is left out.  A task that is retried runs its rows again, so an
+    action can see a row more than once: it should write under the row's key, or
+    otherwise allow for repeats.
+    """
+    def run(rows: Iterator[Row]) -> None:
+        for row in rows:
+            action(row)
+    df.foreachPartition(run)
+
+
 def colocate(df: DataFrame, partitions: int, *keys: str) -> DataFrame:
     """Hash-partition on ``keys`` so that equal keys share a partition (and a file when written)."""
     return df.repartition(partitions, *keys)

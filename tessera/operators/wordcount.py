@@ -75,6 +75,18 @@ def shared_vocabulary(a: DataFrame, b: DataFrame, col: str = "value", pattern: s
     return vocabulary(a, col, pattern).join(vocabulary(b, col, pattern), "word", "left_semi")
 
 
+def unknown_words(lines: DataFrame, dictionary: DataFrame, key: str = "line_id", col: str = "value", pattern: str = SPACE) -> DataFrame:
+    """Per line of ``lines``, the words that no line of ``dictionary`` has, in their order and once per occurrence.
+
+    The vocabularies are compared first, so only unknown words are looked up
+    per occurrence, however often the known ones occur.
+    """
+    unknown = vocabulary_difference(lines, dictionary, col, pattern)
+    placed = lines.select(key, F.posexplode(words(col, pattern)).alias("place", "word")).join(unknown, "word", "left_semi")
+    found = placed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("found"))
+    return found.select(key, F.col("found.word").alias("unknown"))
+
+
 def counted_characters(lines: DataFrame, char: str, col: str = "value") -> tuple[DataFrame, Observation]:
     """Pass the lines through while counting ``char``; the count is ready after an action.
 

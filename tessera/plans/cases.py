@@ -18,22 +18,15 @@ from tessera.sources.tables import read_table
 
 EARLY_DATE = "2030-02-01"
 LATE_DATE = "2030-02-28"
-TYPED_SCHEMA = (
-    "report_date date, country string, country_code string, province string, province_code bigint, "
-    "city string, city_code bigint, confirmed bigint, suspected bigint, cured bigint, dead bigint, level string"
-)
 
 
 def snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return S.distinct_snapshots(read_table(spark, folder, "case_reports"))
 
 
-def case_report_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Type the raw rows, drop exact repeats and write them partitioned by report date."""
-    out = out or run_dir(spark, "case_snapshots")
-    snapshots(spark, folder).write.mode("overwrite").partitionBy("report_date").parquet(out)
-    cols = [c.split()[0] for c in TYPED_SCHEMA.split(", ")]
-    return spark.read.schema(TYPED_SCHEMA).parquet(out).select(*cols)
+def case_report_ingest(spark: SparkSession, folder: str, table: str = "case_snapshots") -> DataFrame:
+    """Type the raw rows, drop exact repeats and write a table partitioned by report date, replacing the previous one."""
+    return replace_table(snapshots(spark, folder), table, run_dir(spark, table), ["report_date"])
 
 
 def province_level_table(spark: SparkSession, folder: str, table: str = "province_snapshots") -> DataFrame:

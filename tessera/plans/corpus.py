@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import NOT_ASCII_LETTER, SPACE_OR_COMMA
 from tessera.operators import wordcount as W
+from tessera.operators.partitions import for_each_row
+from tessera.operators.relational import rows_containing
 from tessera.session import run_dir
 from tessera.sources import files
 from tessera.sources.tables import read_table
@@ -67,6 +72,26 @@ def corpus_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
     return files.read_text(spark, out).select(F.col("value").alias("line"))
 
 
+def unknown_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of corpus A with the words that corpus B, as the dictionary, does not know."""
+    return W.unknown_words(lines(spark, folder, "A"), lines(spark, folder, "B"))
+
+
+def note_line(row: Row) -> None:
+    """What a line search does with a found line unless told otherwise: note its id in the executor's log."""
+    logging.getLogger("tessera.line_search").info("found in line %s", row["line_id"])
+
+
+def line_search(spark: SparkSession, folder: str, text: str = "aa", action: Callable[[Row], None] = note_line) -> DataFrame:
+    """Lines of either corpus that contain ``text``, after running ``action`` for each of them on the executors."""
+    found = rows_containing(W.unique_lines(read_table(spark, folder, "text_lines"), ["line_id", "corpus", "ts", "value"]), "value", text)
+    out = run_dir(spark, "found_lines")
+    found.write.parquet(out)
+    found = spark.read.schema(found.schema).parquet(out)
+    for_each_row(found, action)
+    return found
+
+
 def letter_s_count(spark: SparkSession, folder: str) -> DataFrame:
     """Count lower-case 's' while the lines stream through a sink, like an accumulator.
 
@@ -116,6 +141,13 @@ KEYWORD_COUNTS_SQL = "SELECT word, count(*) AS count FROM (" + _SPACE_WORDS.form
 VOCABULARY_DIFFERENCE_SQL = "SELECT DISTINCT word FROM (" + _SPACE_WORDS.format(where=" WHERE corpus = 'A'") + \
     ") WHERE word <> '' EXCEPT SELECT word FROM (" + _SPACE_WORDS.format(where=" WHERE corpus = 'B'") + ")"
 
+UNKNOWN_WORDS_SQL = """
+WITH l AS (SELECT line_id, list_filter(string_split(value, ' '), lambda x: x <> '') AS ws FROM """ + _UNIQUE_LINES.format(where=" WHERE corpus = 'A'") + """),
+w AS (SELECT line_id, unnest(ws) AS word, unnest(range(len(ws))) AS pos FROM l)
+SELECT line_id, list(word ORDER BY pos) AS unknown FROM w
+WHERE word IN (""" + VOCABULARY_DIFFERENCE_SQL + ") GROUP BY line_id"
+LINE_SEARCH_SQL = "SELECT DISTINCT line_id, corpus, ts, value FROM text_lines WHERE contains(value, 'aa')"
+
 SHARED_VOCABULARY_SQL = "SELECT DISTINCT word FROM (" + _SPACE_WORDS.format(where=" WHERE corpus = 'A'") + \
     ") WHERE word <> '' INTERSECT SELECT word FROM (" + _SPACE_WORDS.format(where=" WHERE corpus = 'B'") + ")"
 

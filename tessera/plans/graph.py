@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.session import run_dir
+from tessera.sources.catalog import replace_table
 from tessera.sources.tables import read_table
 
 EDGE_PARTITIONS = 8
@@ -69,9 +70,9 @@ def graph_reverse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def graph_subgraph_age30(spark: SparkSession, folder: str) -> DataFrame:
-    """Edges among vertices aged 30 or more; the kept vertices are written beside the result."""
+    """Edges among vertices aged 30 or more; the kept vertices are saved as table ``subgraph_vertices``."""
     kept, e = G.subgraph(vertices(spark, folder), edges(spark, folder), F.col("age") >= 30)
-    kept.write.mode("overwrite").parquet(run_dir(spark, "subgraph_vertices"))
+    replace_table(kept, "subgraph_vertices", run_dir(spark, "subgraph_vertices"))
     return e
 
 

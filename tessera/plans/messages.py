@@ -14,7 +14,7 @@ from tessera.ml import report
 from tessera.ml import text as T
 from tessera.ml.models import probability_of_one
 from tessera.ml.vectors import to_array
-from tessera.session import run_dir
+from tessera.session import output_dir
 from tessera.sources.tables import read_table
 
 STOP_WORDS = ("the", "of", "and", "a")
@@ -104,9 +104,12 @@ def message_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the fitted model and the unfitted recipe, load both, check they agree and score with the loaded model."""
+    """Save the fitted model and the unfitted recipe, load both, check they agree and score with the loaded model.
+
+    Both are in the output folder ``text_model``, where a later run replaces them.
+    """
     train, unlabelled = training_and_unlabelled(spark, folder)
-    base = run_dir(spark, "text_model")
+    base = output_dir(spark, "text_model")
     recipe = classifier()
     fitted = recipe.fit(train)
     fitted.write().overwrite().save(f"{base}/fitted")

@@ -6,10 +6,12 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.sql import register_functions
 from tessera.operators import records as R
 from tessera.operators import relational as Rel
 from tessera.operators import wordcount as W
 from tessera.session import run_dir
+from tessera.sources import files
 from tessera.sources.catalog import catalog_listing as list_catalog
 from tessera.sources.catalog import publish_global_view, replace_table
 from tessera.sources.tables import read_table
@@ -68,6 +70,24 @@ def scores(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "exam_scores").select("score_id", "student_id", "name", "course", "score").distinct()
 
 
+def student_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """People from JSON files, each with the number, total and mean of their exam scores.
+
+    Lines that are not JSON are saved as table ``people_broken_lines``.
+    """
+    path = run_dir(spark, "people_files")
+    files.write_text(read_table(spark, folder, "people_json").select("record"), path)
+    good, bad = R.parse_json_lines(files.read_text(spark, path), "value")
+    replace_table(bad, "people_broken_lines", run_dir(spark, "people_broken_lines"))
+    register_functions(spark)
+    good.createOrReplaceTempView("people_records")
+    persons = spark.sql("SELECT DISTINCT id, packed_name(userInfo) AS name, packed_age(userInfo) AS age, packed_sex(userInfo) AS sex FROM people_records")
+    exams = scores(spark, folder).groupBy(F.col("student_id").alias("id")).agg(
+        F.count("*").alias("exams"), F.sum("score").alias("total_score"), F.avg("score").alias("avg_score"))
+    return persons.join(exams, "id", "left").select(
+        "id", "name", "age", "sex", F.coalesce("exams", F.lit(0)).cast("bigint").alias("exams"), "total_score", "avg_score")
+
+
 def student_total_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the scores as an application-wide view and total them per name from a second session."""
     view = publish_global_view(scores(spark, folder), "exam_scores_shared")
@@ -142,6 +162,9 @@ PEOPLE_BY_AGE_BAND_SQL = "WITH " + _PEOPLE + \
 
 _SCORES = "(SELECT DISTINCT ON (score_id) * FROM exam_scores)"
 STUDENT_TOTAL_BY_NAME_SQL = "SELECT name, CAST(sum(score) AS BIGINT) AS total_score FROM " + _SCORES + " GROUP BY name"
+STUDENT_PROFILES_SQL = "WITH " + _PEOPLE + """, e AS (
+  SELECT student_id, count(*) AS exams, CAST(sum(score) AS BIGINT) AS total_score, avg(score) AS avg_score FROM """ + _SCORES + """ GROUP BY 1)
+SELECT id, name, age, sex, coalesce(exams, 0) AS exams, total_score, avg_score FROM people LEFT JOIN e ON id = student_id"""
 COURSE_AVERAGE_SCORE_SQL = "SELECT course, avg(score) AS avg_score FROM " + _SCORES + " GROUP BY course"
 SCORES_BY_STUDENT_SQL = "SELECT student_id, coalesce(list_sort(list(score) FILTER (WHERE score IS NOT NULL)), []) AS scores FROM " + \
     _SCORES + " WHERE student_id IS NOT NULL GROUP BY student_id"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -14,13 +16,17 @@ from pyspark.sql import functions as F
 from tessera.ml import report
 from tessera.ml import stats
 from tessera.ml.models import classification_score, effective_params, probability_of_one, rmse, tree_nodes
-from tessera.ml.vectors import hash_split, split_label, to_array, with_sparse_vector
+from tessera.ml.vectors import content_split, hash_split, name_slots, split_label, to_array, with_sparse_vector
+from tessera.session import run_dir
+from tessera.sources.files import read_libsvm, write_libsvm
 from tessera.sources.tables import read_table
 
 WIDTH = 692
 SEED = 42
 MAX_CATEGORIES = 4
 SLICE_SLOTS = (100, 200, 300)
+PICKED_NAMES = ("f301", "f101", "f201")
+SET_SHARES = {"train": 0.6, "validation": 0.2, "test": 0.2}
 
 
 def vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +83,7 @@ def feature_correlation_pearson(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_correlation_spearman(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.correlation(vectors(spark, folder), "features", "spearman")
+    return stats.rank_correlation(read_table(spark, folder, "samples"), "sample_id", "feature_idx", "feature_val", WIDTH)
 
 
 def chi_square_label_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +107,17 @@ def sample_split(spark: SparkSession, folder: str, seed: int = SEED) -> DataFram
     return split_label(read_table(spark, folder, "samples").select("sample_id"), "sample_id", 0.7, seed)
 
 
+def model_input_sets(spark: SparkSession, folder: str, names: Sequence[str] = PICKED_NAMES, shares: dict[str, float] | None = None,
+                     seed: int = SEED) -> DataFrame:
+    """Labelled vectors through sparse text files, with slots picked by name and each row in one of three sets."""
+    path = run_dir(spark, "labelled_samples")
+    write_libsvm(labelled(spark, folder), path)
+    loaded = content_split(read_libsvm(spark, path, WIDTH), shares or SET_SHARES, seed)
+    named = name_slots(loaded, "features", [f"f{i + 1}" for i in range(WIDTH)])
+    picked = VectorSlicer(inputCol="features", outputCol="picked_vec", names=list(names)).transform(named)
+    return picked.select("part", "label", to_array("picked_vec").alias("picked"))
+
+
 def logistic_regression_model(spark: SparkSession, folder: str) -> DataFrame:
     rows = labelled(spark, folder)
     model = LogisticRegression(maxIter=10, regParam=0.01).fit(rows)

@@ -58,6 +58,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tessera-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """The one folder for a job's named output below the shared checkpoint folder; each run replaces what is there."""
+    return f"{checkpoint_root(spark)}/tessera-outputs/{name}"
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop FileSystem for ``path`` and the JVM Path object."""
     jvm = spark.sparkContext._jvm

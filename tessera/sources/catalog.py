@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def replace_table(df: DataFrame, name: str, path: str) -> DataFrame:
+def replace_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as catalog table ``name`` stored at ``path``, replacing earlier contents.
 
+    With ``partition_by``, filters on these columns read only the folders they need.
+
     The explicit path keeps the data in shared storage rather than in a
     session-local warehouse.
     """
-    df.write.mode("overwrite").option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+    df.write.mode("overwrite").option("path", path).saveAsTable(name, partitionBy=list(partition_by) or None)
+    return df.sparkSession.table(name).select(*df.columns)
 
 
 def publish_global_view(df: DataFrame, name: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.streaming.landing import CSV_OPTIONS as EXACT_CSV
 
@@ -21,16 +22,19 @@ def write_sequence_file(pairs: DataFrame, path: str) -> None:
     """Save a two-column DataFrame as a Hadoop SequenceFile of (key, value) writables.
 
     There is no DataFrame writer for SequenceFiles, so the pairs go through
-    the RDD API; every partition writes its own part file.
+    the RDD API; every partition writes its own part file.  Keys and values are
+    stored as text, which holds numbers of any size.
     """
-    pairs.rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(path)
+    pairs.rdd.map(lambda r: (str(r[0]), str(r[1]))).saveAsSequenceFile(path)
 
 
 def read_sequence_file(spark: SparkSession, path: str, schema: str,
                        key_class: str = "org.apache.hadoop.io.Text",
-                       value_class: str = "org.apache.hadoop.io.LongWritable") -> DataFrame:
-    """Read typed (key, value) pairs back into a DataFrame with ``schema``."""
-    return spark.createDataFrame(spark.sparkContext.sequenceFile(path, key_class, value_class), schema)
+                       value_class: str = "org.apache.hadoop.io.Text") -> DataFrame:
+    """Read (key, value) pairs back into a DataFrame with ``schema``, whose types texts are cast to."""
+    pairs = spark.sparkContext.sequenceFile(path, key_class, value_class).map(lambda r: (str(r[0]), str(r[1])))
+    (key, key_type), (value, value_type) = (c.split() for c in schema.split(", "))
+    return spark.createDataFrame(pairs, "key string, value string").select(F.col("key").cast(key_type).alias(key), F.col("value").cast(value_type).alias(value))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:

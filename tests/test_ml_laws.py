@@ -1,5 +1,7 @@
 """Model jobs obey the laws their results promise: planted signal found, baselines beaten, shapes right."""
 
+import json
+
 import pytest
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
@@ -83,15 +85,17 @@ def test_overrides_are_applied(spark, small):
     out = samples.fit_with_overrides(spark, small)
     assert set(out.columns) == {"sample_id", "prediction_a", "prediction_b"}
     assert out.count() == samples.labelled(spark, small).count()
+    used = {r.figure: json.loads(r.value) for r in spark.table("fit_with_overrides_figures").collect()}
+    assert used == {"a": {"maxIter": 10, "regParam": 0.0}, "b": {"maxIter": 20, "regParam": 0.05}}
 
 
 def test_kmeans_assigns_nearest_centre(spark, medium):
-    from pyspark.ml.clustering import KMeans
-    p = points.points(spark, medium)
-    out = points.kmeans_clusters(spark, medium)
-    assert set(r[0] for r in out.select("cluster").distinct().collect()) == {0, 1}
-    centers = KMeans(k=2, seed=points.SEED).fit(p).clusterCenters()
-    assert len(centers) == 2
+    out = {r.point_id: r.cluster for r in points.kmeans_clusters(spark, medium).collect()}
+    figures = {r.figure: json.loads(r.value) for r in spark.table("kmeans_clusters_figures").collect()}
+    assert set(out.values()) == {0, 1} and figures["silhouette"] > 0.5
+    distance = lambda row, centre: sum((a - b) ** 2 for a, b in zip(row.features, centre))
+    rows = points.points(spark, medium).collect()
+    assert all(distance(r, figures["centers"][out[r.point_id]]) <= distance(r, figures["centers"][1 - out[r.point_id]]) + 1e-9 for r in rows)
 
 
 def test_bisecting_and_mixture(spark, small):

@@ -11,10 +11,10 @@ BATCH_JOBS = {
             "case_measure_vectors", "case_daily_new_cases", "province_recovery_ranking"],
     corpus: ["word_count", "word_count_top3", "word_count_letters_saved", "word_pair_count", "keyword_counts",
              "vocabulary_difference", "shared_vocabulary", "corpus_comparison_report", "letter_s_count",
-             "word_count_sequence_file"],
+             "word_count_sequence_file", "unknown_words", "line_search"],
     people: ["people_json_unpack", "people_under_20", "people_field_counts", "people_age_rank", "people_age_total",
              "people_by_age_band", "student_total_by_name", "course_average_score", "scores_by_student",
-             "course_allowlist_scores", "course_index", "course_word_score_totals", "exam_course_rank"],
+             "course_allowlist_scores", "course_index", "course_word_score_totals", "exam_course_rank", "student_profiles"],
     graph: ["graph_vertices", "graph_triplets", "graph_size", "graph_degrees", "graph_max_degree", "graph_degree_distribution",
             "graph_vertex_filter", "graph_heavy_edges", "graph_descending_edge_count", "graph_reverse",
             "graph_subgraph_age30", "graph_components", "graph_components_masked", "graph_older_followers_age",
@@ -40,7 +40,7 @@ def test_matches_reference_sql(spark, small, module, name):
 
 
 ODD_JOBS = [(cases, "city_change_with_listed"), (cases, "province_recovery_ranking"), (cases, "national_rate_report"), (cases, "top_cities_per_province"),
-            (corpus, "word_pair_count"), (people, "people_age_rank"), (people, "scores_by_student"), (people, "exam_course_rank"),
+            (corpus, "word_pair_count"), (corpus, "unknown_words"), (corpus, "line_search"), (people, "student_profiles"), (people, "people_age_rank"), (people, "scores_by_student"), (people, "exam_course_rank"),
             (graph, "graph_components"), (graph, "follow_suggestions"), (graph, "graph_degrees"), (messages, "message_tf_idf"),
             (streams, "stream_word_state_by_batch")]
 
