@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import date_parts, whole_number
 from tessera.functions.text import explode_words
-from tessera.operators.snapshots import MEASURES, SNAPSHOT_COLUMNS
+from tessera.operators.snapshots import MEASURES, SNAPSHOT_COLUMNS, conform_snapshots
 from tessera.operators.wordcount import parse_pair_lines
+from tessera.plans.cases import CONFORMED_SNAPSHOTS_SQL
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 from tessera.streaming import jobs as J
+from tessera.streaming.current import SESSIONS, last_sessions, session_changes, upsert_sink
 from tessera.streaming.landing import CSV_OPTIONS, Landing, run_available, use_disk_backed_state
 
 LINE_SCHEMA = "line_id bigint, corpus string, batch_no int, ts timestamp, value string"
 CASE_TEXT_SCHEMA = ", ".join(f"{c} string" for c in SNAPSHOT_COLUMNS)
 ALLOW_LIST = ("a", "b")
+REGION = ["country", "country_code", "province", "province_code", "city", "city_code"]
 TRIGGERS_PER_DELIVERY = 2
 
 
@@ -168,6 +171,15 @@ def stream_watermark_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return J.read_epochs(spark, f"{base}/out", "window_start timestamp, window_end timestamp, word string, count bigint")
 
 
+def stream_word_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word's occurrences in sessions that end when it stays away for more than a minute; late lines still count."""
+    base = run_dir(spark, "stream_word_sessions")
+    out = f"{base}/out"
+    _deliver_into(spark, folder, base, lambda s: session_changes(J.word_events(J.unique_stream_lines(s)))
+                  .writeStream.outputMode("append").format("parquet").option("path", out))
+    return last_sessions(spark.read.schema(SESSIONS + ", revision long").parquet(out))
+
+
 def stream_token_events(spark: SparkSession, folder: str) -> DataFrame:
     """One event per word with its line's time, appended exactly once to a Parquet sink."""
     base = run_dir(spark, "stream_token_events")
@@ -204,6 +216,23 @@ def case_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out)
 
 
+def newest_figures(rows: DataFrame) -> DataFrame:
+    """Per region the figures of its newest date, each the largest reported; rows without a date are the oldest."""
+    by_date = rows.groupBy(*REGION, "report_date").agg(*[F.max(m).alias(m) for m in MEASURES])
+    newest = by_date.groupBy(*REGION).agg(F.max(F.struct("report_date", *MEASURES)).alias("newest"))
+    return newest.select(*REGION, "newest.*")
+
+
+def region_current_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per country, province and city from streamed snapshot rows; late reports never replace newer ones."""
+    base = run_dir(spark, "region_current_figures")
+    table = f"{base}/current"
+    keep_current = upsert_sink(table, REGION, newest_figures)
+    _deliver_cases(spark, folder, base, lambda s: s.writeStream.foreachBatch(
+        lambda batch, epoch: keep_current(conform_snapshots(batch).drop("level"), epoch)))
+    return spark.read.parquet(table).drop("part")
+
+
 def case_stream_first_of_month(spark: SparkSession, folder: str) -> DataFrame:
     """Stream snapshot rows through a view, split the date into numbers and keep first-of-month reports."""
     base = run_dir(spark, "case_stream_first_of_month")
@@ -272,3 +301,13 @@ CASE_STREAM_FIRST_OF_MONTH_SQL = "SELECT * FROM (SELECT " + _PART.format(i=1) +
     " AS month, " + _PART.format(i=3) + " AS day, country, country_code, province, province_code, city, city_code, " + \
     ", ".join(_INT.format(c=m) for m in MEASURES) + \
     " FROM (SELECT *, string_split(report_date, '-') AS p FROM case_reports)) WHERE day = 1"
+STREAM_WORD_SESSIONS_SQL = """
+WITH o AS (SELECT word, ts, coalesce(ts - lag(ts) OVER (PARTITION BY word ORDER BY ts) > INTERVAL 1 MINUTE, true) AS first
+           FROM """ + _W + """ WHERE word <> ''),
+s AS (SELECT word, ts, sum(CAST(first AS INT)) OVER (PARTITION BY word ORDER BY ts) AS session FROM o)
+SELECT word, min(ts) AS session_start, max(ts) AS session_end, count(*) AS occurrences FROM s GROUP BY word, session"""
+REGION_CURRENT_FIGURES_SQL = "WITH " + CONFORMED_SNAPSHOTS_SQL + """,
+d AS (SELECT country, country_code, province, province_code, city, city_code, report_date,
+             max(confirmed) AS confirmed, max(suspected) AS suspected, max(cured) AS cured, max(dead) AS dead FROM conformed GROUP BY ALL)
+SELECT * FROM d QUALIFY row_number() OVER (
+  PARTITION BY country, country_code, province, province_code, city, city_code ORDER BY report_date DESC NULLS LAST) = 1"""

@@ -27,7 +27,7 @@ STREAM_JOBS = ["case_file_stream", "case_stream_first_of_month", "stream_batch_w
                "stream_allowlist_word_count", "stream_line_frequency", "stream_running_word_count",
                "stream_word_state_by_batch", "stream_sliding_line_count", "stream_sliding_word_count",
                "stream_tumbling_word_count", "stream_watermark_word_count", "stream_token_events",
-               "stream_line_csv_archive"]
+               "stream_line_csv_archive", "stream_word_sessions", "region_current_figures"]
 
 CASES = [(m, n) for m, names in BATCH_JOBS.items() for n in names] + [(streams, n) for n in STREAM_JOBS]
 
@@ -42,7 +42,7 @@ def test_matches_reference_sql(spark, small, module, name):
 ODD_JOBS = [(cases, "city_change_with_listed"), (cases, "province_recovery_ranking"), (cases, "national_rate_report"), (cases, "top_cities_per_province"),
             (corpus, "word_pair_count"), (corpus, "unknown_words"), (corpus, "line_search"), (people, "student_profiles"), (people, "people_age_rank"), (people, "scores_by_student"), (people, "exam_course_rank"),
             (graph, "graph_components"), (graph, "follow_suggestions"), (graph, "graph_degrees"), (messages, "message_tf_idf"),
-            (streams, "stream_word_state_by_batch")]
+            (streams, "stream_word_state_by_batch"), (streams, "stream_word_sessions"), (streams, "region_current_figures")]
 
 
 @pytest.mark.parametrize("module,name", ODD_JOBS, ids=[n for _, n in ODD_JOBS])
