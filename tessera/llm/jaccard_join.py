@@ -38,9 +38,11 @@ from tessera.operators.graph import edge_components
 from tessera.sources.tables import read_table
 
 #: Shingles known as frequent, at most; they only move to the end of the column order.
-FREQUENT_SHINGLES = 1 << 19
+FREQUENT_SHINGLES = 1 << 18
+#: Bytes of text hashed at a time.
+HASHED_BYTES = 1 << 19
 #: Shingles that a task holds before it counts them, and leading ones before it sends them on.
-COUNTED_SHINGLES = 1 << 22
+COUNTED_SHINGLES = 1 << 21
 SENT_SHINGLES = 1 << 18
 #: Documents of one task that must share a shingle before it is reported as frequent.
 FREQUENT_IN_TASK = 2
@@ -53,7 +55,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     one without words has none.
     """
     factors = mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
-    for _, _, data, offsets in text_slices(texts):
+    for _, _, data, offsets in text_slices(texts, HASHED_BYTES):
         data = ASCII_LOWER[data]
         starts, ends, first = word_spans(data, offsets)
         words = span_hashes(data, starts, ends)
@@ -271,11 +273,12 @@ def _links(texts: DataFrame, rows: DataFrame, leads: DataFrame, pairs: DataFrame
         needed = needed.union(texts.where(F.col("doc_id").isNull()))
     sets = needed.mapInArrow(
         lambda batches: _whole_rows(batches, width), "set_key long, shingles array<long>")
-    sets = kept(sets.dropDuplicates(["set_key"]), "candidate-sets")
+    # a set comes twice only where rows repeat an id
+    sets = kept(sets, "candidate-sets")
     left, right = (sets.select(F.col("set_key").alias(end), F.col("shingles").alias(f"{end}_set")) for end in ("src", "dst"))
     both = pairs.join(left, "src").join(right, "dst")
     common = F.size(F.array_intersect("src_set", "dst_set")).cast("bigint")
-    return kept(both.where(_enough(common, F.size("src_set"), F.size("dst_set"), percent)).select("src", "dst"), "links")
+    return kept(both.where(_enough(common, F.size("src_set"), F.size("dst_set"), percent)).select("src", "dst").distinct(), "links")
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
