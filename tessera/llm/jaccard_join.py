@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import matching_rows, saved, scratch_tables
+from tessera.llm.storage import arrow_batches, matching_rows, saved, scratch_tables
 from tessera.llm.text_arrays import ASCII_LOWER, mix, span_hashes, text_slices, word_spans
 from tessera.operators.graph import edge_components
 from tessera.sources.tables import read_table
@@ -200,7 +200,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     link with nothing.  Rows that repeat an id are judged one by one; a null id
     is never the smallest while another is there.  Other columns are ignored.
     """
-    with scratch_tables(docs.sparkSession) as kept:
+    with arrow_batches(docs.sparkSession, 1000), scratch_tables(docs.sparkSession) as kept:
         return saved(_groups(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")), width, percent, kept), "jaccard-groups")
 
 
