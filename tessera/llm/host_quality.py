@@ -77,6 +77,11 @@ def host_rates(judged: DataFrame) -> DataFrame:
     return hosts.withColumn("rate", (F.col("failed") + mean * weight) / (F.col("n") + weight))
 
 
+def rejected_hosts(rows: DataFrame) -> DataFrame:
+    """The hosts in ``rows`` of ``host, failed`` that fail too often, as a saved table."""
+    return saved(host_rates(rows).where(F.col("rate") > MOST_FAILING).select("host"), "rejected-hosts")
+
+
 def judge_documents(docs: DataFrame, carry: list[str], text: str = "text", host: str = "source") -> DataFrame:
     """``document, measures, base_failed, kept`` for each row; ``document`` holds the columns named in ``carry``.
 
@@ -86,14 +91,21 @@ def judge_documents(docs: DataFrame, carry: list[str], text: str = "text", host:
     rows = docs.select(F.struct(*carry).alias("document"), F.col(host).alias("host"), F.col(text).alias("body"))
     rows = measured(rows, "body").drop("body").withColumns({"base_failed": base_failed(), "failed": any_rule_failed()})
     rows = saved(rows, "quality-measures")
-    rejected = saved(host_rates(rows).where(F.col("rate") > MOST_FAILING).select("host", F.lit(True).alias("rejected")), "rejected-hosts")
-    return rows.join(broadcast_if_short(rejected), "host", "left").select(
+    rejected = broadcast_if_short(rejected_hosts(rows).withColumn("rejected", F.lit(True)))
+    return rows.join(rejected, "host", "left").select(
         "document", "measures", "base_failed", (~F.col("base_failed") & F.col("rejected").isNull()).alias("kept"))
 
 
-def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the rules, with their columns."""
-    return judge_documents(docs, docs.columns).where("kept").select("document.*")
+def good_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_documents` keeps, with their columns.
+
+    Texts are measured twice, for the hosts and for the rows themselves, rather
+    than stored a second time with their measures.
+    """
+    measures = measured(docs.select(F.col(host).alias("host"), F.col(text).alias("body")), "body")
+    rejected = rejected_hosts(saved(measures.select("host", any_rule_failed().alias("failed")), "failed-rules"))
+    rows = measured(docs.select(F.struct(*docs.columns).alias("document"), F.col(host).alias("host"), F.col(text).alias("body")), "body")
+    return rows.where(~base_failed()).join(broadcast_if_short(rejected), "host", "left_anti").select("document.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

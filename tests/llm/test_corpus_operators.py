@@ -68,6 +68,20 @@ def test_jaccard_groups_equal_all_pairs(docs, texts, width, percent):
     assert {r.doc_id for r in kept.collect()} == set(group)
 
 
+def test_good_documents_are_those_judged_so(spark):
+    """Made-up hosts: one of junk, which takes its few good texts with it, one of prose, and rows without a host."""
+    rng = random.Random(11)
+    prose = lambda: " ".join(words_of(rng, 60))
+    rows = [(i, "# $ % & " * 9 if i % 10 else prose(), "junk") for i in range(200)] + [(i, prose(), "fine") for i in range(200, 400)]
+    rows += [(i, prose() if i % 2 else "too short", None) for i in range(400, 420)] + [(None, None, "fine"), (3, "", "fine")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = host_quality.judge_documents(docs, docs.columns).where("kept").select("document.*")
+    good = host_quality.good_documents(docs)
+    assert good.columns == docs.columns
+    ids = {r.doc_id for r in good.collect()}
+    assert ids == {r.doc_id for r in judged.collect()} == {*range(200, 400), *range(401, 420, 2)}
+
+
 def test_texts_without_an_id_still_connect_others(spark):
     """Made-up texts in a chain, of which the middle one has no id: the ends are near it, not near each other."""
     words = [f"w{i}" for i in range(60)]
