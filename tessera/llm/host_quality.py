@@ -96,16 +96,13 @@ def judge_documents(docs: DataFrame, carry: list[str], text: str = "text", host:
         "document", "measures", "base_failed", (~F.col("base_failed") & F.col("rejected").isNull()).alias("kept"))
 
 
-def good_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """The rows of ``docs`` that :func:`judge_documents` keeps, with their columns.
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass the rules, with their columns.
 
-    Texts are measured twice, for the hosts and for the rows themselves, rather
-    than stored a second time with their measures.
+    They are stored with their measures first: a filter on measures that are not
+    stored is worked out once for each of its terms.
     """
-    measures = measured(docs.select(F.col(host).alias("host"), F.col(text).alias("body")), "body")
-    rejected = rejected_hosts(saved(measures.select("host", any_rule_failed().alias("failed")), "failed-rules"))
-    rows = measured(docs.select(F.struct(*docs.columns).alias("document"), F.col(host).alias("host"), F.col(text).alias("body")), "body")
-    return rows.where(~base_failed()).join(broadcast_if_short(rejected), "host", "left_anti").select("document.*")
+    return judge_documents(docs, docs.columns).where("kept").select("document.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
