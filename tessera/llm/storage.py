@@ -12,7 +12,6 @@ from tessera.session import remove_own_dir, run_dir
 
 #: A list of ids is broadcast up to this many rows (about 16 bytes each); longer lists are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -46,21 +45,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
             remove_own_dir(spark, path)
 
 
-@contextmanager
-def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Queries that run inside the ``with`` block hand Python at most ``rows`` rows at a time.
-
-    Whole texts make Spark's usual batches tens of megabytes large, several of
-    which are held on both sides.
-    """
-    before = spark.conf.get(BATCH_ROWS)
-    spark.conf.set(BATCH_ROWS, str(rows))
-    try:
-        yield
-    finally:
-        spark.conf.set(BATCH_ROWS, before)
-
-
 def broadcast_if_short(table: DataFrame) -> DataFrame:
     """``table`` as the side of a join that is sent to every task while it is short; beyond that the join shuffles.
 
