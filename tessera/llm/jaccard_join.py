@@ -43,7 +43,7 @@ FREQUENT_SHINGLES = 1 << 17
 COUNTED_SHINGLES = 1 << 22
 SENT_SHINGLES = 1 << 18
 #: Documents of one task that must share a shingle before it is reported as frequent.
-FREQUENT_IN_TASK = 4
+FREQUENT_IN_TASK = 3
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
