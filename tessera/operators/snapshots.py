@@ -231,3 +231,46 @@ def recovery_ranking(snap: DataFrame) -> DataFrame:
     rows = rows.select("report_date", "province", "province_code", "confirmed", "cured", pct.alias("recovery_pct"))
     w = Window.partitionBy("report_date").orderBy(F.col("recovery_pct").desc_nulls_last())
     return rows.withColumn("rank", F.rank().over(w).cast("int"))
+
+
+def province_against_cities(rows: DataFrame) -> DataFrame:
+    """Per date, province code and measure: the province's figure, the sum of its cities' figures, and the difference.
+
+    A figure is the largest that a province or city reports for a date.  A city
+    without a code is told apart from others by its row alone.
+    """
+    key = ["report_date", "province_code"]
+    figures = lambda df, by: df.groupBy(*by).agg(*[F.max(m).alias(m) for m in MEASURES]).select(*key, *MEASURES)
+    cities = at_level(rows, "city")
+    coded, uncoded = cities.where(F.col("city_code").isNotNull()), cities.where(F.col("city_code").isNull())
+    cities = figures(coded, [*key, "city_code"]).unionByName(uncoded.select(*key, *MEASURES))
+    sides = figures(at_level(rows, "province"), key).withColumn("side", F.lit("province")).unionByName(cities.withColumn("side", F.lit("city")))
+    totals = sides.groupBy(*key).agg(*[F.sum(F.when(F.col("side") == side, F.col(m))).alias(f"{side}_{m}") for side in ("province", "city") for m in MEASURES])
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"province_{m}").alias("province_total"), F.col(f"city_{m}").alias("city_total")) for m in MEASURES]))
+    return totals.select(*key, each.alias("t")).select(*key, "t.*", (F.col("t.province_total") - F.col("t.city_total")).alias("difference"))
+
+
+def feed_faults(raw: DataFrame) -> DataFrame:
+    """Region, date, ``field`` and ``fault`` for what is wrong with raw snapshot rows.
+
+    ``unreadable``: text that is no date or number.  ``conflict``: different
+    numbers for one region and date.  ``fall``: a cumulative figure below the one
+    of the latest earlier date that has any.  Rows without a readable date count
+    as one date and are left out of the last check.
+    """
+    region = ["country", "country_code", "province", "province_code", "city", "city_code"]
+    checked = ["report_date", *MEASURES]
+    texts = name_by_position(raw).withColumns({f"text_{c}": F.col(c) for c in checked})
+    typed = texts.withColumns({"report_date": ymd_date("report_date"), **{c: whole_number(c) for c in ("province_code", "city_code", *MEASURES)}})
+    unreadable = {c: F.col(c).isNull() & F.col(f"text_{c}").rlike(r"\S") for c in checked}
+    days = typed.groupBy(*region, "report_date").agg(
+        *[F.bool_or(F.coalesce(bad, F.lit(False))).alias(f"bad_{c}") for c, bad in unreadable.items()],
+        *[F.min(m).alias(f"least_{m}") for m in MEASURES], *[F.max(m).alias(m) for m in MEASURES])
+    fault = lambda c, kind, holds: F.when(holds, F.struct(F.lit(c).alias("field"), F.lit(kind).alias("fault")))
+    found = F.array(*[fault(c, "unreadable", F.col(f"bad_{c}")) for c in checked], *[fault(m, "conflict", F.col(f"least_{m}") < F.col(m)) for m in MEASURES])
+    of_day = days.select(*region, "report_date", F.explode(F.array_compact(found)).alias("f")).select(*region, "report_date", "f.*")
+    figures = days.where(F.col("report_date").isNotNull()).select(*region, "report_date", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("field"), F.col(m).alias("figure")) for m in MEASURES if m != "suspected"])).alias("f")).where("f.figure is not null")
+    before = F.lag("f.figure").over(Window.partitionBy(*region, "f.field").orderBy("report_date"))
+    fell = figures.withColumn("before", before).where(F.col("f.figure") < F.col("before"))
+    return of_day.unionByName(fell.select(*region, "report_date", "f.field", F.lit("fall").alias("fault")))

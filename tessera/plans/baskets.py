@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.ml.vectors import dense_vector
 from tessera.sources.tables import read_table
 
 MIN_SUPPORT = 0.05
@@ -63,6 +65,45 @@ def basket_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return suggest(everyone, r)
 
 
+def basket_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month, how many baskets get at least one suggestion from the rules of all months."""
+    month = read_table(spark, folder, "baskets").select("basket_id", F.trunc("placed_at", "month").alias("month"))
+    covered = basket_suggestions(spark, folder).select("basket_id", (F.size("suggestions") > 0).alias("covered"))
+    months = month.join(covered, "basket_id").groupBy("month").agg(F.count("*").alias("baskets"), F.count_if("covered").alias("covered"))
+    return months.withColumn("share", F.col("covered") / F.col("baskets"))
+
+
+def shopper_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user the number of baskets and of different items, and the days since the last basket."""
+    rows = read_table(spark, folder, "baskets")
+    last_day = rows.agg(F.max(F.to_date("placed_at"))).first()[0]
+    users = rows.groupBy("user_id").agg(F.count("*").alias("baskets"), F.date_diff(F.lit(last_day), F.max(F.to_date("placed_at"))).alias("idle_days"))
+    items = rows.select("user_id", F.explode("items").alias("item")).where("item is not null").distinct().groupBy("user_id").agg(F.count("*").alias("items"))
+    return users.join(items, "user_id", "left").select("user_id", "baskets", F.coalesce("items", F.lit(0)).cast("bigint").alias("items"), "idle_days")
+
+
+def shopper_segments(spark: SparkSession, folder: str, starts: int = 5) -> DataFrame:
+    """Users in two segments by how often, how varied and how recently they buy; segment 1 has more baskets per user.
+
+    The figures are compared on a logarithmic scale, each with the same spread.
+    The best of several k-means runs from different starts is taken.
+    """
+    users = shopper_figures(spark, folder)
+    figures = ["baskets", "items", "idle_days"]
+    scaled = users.select("user_id", *figures, *[F.log1p(F.col(c).cast("double")).alias(f"log_{c}") for c in figures])
+    spread = scaled.agg(*[F.stddev_pop(f"log_{c}").alias(c) for c in figures]).first()
+    used = [c for c in figures if spread[c]]
+    if not used:
+        return users.withColumn("segment", F.lit(1))
+    points = scaled.select("user_id", *figures, F.array(*[F.col(f"log_{c}") / spread[c] for c in used]).alias("x")).withColumn("features", dense_vector("x")).cache()
+    models = [KMeans(k=2, seed=seed).fit(points) for seed in range(starts)]
+    best = min(models, key=lambda m: m.summary.trainingCost)
+    placed = best.transform(points)
+    busiest = placed.groupBy("prediction").agg(F.avg("baskets").alias("mean")).orderBy(F.desc("mean"), "prediction").first()["prediction"]
+    points.unpersist()
+    return placed.select("user_id", *figures, F.when(F.col("prediction") == busiest, 1).otherwise(2).alias("segment"))
+
+
 def sequential_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent ordered item-set patterns over each user's baskets in time order."""
     b = item_sets(spark, folder).where(F.size("items") > 0)

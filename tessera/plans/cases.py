@@ -80,6 +80,14 @@ def case_daily_new_cases(spark: SparkSession, folder: str) -> DataFrame:
     return S.daily_changes(snapshots(spark, folder), "province", "province_code")
 
 
+def province_city_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return S.province_against_cities(snapshots(spark, folder))
+
+
+def case_feed_faults(spark: SparkSession, folder: str) -> DataFrame:
+    return S.feed_faults(read_table(spark, folder, "case_reports"))
+
+
 # Reference SQL (DuckDB) for the reports above, over a view named case_reports.
 CONFORMED_SNAPSHOTS_SQL = r"""
 conformed AS (
@@ -199,3 +207,12 @@ SELECT report_date, city_code,
        [CAST(confirmed AS DOUBLE), CAST(suspected AS DOUBLE), CAST(cured AS DOUBLE), CAST(dead AS DOUBLE)] AS features
 FROM conformed WHERE level = 'city' AND confirmed IS NOT NULL AND suspected IS NOT NULL
   AND cured IS NOT NULL AND dead IS NOT NULL"""
+
+PROVINCE_CITY_RECONCILIATION_SQL = "WITH " + CONFORMED_SNAPSHOTS_SQL + """,
+m AS (SELECT report_date, province_code, city_code, level, unnest(['confirmed', 'suspected', 'cured', 'dead']) AS measure,
+             unnest([confirmed, suspected, cured, dead]) AS figure, row_number() OVER () AS line FROM conformed WHERE level <> 'country'),
+c AS (SELECT report_date, province_code, level, measure, max(figure) AS figure FROM m
+      GROUP BY report_date, province_code, level, measure, CASE WHEN level = 'city' THEN city_code END, CASE WHEN level = 'city' AND city_code IS NULL THEN line END),
+t AS (SELECT report_date, province_code, measure, CAST(sum(figure) FILTER (WHERE level = 'province') AS BIGINT) AS province_total,
+             CAST(sum(figure) FILTER (WHERE level = 'city') AS BIGINT) AS city_total FROM c GROUP BY ALL)
+SELECT *, province_total - city_total AS difference FROM t"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.ml import report
@@ -32,6 +32,36 @@ def rating_parse(spark: SparkSession, folder: str) -> DataFrame:
     return parse_ratings(read_table(spark, folder, "rating_lines"))
 
 
+def alike(ratings: DataFrame, least_common: int = 2, block: int = 1000) -> DataFrame:
+    """``movie_id, other_id, similarity, common_users`` for ordered pairs that the same users rated alike (cosine).
+
+    ``ratings`` has one ``rating`` per ``user_id`` and ``movie_id``.  A user with
+    many ratings pairs each with each, so they are cut into blocks of about
+    ``block``, and each pair of blocks is a join key of its own.
+    """
+    cells = ratings.groupBy("user_id").agg(F.ceil(F.count("*") / block).alias("cells"))
+    rows = ratings.join(cells, "user_id").withColumn("own", F.pmod(F.xxhash64("movie_id"), F.col("cells")))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cells") - 1))
+    one = rows.select("user_id", F.col("own").alias("row"), every.alias("column"), F.col("movie_id").alias("low"), F.col("rating").cast("double").alias("a"))
+    two = rows.select("user_id", F.col("own").alias("column"), every.alias("row"), F.col("movie_id").alias("high"), F.col("rating").cast("double").alias("b"))
+    pairs = one.join(two, ["user_id", "row", "column"]).where("low < high").groupBy("low", "high").agg(
+        F.sum(F.col("a") * F.col("b")).alias("product"), F.count("*").alias("common_users")).where(F.col("common_users") >= least_common)
+    squares = ratings.groupBy("movie_id").agg(F.sum(F.col("rating").cast("double") * F.col("rating")).alias("squares")).where("squares > 0")
+    of = lambda side: squares.select(F.col("movie_id").alias(side), F.col("squares").alias(f"{side}_squares"))
+    pairs = pairs.join(of("low"), "low").join(of("high"), "high")
+    similarity = F.round(F.col("product") / F.sqrt(F.col("low_squares") * F.col("high_squares")), 6)
+    both = F.explode(F.array(F.struct(F.col("low").alias("movie_id"), F.col("high").alias("other_id")), F.struct(F.col("high").alias("movie_id"), F.col("low").alias("other_id"))))
+    return pairs.select(both.alias("m"), similarity.alias("similarity"), "common_users").select("m.*", "similarity", "common_users")
+
+
+def similar_movies(spark: SparkSession, folder: str, most: int = TOP) -> DataFrame:
+    """For each movie those that the same users rated most alike; a user's latest rating of a movie counts."""
+    latest = rating_parse(spark, folder).groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "rating")).alias("last")).select("user_id", "movie_id", "last.rating")
+    place = F.row_number().over(Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "other_id"))
+    best = alike(latest).withColumn("rank", place).where(F.col("rank") <= most)
+    return best.select("movie_id", "rank", F.col("other_id").alias("similar_id"), "similarity", "common_users")
+
+
 def als() -> ALS:
     return ALS(maxIter=5, regParam=0.01, seed=SEED, userCol="user_id", itemCol="movie_id", ratingCol="rating",
                coldStartStrategy="drop")
@@ -93,3 +123,11 @@ def als_users_for_chosen_movies(spark: SparkSession, folder: str) -> DataFrame:
 RATING_PARSE_SQL = """
 SELECT CAST(p[1] AS INT) AS user_id, CAST(p[2] AS INT) AS movie_id, CAST(p[3] AS FLOAT) AS rating, CAST(p[4] AS BIGINT) AS ts
 FROM (SELECT string_split(value, '::') AS p FROM rating_lines)"""
+SIMILAR_MOVIES_SQL = "WITH r AS (" + RATING_PARSE_SQL + """),
+l AS (SELECT user_id, movie_id, CAST(arg_max(rating, (ts, rating)) AS DOUBLE) AS rating FROM r GROUP BY ALL),
+q AS (SELECT movie_id, sum(rating * rating) AS s FROM l GROUP BY 1),
+p AS (SELECT a.movie_id, b.movie_id AS other, sum(a.rating * b.rating) AS product, count(*) AS n
+      FROM l a JOIN l b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING n >= 2)
+SELECT p.movie_id, row_number() OVER (PARTITION BY p.movie_id ORDER BY round(product / sqrt(x.s * y.s), 6) DESC, other) AS rank,
+       other, round(product / sqrt(x.s * y.s), 6) AS similarity, n
+FROM p JOIN q x ON x.movie_id = p.movie_id JOIN q y ON y.movie_id = other WHERE x.s * y.s > 0 QUALIFY rank <= 10"""

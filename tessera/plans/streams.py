@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import date_parts, whole_number
@@ -162,6 +162,20 @@ def stream_tumbling_word_count(spark: SparkSession, folder: str) -> DataFrame:
                     lambda s: J.windowed_counts(J.word_events(s), "word", "1 minute"), "word")
 
 
+def stream_trending_words(spark: SparkSession, folder: str, most: int = 10) -> DataFrame:
+    """Per minute, the words whose use rose most against the minute before; late lines count in their own minute."""
+    counts = _sliding(spark, folder, "stream_trending_words", J.word_events, "word", "1 minute", "1 minute")
+    # each count is this minute's and the next one's previous
+    zero = F.lit(0).cast("bigint")
+    both = F.explode(F.array(F.struct("window_start", F.col("count"), zero.alias("previous")),
+                             F.struct(F.col("window_end").alias("window_start"), zero.alias("count"), F.col("count").alias("previous"))))
+    pairs = counts.select("word", both.alias("c")).groupBy("c.window_start", "word").agg(F.sum("c.count").alias("count"), F.sum("c.previous").alias("previous"))
+    rise = F.col("count") - F.col("previous")
+    risen = pairs.where(rise > 0).withColumn("score", (rise * rise) / (F.col("count") + F.col("previous")))
+    place = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("score"), "word"))
+    return risen.withColumn("rank", place).where(F.col("rank") <= most).select("window_start", "rank", "word", "count", "previous", "score")
+
+
 def stream_watermark_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute word counts, each window emitted once after a one-minute watermark passes its end."""
     base = run_dir(spark, "stream_watermark_word_count")
@@ -311,3 +325,9 @@ d AS (SELECT country, country_code, province, province_code, city, city_code, re
              max(confirmed) AS confirmed, max(suspected) AS suspected, max(cured) AS cured, max(dead) AS dead FROM conformed GROUP BY ALL)
 SELECT * FROM d QUALIFY row_number() OVER (
   PARTITION BY country, country_code, province, province_code, city, city_code ORDER BY report_date DESC NULLS LAST) = 1"""
+STREAM_TRENDING_WORDS_SQL = """
+WITH c AS (SELECT date_trunc('minute', ts) AS m, word, count(*) AS n FROM """ + _W + """ WHERE word <> '' GROUP BY ALL),
+p AS (SELECT c.m, c.word, c.n, coalesce(b.n, 0) AS previous FROM c LEFT JOIN c b ON b.word = c.word AND b.m = c.m - INTERVAL 1 MINUTE)
+SELECT m AS window_start, row_number() OVER (PARTITION BY m ORDER BY (n - previous) * (n - previous) / (n + previous) DESC, word) AS rank,
+       word, n AS count, previous, (n - previous) * (n - previous) / (n + previous) AS score
+FROM p WHERE n > previous QUALIFY rank <= 10"""
