@@ -85,10 +85,15 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
     held = 0
 
     def frequent() -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(pending), return_counts=True) if pending else (np.zeros(0, np.uint64), np.zeros(0, int))
-        often = counts >= FREQUENT_IN_TASK
-        empty = pa.nulls(int(often.sum()), pa.int64())
-        return pa.RecordBatch.from_arrays([empty, empty, empty, pa.array(values[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], names)
+        values = np.concatenate([np.zeros(0, np.uint64), *pending])
+        pending.clear()
+        values.sort()
+        # equal values lie side by side, so one that comes often meets itself a few places on
+        apart = FREQUENT_IN_TASK - 1
+        often = np.unique(values[apart:][values[apart:] == values[: max(0, len(values) - apart)]])
+        counts = np.searchsorted(values, often, "right") - np.searchsorted(values, often)
+        empty = pa.nulls(len(often), pa.int64())
+        return pa.RecordBatch.from_arrays([empty, empty, empty, pa.array(often.view(np.int64)), pa.array(counts.astype(np.int64))], names)
 
     for batch in batches:
         sizes, keys = [], []
@@ -99,7 +104,7 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             held += len(shingles)
             if held > COUNTED_SHINGLES:
                 yield frequent()
-                pending, held = [], 0
+                held = 0
         none = pa.nulls(len(sizes), pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), none, none], names)
     yield frequent()
