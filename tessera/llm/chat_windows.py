@@ -5,14 +5,21 @@ marks are escaped inside texts and can be restored.  Running totals of the
 turns' tokens decide where a window ends, always between turns.  Every window
 begins with the conversation's system turn, then repeats a few turns from the
 window before; what is repeated is context only and masked from the loss.
+
+The running totals also cut long conversations into stretches of some windows'
+length.  Each is divided on its own, so no row ever holds more than a stretch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<s>", "</s>"
+#: A line feed inside a role, which would end it; no escaped text contains this.
+ROLE_BREAK = "<\\n>"
+#: Windows' worth of tokens after which a conversation begins a new stretch.
+STRETCH = 64
 
 
 def escape(text: Column) -> Column:
@@ -35,56 +42,67 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history_turns: int = 2, h
     """``conv_id, window, text, loss_spans, n_repeated`` from rows of ``conv_id, turn, role, text``.
 
     ``text`` has at most ``budget`` tokens, unless a system turn and one other
-    turn alone have more: turns are never cut.  ``loss_spans`` are the
-    assistant texts to learn, as ``start`` and ``end`` in characters.  The first
-    ``n_repeated`` turns of a window are in an earlier one too.  A conversation
-    is ordered by ``turn``, then role and text; nulls count as empty, and rows
-    without a ``conv_id`` form one conversation.  A system turn is repeated
-    only if the conversation begins with it.
+    turn alone have more: turns are never cut.  ``window`` rises within a
+    conversation: it counts the turns before the window's first new one.
+    ``loss_spans`` are the assistant texts to learn, as ``start`` and ``end`` in
+    characters.  The first ``n_repeated`` turns of a window are in an earlier one
+    too.  A conversation is ordered by ``turn``, then role and text; nulls count
+    as empty, and rows without a ``conv_id`` form one conversation.  A system turn
+    is repeated only if the conversation begins with it.
     """
     role, body = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
-    # a role ends at its line feed, so one inside it is escaped as well
-    head = F.concat(F.lit(OPEN), F.replace(escape(role), F.lit("\n"), F.lit("\\n")), F.lit("\n"))
-    piece = F.concat(head, escape(body), F.lit(CLOSE))
-    rows = turns.select("conv_id", F.struct(
-        F.col("turn"), role.alias("role"), piece.alias("piece"), F.length(head).alias("head"), tokens(piece).cast("bigint").alias("tokens")).alias("t"))
-    chats = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("all"))
-    systems = F.when(F.get("all", F.lit(0)).role == "system", 1).otherwise(0)
-    chats = chats.withColumn("system", F.slice("all", 1, systems)).withColumn("turns", F.slice("all", F.size("system") + 1, F.size("all")))
-    room = F.lit(budget) - F.coalesce(F.get("system", F.lit(0)).tokens, F.lit(0))
-
-    # ends[i]: tokens of the first i + 1 turns
-    totals = F.aggregate("turns", F.array().cast("array<bigint>"), lambda a, t: F.concat(a, F.array(F.coalesce(F.element_at(F.when(F.size(a) > 0, a), -1), F.lit(0)) + t.tokens)))
-    chats = chats.withColumns({"ends": totals, "room": room})
-    before = lambda i: F.when(i > 0, F.get("ends", i - 1)).otherwise(0)
-
-    def history(start: Column) -> Column:
-        """How many turns before ``start`` are repeated: few, short, and such that the turn at ``start`` still fits."""
-        recent = F.sequence(F.lit(1), F.lit(history_turns))
-        return F.when(start > 0, F.size(F.filter(recent, lambda k: (k <= start) & (before(start) - before(start - k) <= history_tokens)
-                                                             & (F.get("ends", start) - before(start - k) <= F.col("room"))))).otherwise(0)
+    head = F.concat(F.lit(OPEN), F.replace(escape(role), F.lit("\n"), F.lit(ROLE_BREAK)), F.lit("\n"))
+    rows = turns.select("conv_id", "turn", role.alias("role"), F.concat(head, escape(body), F.lit(CLOSE)).alias("piece"), F.length(head).alias("head"))
+    rows = rows.withColumn("tokens", tokens(F.col("piece")).cast("bigint"))
+
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "piece")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.first(F.struct("role", "piece", "head", "tokens")).over(so_far)
+    rows = rows.withColumns({"first": first, "number": F.row_number().over(order), "end": F.sum("tokens").over(so_far)})
+    # the system turn has number 0; a conversation without one begins at 1
+    rows = rows.withColumn("number", F.col("number") - F.when(F.col("first.role") == "system", 1).otherwise(0))
+    rows = rows.withColumn("stretch", F.floor((F.col("end") - F.col("tokens")) / (STRETCH * budget)))
+    # the last turns of a stretch are history for the next one as well
+    reached = F.array_distinct(F.array_compact(F.array("stretch", *[F.lead("stretch", k).over(order) for k in range(1, history_turns + 1)])))
+    rows = rows.withColumn("reached", reached).withColumn("part", F.explode("reached"))
+    turn = F.struct("number", (F.col("part") != F.col("stretch")).alias("known"), "role", "piece", "head", "tokens", "end")
+    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("all"), F.first("first").alias("first"))
+    has_system = F.col("first.role") == "system"
+    parts = parts.select(
+        "conv_id", "part", F.when(has_system, F.array("first")).otherwise(F.array().cast("array<struct<role:string,piece:string,head:int,tokens:bigint>>")).alias("system"), F.filter("all", lambda t: t.number > 0).alias("turns"),
+        (F.lit(budget) - F.when(has_system, F.col("first.tokens")).otherwise(0)).alias("room"))
+    # ends[i]: tokens of the conversation up to turn i
+    parts = parts.withColumns({"ends": F.transform("turns", lambda t: t.end), "sizes": F.transform("turns", lambda t: t.tokens), "known": F.size(F.filter("turns", lambda t: t.known))})
+    before = lambda i: F.get("ends", i) - F.get("sizes", i)
+
+    def begun(start: Column) -> Column:
+        """A window from ``start``, and how many turns before it are repeated: few, short, and such that the turn at ``start`` still fits."""
+        recent = F.sequence(F.lit(1), F.lit(history_turns)) if history_turns else F.array().cast("array<int>")
+        fits = lambda k: (k <= start) & (before(start) - before(start - k) <= history_tokens) & (F.get("ends", start) - before(start - k) <= F.col("room"))
+        return F.struct(start.alias("start"), F.size(F.filter(recent, fits)).alias("repeated"))
 
     def next_start(found: Column, i: Column) -> Column:
-        over = F.get("ends", i) - before(found.start - found.repeated) > F.col("room")
-        begun = F.struct(i.alias("start"), history(i).alias("repeated"), F.concat(found.starts, F.array(F.struct(i.alias("start"), history(i).alias("repeated")))).alias("starts"))
-        return F.when(over & (i > found.start), begun).otherwise(found)
-
-    zero = F.lit(0)
-    first = F.struct(zero.alias("start"), zero.alias("repeated"), F.array(F.struct(zero.alias("start"), zero.alias("repeated"))).alias("starts"))
-    later = F.when(F.size("turns") > 1, F.sequence(F.lit(1), F.size("turns") - 1)).otherwise(F.array().cast("array<int>"))
-    chats = chats.withColumn("starts", F.aggregate(later, first, next_start, lambda found: found.starts))
-    windows = chats.select("conv_id", "system", "turns", "starts", F.posexplode("starts").alias("window", "at"))
-    end = F.coalesce(F.get("starts", F.col("window") + 1).start, F.size("turns"))
+        over = F.get("ends", i) - before(found.last.start - found.last.repeated) > F.col("room")
+        return F.when(over, F.struct(begun(i).alias("last"), F.concat(found.starts, F.array(begun(i))).alias("starts"))).otherwise(found)
+
+    start = begun(F.col("known"))
+    later = F.when(F.size("turns") > F.col("known") + 1, F.sequence(F.col("known") + 1, F.size("turns") - 1)).otherwise(F.array().cast("array<int>"))
+    parts = parts.withColumn("starts", F.aggregate(later, F.struct(start.alias("last"), F.array(start).alias("starts")), next_start, lambda found: found.starts))
+    # never empty; the inner form would make Spark filter by size first, and work the starts out anew for each turn
+    windows = parts.select("conv_id", "system", "turns", "starts", F.posexplode_outer("starts").alias("place", "at"))
+    end = F.coalesce(F.get("starts", F.col("place") + 1).start, F.size("turns"))
     shown_from = F.col("at.start") - F.col("at.repeated")
-    shown = F.concat("system", F.slice("turns", shown_from + 1, end - shown_from))
-    repeated = F.when(F.col("window") > 0, F.size("system")).otherwise(0) + F.col("at.repeated")
-    windows = windows.select("conv_id", "window", shown.alias("shown"), repeated.alias("n_repeated"), (F.size("system") + F.col("at.repeated")).alias("context"))
+    shown = F.concat("system", F.transform(F.slice("turns", shown_from + 1, end - shown_from), lambda t: F.struct(t.role, t.piece, t.head, t.tokens)))
+    number = F.coalesce(F.get("turns", F.col("at.start")).number - 1, F.lit(0))
+    repeated = F.when(number > 0, F.size("system")).otherwise(0) + F.col("at.repeated")
+    windows = windows.select("conv_id", number.alias("window"), shown.alias("shown"), repeated.alias("n_repeated"), (F.size("system") + F.col("at.repeated")).alias("context"))
 
     def spans(state: Column, t: Column) -> Column:
         learn = (t.role == "assistant") & (state.i >= F.col("context"))
         span = F.struct((state.at + t.head).alias("start"), (state.at + F.length(t.piece) - len(CLOSE)).alias("end"))
         return F.struct((state.i + 1).alias("i"), (state.at + F.length(t.piece)).alias("at"), F.when(learn, F.concat(state.spans, F.array(span))).otherwise(state.spans).alias("spans"))
 
+    zero = F.lit(0)
     none = F.struct(zero.alias("i"), zero.alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     return windows.select("conv_id", "window", F.array_join(F.transform("shown", lambda t: t.piece), "").alias("text"),
                           F.aggregate("shown", none, spans, lambda s: s.spans).alias("loss_spans"), "n_repeated")
@@ -98,7 +116,7 @@ def read_back(windows: DataFrame) -> DataFrame:
     """
     pieces = F.slice(F.split("text", CLOSE), F.col("n_repeated") + 1, F.size(F.split("text", CLOSE)) - 1 - F.col("n_repeated"))
     turns = F.transform(pieces, lambda p: F.struct(
-        unescape(F.replace(F.substring_index(F.substring(p, len(OPEN) + 1, F.length(p)), "\n", 1), F.lit("\\n"), F.lit("\n"))).alias("role"),
+        unescape(F.replace(F.substring_index(F.substring(p, len(OPEN) + 1, F.length(p)), "\n", 1), F.lit(ROLE_BREAK), F.lit("\n"))).alias("role"),
         unescape(F.substring(p, F.instr(p, "\n") + 1, F.length(p))).alias("text")))
     targets = F.transform("loss_spans", lambda s: unescape(F.substring(F.col("text"), s.start + 1, s.end - s.start)))
     parts = windows.select("conv_id", F.struct("window", turns.alias("turns"), targets.alias("targets"), F.length("text").cast("bigint").alias("chars")).alias("w"))
