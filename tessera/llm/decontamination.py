@@ -8,10 +8,12 @@ again.  Sampling a few places of the outputs is then a locality-sensitive hash;
 several walks with several samples each find nearly all similar windows.  The
 edit distance of what they find is computed exactly.
 
-An item with a fifth of its words edited keeps at least three words in a row, so
-windows are laid only where a document has three words in a row from an item.
-Items of a few words are searched for as they are: one more edit, and they could
-be anything.
+An edit changes one of several separate runs of three words at most.  So each
+item is looked up by one more run than it may have edits, the rarest among all
+items: a prompt that many of them share finds none.  Windows are laid only where
+a document has such a run, and also all but a few of the item's words.  Items of
+a few words are searched for as they are: one more edit, and they could be
+anything.
 
 In scripts written without spaces, each character is a word.
 """
@@ -39,6 +41,8 @@ WALKS, SAMPLES, PLACES = 6, 8, 2
 #: Items searched for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 RUN = 3
+#: Places looked at together while searching, which bounds the memory of a task.
+AT_ONCE = 1 << 19
 #: Stands for a word before the start or after the end of a document.
 EMPTY = np.uint64(1)
 
@@ -123,19 +127,42 @@ def edits_within(text: np.ndarray, item: np.ndarray) -> int:
     return int(row.min())
 
 
+def most_edits(sizes: np.ndarray) -> np.ndarray:
+    return (EDITED * sizes).astype(np.int64)
+
+
+def _rarest_runs(runs: np.ndarray, item: np.ndarray, place: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each item the ``wanted`` number of its runs, none of which share a word, that are rarest among all items."""
+    if not len(runs):
+        return np.zeros(0, np.int64)
+    _, which, count = np.unique(runs, return_inverse=True, return_counts=True)
+    often = count[which]
+    # runs a run's length apart share no word: one group for each place to begin with
+    group = item * RUN + place % RUN
+    order = np.lexsort((place, often, group))
+    size = np.bincount(group, minlength=RUN * len(wanted))
+    rank = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
+    chosen = order[rank < wanted[item[order]]]
+    cost = np.bincount(group[chosen], often[chosen], minlength=len(size))
+    cost[size < np.repeat(wanted, RUN)] = np.inf
+    best = cost.reshape(-1, RUN).argmin(axis=1)
+    return chosen[place[chosen] % RUN == best[item[chosen]]]
+
+
 @dataclass
 class Items:
-    """Benchmark items as arrays: their words one after the other, and every run of words in order of its hash.
+    """Benchmark items as arrays: their words one after the other.
 
+    ``rare`` has the hashes of the runs that items are looked up by, in order, with ``rare_item`` and ``rare_place``.
     ``short`` has the items of fewer than ``FEWEST_WORDS`` words: by number of words, their hashes in order and their ids.
     """
 
     ids: np.ndarray
     words: np.ndarray
     begin: np.ndarray
-    runs: np.ndarray
-    run_item: np.ndarray
-    run_place: np.ndarray
+    rare: np.ndarray
+    rare_item: np.ndarray
+    rare_place: np.ndarray
     short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
@@ -149,27 +176,54 @@ class Items:
             short[size] = hashes[order], np.array([ids[i] for i in of_size], np.int64)[order]
         known = [i for i, part in enumerate(parts) if len(part) >= FEWEST_WORDS]
         parts = [parts[i] for i in known]
-        runs = [_runs(part) for part in parts]
-        joined = np.concatenate([np.zeros(0, np.uint64), *runs])
-        order = np.argsort(joined, kind="stable")
-        item = np.repeat(np.arange(len(parts)), [len(r) for r in runs])
-        place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(r)) for r in runs]])
+        joined = np.concatenate([np.zeros(0, np.uint64), *map(_runs, parts)])
+        sizes = np.array([len(part) for part in parts], np.int64)
+        item = np.repeat(np.arange(len(parts)), sizes - RUN + 1)
+        place = np.arange(len(item)) - np.repeat(np.cumsum(sizes - RUN + 1) - (sizes - RUN + 1), sizes - RUN + 1)
+        rare = _rarest_runs(joined, item, place, most_edits(sizes) + 1)
+        rare = rare[np.argsort(joined[rare], kind="stable")]
         return cls(np.array([ids[i] for i in known], np.int64), np.concatenate([np.zeros(0, np.uint64), *parts]),
-                   np.cumsum([0, *map(len, parts)]), joined[order], item[order], place[order], short)
+                   np.cumsum([0, *sizes]), joined[rare], item[rare], place[rare], short)
 
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.begin)
 
-    def windows(self, words: np.ndarray, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where ``words`` has a run of an item, where the item would start, and which item it is."""
+    def windows(self, words: np.ndarray, first: np.ndarray, likely: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Where items would start by the runs found, which items, and in which rows."""
         runs = _runs(words)
         at = np.flatnonzero(likely[(runs >> np.uint64(44)).astype(np.int64)])
-        low, high = np.searchsorted(self.runs, runs[at], "left"), np.searchsorted(self.runs, runs[at], "right")
-        count = high - low
-        entry = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
-        at = np.repeat(at, count)
-        return at, at - self.run_place[entry], self.run_item[entry]
+        low, high = np.searchsorted(self.rare, runs[at], "left"), np.searchsorted(self.rare, runs[at], "right")
+        at, low, count = at[high > low], low[high > low], (high - low)[high > low]
+        if not len(at):
+            return
+        # the run of words tells the document; the window may reach beyond it, where words of the item are missing
+        row = np.searchsorted(first, at, "right") - 1
+        held = np.sort(words ^ np.repeat(mix(np.arange(len(first) - 1, dtype=np.uint64)), np.diff(first)))
+        total = np.cumsum(count)
+        cuts = np.searchsorted(total, np.arange(AT_ONCE, total[-1], AT_ONCE))
+        for part in np.split(np.arange(len(at)), np.unique(cuts)):
+            times = count[part]
+            entry = np.arange(times.sum()) + np.repeat(low[part] - (np.cumsum(times) - times), times)
+            start, item, of_row = np.repeat(at[part], times) - self.rare_place[entry], self.rare_item[entry], np.repeat(row[part], times)
+            pair, which = np.unique(of_row * len(self.ids) + item, return_inverse=True)
+            kept = self._resembled(held, pair // len(self.ids), pair % len(self.ids))[which]
+            yield start[kept], item[kept], of_row[kept]
+
+    def _resembled(self, held: np.ndarray, row: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Whether each row lacks no more words of the item than may be edited; ``held`` has the words of all rows in order."""
+        sizes, seed = self.sizes[item], mix(row.astype(np.uint64))
+        enough = np.zeros(len(item), bool)
+        total = np.cumsum(sizes)
+        cuts = np.searchsorted(total, np.arange(AT_ONCE, total[-1], AT_ONCE))
+        for part in np.split(np.arange(len(item)), np.unique(cuts)):
+            times = sizes[part]
+            pair = np.repeat(np.arange(len(part)), times)
+            word = np.arange(times.sum()) + np.repeat(self.begin[item[part]] - (np.cumsum(times) - times), times)
+            wanted = self.words[word] ^ seed[part][pair]
+            missing = held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] != wanted
+            enough[part] = np.bincount(pair[missing], minlength=len(part)) <= most_edits(times)
+        return enough
 
     def short_matches(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Rows that hold a short item word for word, the item's id, and the word of the row where it first begins."""
@@ -190,7 +244,7 @@ class Items:
 
 def _matches(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
     likely = np.zeros(1 << 20, bool)
-    likely[(items.runs >> np.uint64(44)).astype(np.int64)] = True
+    likely[(items.rare >> np.uint64(44)).astype(np.int64)] = True
     sizes = items.sizes
     item_places = embedded(items.words, items.begin[:-1], sizes, items.begin[:-1], items.begin[1:])
     for batch in batches:
@@ -198,16 +252,14 @@ def _matches(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Rec
         short = [np.zeros((3, 0), np.int64)]
         first_row = 0
         for words, first in hashed_words(batch.column(1)):
-            run_at, start, item = items.windows(words, likely)
-            # the run of words tells the document; the window may reach beyond it, where words of the item are missing
-            row = np.searchsorted(first, run_at, "right") - 1
-            pairs = np.unique(np.stack([start, item, row]), axis=1) if len(item) else np.zeros((3, 0), np.int64)
+            windows = [np.zeros((3, 0), np.int64), *map(np.stack, items.windows(words, first, likely))]
+            pairs = np.unique(np.concatenate(windows, axis=1), axis=1)
             for part in np.array_split(pairs, max(1, pairs.shape[1] // 4096), axis=1):
                 start, item, row = part
                 alike = (embedded(words, start, sizes[item], first[row], first[row + 1]) == item_places[item]).all(axis=3).any(axis=(1, 2))
                 for s, i, r in part[:, alike].T.tolist():
                     wanted = items.words[items.begin[i]: items.begin[i + 1]]
-                    most = int(EDITED * len(wanted))
+                    most = int(most_edits(np.int64(len(wanted))))
                     key = (first_row + r, i)
                     if key in found and found[key][0] == 0:
                         continue

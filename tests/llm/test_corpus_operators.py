@@ -259,7 +259,7 @@ def test_chat_windows_keep_every_turn(spark):
     rows = []
     for conv in range(25):
         for turn in range(rng.randrange(1, 30)):
-            role = "system" if turn == 0 and conv % 2 else rng.choice(["user", "assistant", "assistant", "tool\n<s>", None])
+            role = "system" if turn == 0 and conv % 2 else rng.choice(["user", "assistant", "assistant", "tool\n<s>", "a\\n<\\n>", None])
             rows.append((conv if conv else None, turn if conv % 5 else 1, role, rng.choice([None, "".join(rng.choices(parts, k=6))])))
     windows = chat_windows.chat_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), budget=150, history_tokens=40)
     told = {}
@@ -274,6 +274,24 @@ def test_chat_windows_keep_every_turn(spark):
     assert all(r.n <= 150 or r.turns <= 3 for r in sizes)
 
 
+@pytest.mark.parametrize("system", [True, False])
+def test_long_conversations_are_cut_into_stretches(spark, system):
+    # a made-up conversation over many stretches, its turns numbered in their texts
+    turns = 4000
+    rows = [(7, i, "system" if system and i == 0 else ("user", "assistant")[i % 2], f"turn {i}" + " word" * (i % 9)) for i in range(turns)]
+    windows = chat_windows.chat_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), budget=100, history_tokens=30)
+    got = windows.orderBy("window").collect()
+    shown = [[int(n) for n in re.findall(r"turn (\d+)", r.text)] for r in got]
+    new = [part[r.n_repeated:] for part, r in zip(shown, got)]
+    assert [n for part in new for n in part] == list(range(turns))
+    assert all(part[:system] == [0] * system for part in shown)
+    assert all(r.n_repeated > system for r in got[1:])
+    assert all(part[system:] == list(range(part[system], part[-1] + 1)) for part in shown[1:])
+    assert max(r.n for r in windows.select(chat_windows.rough_tokens(windows.text).alias("n")).collect()) <= 100
+    learnt = [r.text[s.start: s.end] for r in got for s in r.loss_spans]
+    assert learnt == [text for _, _, role, text in rows if role == "assistant"]
+
+
 def test_page_text_without_its_surroundings(spark):
     page = ("<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body><header>Site</header><nav><ul><li><a>Home</a></ul></nav>"
             "<div class='cookie-notice'>We set cookies</div><script>var a='</p>';</script>"
@@ -331,6 +349,22 @@ def test_benchmark_passages_are_found_at_the_end_of_documents(spark):
     assert cut_passages_found(spark, cut_start=False) >= 0.99
 
 
+def test_items_with_a_shared_prompt_equal_a_search_of_all_pairs(spark):
+    rng = random.Random(10)
+    # made-up items of which a prompt is up to half
+    prompt = words_of(rng, 20, 3000)
+    items = [prompt + words_of(rng, 20 + i, 3000) for i in range(60)]
+    rows = [words_of(rng, 30, 3000) + edited(rng, items[i], rng.randrange(2 + len(items[i]) // 5)) for i in range(60)]
+    rows += [prompt + words_of(rng, 60, 3000) for _ in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, benchmark).collect()}
+    number = {word: n for n, word in enumerate({w for words in items + rows for w in words})}
+    coded = [[np.array([number[w] for w in words]) for words in part] for part in (rows, items)]
+    wanted = {(d, i) for d, doc in enumerate(coded[0]) for i, item in enumerate(coded[1]) if decontamination.edits_within(doc, item) <= len(item) // 5}
+    assert found <= wanted and len(found) >= 0.95 * len(wanted) >= 50
+
+
 def test_short_and_unspaced_benchmark_items_are_found(spark):
     # made-up items; the characters of the long ones are drawn at random
     rng = random.Random(9)
