@@ -178,6 +178,54 @@ def influence(vertices: DataFrame, edges: DataFrame, passed_on: float = 0.85, to
     return held.withColumn("influence", F.col("influence") * ((total["vertices"] / total["total"]) if total["total"] else 1.0))
 
 
+def communities(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """``id, community, members``: groups of vertices with many links inside and few between them.
+
+    Edges count as links without a direction, once per pair.  Each group is
+    named after its smallest vertex; vertices without links are on their own.
+
+    Vertices start alone.  Uniting two groups gains the links between them less
+    those expected by chance, given how many links either has.  In each round
+    every group picks the neighbour it gains most with; two that pick each other
+    unite, and groups that picked one of them join in.  It ends when no union
+    gains anything.  The links between groups are counted together after each
+    round, so the graph shrinks quickly.  Rounds are checkpointed to the shared
+    folder, and only the number of links comes back to the driver.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.where(F.col("src") != F.col("dst")).select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    links = links.distinct().withColumn("n", F.lit(1).cast("bigint")).checkpoint()
+    total = links.count()
+    both_ends = lambda rows, *values: rows.select(F.explode(F.array(*[
+        F.struct(F.col(a).alias("id"), F.col(b).alias("near"), *values) for a, b in (("src", "dst"), ("dst", "src"))])).alias("e")).select("e.*")
+    sizes = both_ends(links).groupBy("id").agg(F.count("*").alias("size")).checkpoint()
+    labels = sizes.select("id", F.col("id").alias("community"))
+    for number in range(max_rounds):
+        size_of = lambda end: sizes.select(F.col("id").alias(end), F.col("size").alias(f"{end}_size"))
+        gain = F.col("n") - F.col("src_size").cast("double") * F.col("dst_size") / (2.0 * total)
+        gains = links.join(size_of("src"), "src").join(size_of("dst"), "dst").withColumn("gain", gain).where("gain > 1e-9")
+        # equal gains are common among small groups; a hash of both ends keeps them from all picking the same neighbour
+        gains = gains.withColumn("tie", F.xxhash64("src", "dst", F.lit(number)))
+        picks = both_ends(gains, "gain", "tie").groupBy("id").agg(F.max(F.struct("gain", "tie", "near")).near.alias("near")).checkpoint()
+        if picks.isEmpty():
+            break
+        pairs = picks.join(picks.select(F.col("near").alias("id"), F.col("id").alias("near")), ["id", "near"])
+        centres = pairs.select(F.col("id").alias("near"), F.least("id", "near").alias("into"))
+        moves = picks.join(centres, "near").select("id", "into").checkpoint()
+        moved = lambda rows, column: rows.join(moves.select(F.col("id").alias(column), "into"), column, "left").withColumn(
+            column, F.coalesce("into", column)).drop("into")
+        labels = moved(labels, "community").checkpoint()
+        sizes = moved(sizes, "id").groupBy("id").agg(F.sum("size").alias("size")).checkpoint()
+        links = moved(moved(links, "src"), "dst").where(F.col("src") != F.col("dst")).groupBy(
+            F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(F.sum("n").alias("n")).checkpoint()
+    else:
+        raise RuntimeError(f"communities did not settle in {max_rounds} rounds")
+    names = labels.groupBy("community").agg(F.min("id").alias("first"), F.count("*").alias("members"))
+    named = labels.join(names, "community").select("id", F.col("first").alias("community"), "members")
+    return vertices.select("id").distinct().join(named, "id", "left").select(
+        "id", F.coalesce("community", "id").alias("community"), F.coalesce("members", F.lit(1)).cast("bigint").alias("members"))
+
+
 def common_follow_counts(links: DataFrame, block: int = 1000) -> DataFrame:
     """``id, other, common``: how many of those that ``id`` points to point to ``other``.
 

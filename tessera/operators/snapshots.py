@@ -59,6 +59,29 @@ def conform_snapshots(raw: DataFrame) -> DataFrame:
     )
 
 
+def city_forecast(rows: DataFrame, last_day: str, days: int = 7, recent_days: int = 7, kept_growth: float = 0.8) -> DataFrame:
+    """Each city's expected confirmed cases on each of the ``days`` after ``last_day``; later rows play no part.
+
+    ``expected_confirmed`` goes on from the city's latest figure with
+    ``kept_growth`` of its mean daily increase over the last ``recent_days``, since
+    growth tends to slow down.  It never falls, also where the figures did.  A
+    city's figure on a date is the largest reported.  Repeated rows change nothing.
+    """
+    last = F.lit(last_day).cast("date")
+    at = F.struct("report_date", "confirmed")
+    # the least of these is the earliest date's largest figure
+    recent = F.when(F.col("report_date") >= F.date_sub(last, recent_days), F.struct("report_date", (-F.col("confirmed").cast("double")).alias("minus")))
+    known = rows.where(F.col("city").isNotNull() & F.col("province_code").isNotNull() & F.col("city_code").isNotNull()
+                       & F.col("confirmed").isNotNull() & (F.col("report_date") <= last))
+    cities = known.groupBy("province_code", "city_code").agg(F.max(at).alias("latest"), F.min(recent).alias("earlier"))
+    grown = (F.col("latest.confirmed") + F.col("earlier.minus")) / F.greatest(F.lit(1), F.date_diff("latest.report_date", "earlier.report_date"))
+    daily = kept_growth * F.greatest(F.lit(0.0), F.coalesce(grown, F.lit(0.0)))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("ahead")
+    return cities.select("province_code", "city_code", F.col("latest.confirmed").alias("last_confirmed"), daily.alias("daily"), ahead).select(
+        "province_code", "city_code", F.date_add(last, F.col("ahead")).alias("forecast_date"), "last_confirmed",
+        (F.col("last_confirmed") + F.col("daily") * F.col("ahead")).alias("expected_confirmed"))
+
+
 def distinct_snapshots(raw: DataFrame) -> DataFrame:
     """Conformed rows, each distinct row once (raw feeds repeat about 1% of rows)."""
     return conform_snapshots(raw).distinct()

@@ -70,6 +70,11 @@ def case_measure_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return S.measure_vectors(snapshots(spark, folder))
 
 
+def city_case_forecast(spark: SparkSession, folder: str, last_day: str = LATE_DATE) -> DataFrame:
+    """Every city's confirmed cases expected for the week after the latest known report."""
+    return S.city_forecast(S.conform_snapshots(read_table(spark, folder, "case_reports")), last_day)
+
+
 def province_recovery_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Per report date, provinces ranked by cured over confirmed (the province-level form of the rate report)."""
     return S.recovery_ranking(snapshots(spark, folder))

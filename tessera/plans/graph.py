@@ -119,6 +119,10 @@ def graph_influence(spark: SparkSession, folder: str) -> DataFrame:
     return G.influence(vertices(spark, folder), edges(spark, folder))
 
 
+def follow_communities(spark: SparkSession, folder: str) -> DataFrame:
+    return G.communities(vertices(spark, folder), edges(spark, folder))
+
+
 def follow_suggestions(spark: SparkSession, folder: str, most: int = 10) -> DataFrame:
     """For each account, whom those it follows follow most often, without those it follows already."""
     links = edges(spark, folder).where("src != dst").select("src", "dst").distinct()
