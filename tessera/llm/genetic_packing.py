@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import saved
-from tessera.llm.token_ids import encoder_for, tokenizer_ranks
+from tessera.llm.token_ids import encode_marked, encoder_for, special_tokens, tokenizer_ranks
 from tessera.sources.tables import read_table
 
 #: Pieces packed together; a block wastes less than one sequence on average.
@@ -167,11 +167,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return full.unionByName(numbered.select("piece_id", "sequence_id", before.cast("bigint").alias("offset")))
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], ranks: bytes, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch], ranks: bytes, special: dict[str, int], capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = encoder_for(ranks)
     for batch in batches:
         doc_ids, row, out = batch.column(0).to_pylist(), 0, []
-        for ids, begin in encoder.encode(batch.column(1)):
+        for ids, begin in encode_marked(encoder, batch.column(1), special):
             for a, b in zip(begin[:-1].tolist(), begin[1:].tolist()):
                 whole = np.append(ids[a:b].astype("<u4"), np.uint32(end_id)).astype("<u4")
                 first = len(whole) % capacity or capacity
@@ -183,20 +183,22 @@ def _pieces(batches: Iterator[pa.RecordBatch], ranks: bytes, capacity: int, end_
             [pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 5, kinds)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text",
+                   special: dict[str, int] | None = None) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, sequence_id, offset``: where each piece of each document lies.
 
     A document is the token ids of its text and ``end_id``; a null text counts
     as empty.  Only documents over ``capacity`` are cut, and then only their
     first piece can be shorter than that.  Rows with null or repeated ids are
-    packed like any other.  Other columns are ignored.
+    packed like any other.  Other columns are ignored.  Strings of ``special`` in
+    a text become the ids given there; without it they are plain text.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    pieces = texts.mapInArrow(lambda batches: _pieces(batches, ranks, capacity, end_id), "doc_id long, piece int, start long, length long, ids_crc32 long")
+    pieces = texts.mapInArrow(lambda batches: _pieces(batches, ranks, special or {}, capacity, end_id), "doc_id long, piece int, start long, length long, ids_crc32 long")
     pieces = saved(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "document-pieces")
     return pieces.join(pack_pieces(pieces.select("piece_id", F.col("length").cast("int").alias("length")), capacity), "piece_id").drop("piece_id")
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer_ranks(tokenizer))
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None, tokenizer_json: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens; special tokens written out in texts count as such."""
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer_ranks(tokenizer), special=special_tokens(tokenizer_json))

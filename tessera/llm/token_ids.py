@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from tessera.llm.text_arrays import IS_SPACE, span_hashes, text_slices
@@ -116,6 +119,22 @@ class WordEncoder:
             yield ids, begin[np.searchsorted(starts, offsets)]
 
 
+def encode_marked(encoder: WordEncoder, texts: pa.Array, special: dict[str, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Like ``encoder.encode``, but strings of ``special`` in a text become their ids, and what lies between them is encoded on its own."""
+    if not special:
+        yield from encoder.encode(texts)
+        return
+    pattern = "|".join(re.escape(token) for token in sorted(special, key=len, reverse=True))
+    begin = 0
+    for row in [*np.flatnonzero(pc.match_substring_regex(texts, pattern).fill_null(False)).tolist(), len(texts)]:
+        yield from encoder.encode(texts.slice(begin, row - begin))
+        if row < len(texts):
+            parts = [part for part in re.split(f"({pattern})", texts[row].as_py()) if part]
+            ids = [np.array([special[part]]) if part in special else ids for part in parts for ids, _ in encoder.encode(pa.array([part]))]
+            yield np.concatenate(ids), np.array([0, sum(map(len, ids))])
+        begin = row + 1
+
+
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -132,3 +151,9 @@ def tokenizer_ranks(path: str | None = None, name: str = "byte_bpe_50k.tiktoken"
     """A tokenizer's rank file; without a path, the one called ``name`` in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
+
+
+def special_tokens(path: str | None = None, name: str = "byte_bpe_50k.json") -> dict[str, int]:
+    """A tokenizer's special tokens and their ids, from its JSON file; without a path, found like the rank file."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}

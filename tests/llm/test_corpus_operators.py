@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import chat_windows, decontamination, genetic_packing, host_quality, html_text, jaccard_join, personal_data, sharding, token_matrices, url_filter
-from tessera.llm.token_ids import encoder_for, tokenizer_ranks
+from tessera.llm.token_ids import encode_marked, encoder_for, special_tokens, tokenizer_ranks
 
 DOCS = "doc_id long, text string, source string, n_words int, kept string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -118,6 +118,16 @@ def test_word_encoder_equals_the_tokenizer(texts):
     assert got == [e.ids for e in tokenizer.encode_batch(given, add_special_tokens=False)]
 
 
+def test_special_tokens_in_texts_get_their_ids(texts):
+    from tokenizers import Tokenizer
+    import os
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # made-up texts that spell out the end mark
+    given = ["<|endoftext|>", *texts[:12], "a <|endoftext|>  b<|endoftext|><|endoftext|>\n", None, "<|endoftext |>", *texts[12:], "x <|endoftext|>"]
+    got = [ids[a:b].tolist() for ids, at in encode_marked(encoder_for(tokenizer_ranks()), pa.array(given), special_tokens()) for a, b in zip(at[:-1], at[1:])]
+    assert got == [e.ids for e in tokenizer.encode_batch([t or "" for t in given], add_special_tokens=False)]
+
+
 def _ids(texts, end_id):
     encoder = encoder_for(tokenizer_ranks())
     return [[*ids[a:b].tolist(), end_id] for ids, at in encoder.encode(pa.array(texts, pa.string())) for a, b in zip(at[:-1], at[1:])]
