@@ -153,12 +153,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     evolving = solved.where(F.col("sequences") > F.col("bound"))
     solved = solved.where(F.col("sequences") <= F.col("bound"))
     to_islands = F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1)))
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for number in range(EPOCHS):
         if evolving.isEmpty():
             break
         # the start goes to every island; later, each island keeps its best and hands it to the next
         reached = to_islands if number == 0 else F.explode(F.array(F.col("island"), (F.col("island") + 1) % ISLANDS))
-        evolving = saved(evolving.withColumn("island", reached).groupBy("block", "island").applyInPandas(epoch, SOLUTION_SCHEMA), "packing-epoch")
+        # a stated number of partitions is kept, so islands evolve side by side however few rows they have
+        apart = evolving.withColumn("island", reached).repartition(tasks, "block", "island")
+        evolving = saved(apart.groupBy("block", "island").applyInPandas(epoch, SOLUTION_SCHEMA), "packing-epoch")
     best = evolving.groupBy("block").agg(F.min(F.struct("sequences", "island")).alias("best"))
     chosen = evolving.join(best, "block").where(F.col("island") == F.col("best.island")).select(solved.columns)
     sequence_id = F.col("block") * (1 << 32) + F.col("sequence")
