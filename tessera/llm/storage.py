@@ -2,49 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import remove_own_dir, run_dir
+from tessera.session import saved, scratch_tables
 
 #: A list of ids is broadcast up to this many rows (about 16 bytes each); longer lists are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once below the cluster's shared checkpoint folder and read it back.
-
-    Later steps start from the files, so a lost executor never repeats the work
-    behind them.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """Gives a :func:`saved` whose tables are deleted at the end of the ``with`` block.
-
-    What outlives the block must have been saved elsewhere by then.
-    """
-    made = []
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        made.append(run_dir(spark, name))
-        df.write.parquet(made[-1])
-        return spark.read.schema(df.schema).parquet(made[-1])
-
-    try:
-        yield kept
-    finally:
-        for path in made:
-            remove_own_dir(spark, path)
-
-
 def broadcast_if_short(table: DataFrame) -> DataFrame:
     """``table`` as the side of a join that is sent to every task while it is short; beyond that the join shuffles.
 

@@ -3,6 +3,7 @@
 import collections
 import itertools
 import random
+import re
 
 import pytest
 
@@ -77,6 +78,14 @@ def test_no_links_and_a_star(spark, edges):
     assert {r.community for r in rows} == ({0} if edges else set(range(30)))
 
 
+def test_expected_sizes_do_not_multiply_from_round_to_round(spark, capsys):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(60)], "src long, dst long")
+    for rows in (G.communities(edges.selectExpr("src AS id"), edges), G.edge_components(edges)):
+        rows.explain("cost")
+        plan = capsys.readouterr().out
+        assert "sizeInBytes" in plan and not re.search(r"sizeInBytes=[\d.]+E\+\d{3}", plan)
+
+
 @pytest.mark.parametrize("scale", ["small", "medium"])
 def test_follow_communities_are_near_the_best_division(spark, scale, request):
     folder = request.getfixturevalue(scale)
