@@ -26,6 +26,11 @@ def test_faults_of_raw_rows(spark):
         ("None", "report_date", "unreadable"), ("None", "confirmed", "conflict")}
 
 
+def test_faults_take_two_shuffles(spark, capsys):
+    feed_faults(spark.createDataFrame([], ", ".join(f"{c} string" for c in SNAPSHOT_COLUMNS))).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 2
+
+
 def test_rule_coverage_per_month(spark, medium):
     rules = [(set(r.antecedent), r.consequent) for r in baskets.association_rules(spark, medium).collect()]
     want = collections.defaultdict(lambda: [0, 0])
