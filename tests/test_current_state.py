@@ -8,6 +8,7 @@ import tempfile
 from helpers import duck, rows_of, sql_rows
 from tessera.plans import streams
 from tessera.streaming.current import merged_sessions, upsert_sink
+from tessera.streaming.landing import CSV_OPTIONS, Landing
 
 
 def test_any_order_and_any_retry_give_the_same_table(spark):
@@ -47,3 +48,13 @@ def test_late_lines_lengthen_and_join_sessions(spark):
     got = rows_of(streams.stream_word_sessions(spark, folder))
     assert got == sql_rows(duck(folder), streams.STREAM_WORD_SESSIONS_SQL)
     assert {(k[0], k[3]) for k in got} == {("x", 5), ("x", 1), ("y", 1)}
+
+
+def test_rows_in_any_order_are_published_where_they_were_read(spark):
+    landing = Landing(spark, tempfile.mkdtemp(prefix="tessera-landing-"), fmt="csv", options=CSV_OPTIONS)
+    assert landing.publish(spark.range(0, 100, 1, 2), None, 4) >= 4
+    landing.release()
+    rows = spark.read.schema("id long").csv(f"{landing.folder}/d*").selectExpr("id", "input_file_name() AS file").collect()
+    assert sorted(r.id for r in rows) == list(range(100))
+    files = {f: [r.id for r in rows if r.file == f] for f in {r.file for r in rows}}
+    assert all(f.endswith(".gz") and ids == list(range(ids[0], ids[0] + len(ids))) for f, ids in files.items())
