@@ -7,6 +7,9 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Row
 
+#: Rows that a task should hold at most when it gathers them by key.
+ROWS_PER_TASK = 500_000
+
 
 def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply ``fn`` to Arrow batches of every partition (iterator in, iterator out).
@@ -51,6 +54,17 @@ def colocate(df: DataFrame, partitions: int, *keys: str) -> DataFrame:
     return df.repartition(partitions, *keys)
 
 
+def spread(df: DataFrame, rows: int, *keys: str, per_task: int | None = None) -> DataFrame:
+    """Hash-partition the about ``rows`` rows of ``df`` on ``keys``, ``per_task`` to a partition.
+
+    An aggregation by these keys then needs no further shuffle, and its tasks
+    need no more memory when the table grows.  That suits tables in which few
+    rows share a key: counting them before a shuffle fills memory and saves nothing.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // (per_task or ROWS_PER_TASK)))
+    return colocate(df, parts, *keys)
+
+
 def fewer_partitions(df: DataFrame, partitions: int) -> DataFrame:
     """Merge partitions without a shuffle."""
     return df.coalesce(partitions)

@@ -4,7 +4,8 @@ import collections
 
 import numpy as np
 
-from tessera.operators.snapshots import SNAPSHOT_COLUMNS, feed_faults
+from tessera.operators import partitions
+from tessera.operators.snapshots import SNAPSHOT_COLUMNS, distinct_snapshots, feed_faults
 from tessera.plans import baskets
 
 
@@ -60,3 +61,11 @@ def test_segments_are_near_the_best_division(spark, medium):
     assert cost(segment) <= 1.05 * best
     mean = lambda k: np.mean([r.baskets for r in rows if r.segment == k])
     assert mean(1) >= mean(2)
+
+
+def test_tasks_hold_no_more_snapshots_when_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    rows = [("2030-01-01", "N", "1", "P", "7", "c", str(i % 2900), "1", None, "1", "1") for i in range(3000)]
+    once = distinct_snapshots(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in SNAPSHOT_COLUMNS)))
+    held = once.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert sum(held) == 2900 and max(held) < 200
