@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.ml import report
 from tessera.ml.models import rmse
+from tessera.session import saved
 from tessera.sources.tables import read_table
 
 SEED = 7
 TOP = 10
 CHOSEN = 3
+#: Users whose ratings are multiplied as dense matrices, and pairs of movies or ratings held at once.
+BUSY_USERS = 256
+STRIP = 1 << 20
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
@@ -32,34 +38,95 @@ def rating_parse(spark: SparkSession, folder: str) -> DataFrame:
     return parse_ratings(read_table(spark, folder, "rating_lines"))
 
 
-def alike(ratings: DataFrame, least_common: int = 2, block: int = 1000) -> DataFrame:
-    """``movie_id, other_id, similarity, common_users`` for ordered pairs that the same users rated alike (cosine).
+def _best_of_cell(cell: pa.Table, most: int, least_common: int) -> pa.Table:
+    """For each movie of the cell's rows the ``most`` alike of its columns, a strip of movies at a time.
 
-    ``ratings`` has one ``rating`` per ``user_id`` and ``movie_id``.  A user with
-    many ratings pairs each with each, so they are cut into blocks of about
-    ``block``, and each pair of blocks is a join key of its own.
+    The users with most ratings are multiplied as dense matrices.  For the
+    others only what they rated is multiplied and added up.
     """
-    cells = ratings.groupBy("user_id").agg(F.ceil(F.count("*") / block).alias("cells"))
-    rows = ratings.join(cells, "user_id").withColumn("own", F.pmod(F.xxhash64("movie_id"), F.col("cells")))
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cells") - 1))
-    one = rows.select("user_id", F.col("own").alias("row"), every.alias("column"), F.col("movie_id").alias("low"), F.col("rating").cast("double").alias("a"))
-    two = rows.select("user_id", F.col("own").alias("column"), every.alias("row"), F.col("movie_id").alias("high"), F.col("rating").cast("double").alias("b"))
-    pairs = one.join(two, ["user_id", "row", "column"]).where("low < high").groupBy("low", "high").agg(
-        F.sum(F.col("a") * F.col("b")).alias("product"), F.count("*").alias("common_users")).where(F.col("common_users") >= least_common)
-    squares = ratings.groupBy("movie_id").agg(F.sum(F.col("rating").cast("double") * F.col("rating")).alias("squares")).where("squares > 0")
-    of = lambda side: squares.select(F.col("movie_id").alias(side), F.col("squares").alias(f"{side}_squares"))
-    pairs = pairs.join(of("low"), "low").join(of("high"), "high")
-    similarity = F.round(F.col("product") / F.sqrt(F.col("low_squares") * F.col("high_squares")), 6)
-    both = F.explode(F.array(F.struct(F.col("low").alias("movie_id"), F.col("high").alias("other_id")), F.struct(F.col("high").alias("movie_id"), F.col("low").alias("other_id"))))
-    return pairs.select(both.alias("m"), similarity.alias("similarity"), "common_users").select("m.*", "similarity", "common_users")
+    row, column, block, user, movie, rating = (cell.column(i).to_numpy() for i in range(6))
+    user = np.unique(user, return_inverse=True)[1]
+    mine, theirs = block == row, block == column
+    movies, at = np.unique(movie[mine], return_inverse=True)
+    order = np.argsort(at, kind="stable")
+    at, by, a = at[order], user[mine][order], rating[mine][order]
+    others, other = np.unique(movie[theirs], return_inverse=True)
+    order = np.argsort(user[theirs], kind="stable")
+    other, other_by, b = other[order], user[theirs][order], rating[theirs][order]
+    width, found = len(others), []
+    squares, other_squares = np.bincount(at, a * a, len(movies)), np.bincount(other, b * b, width)
+
+    rated = np.bincount(other_by, minlength=len(cell))
+    busy = np.argsort(-rated, kind="stable")[:BUSY_USERS]
+    place = np.full(len(cell), -1)
+    place[busy] = np.arange(len(busy))
+
+    def dense(movie: np.ndarray, count: int, user: np.ndarray, rating: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ratings, known = np.zeros((count, len(busy))), np.zeros((count, len(busy)), np.float32)
+        held = place[user] >= 0
+        ratings[movie[held], place[user[held]]] = rating[held]
+        known[movie[held], place[user[held]]] = 1
+        return ratings, known
+
+    (rows, known), (columns, other_known) = dense(at, len(movies), by, a), dense(other, width, other_by, b)
+    first = np.cumsum(rated) - rated
+    rated[busy] = 0
+    pairs = rated[by]
+    entry = np.searchsorted(at, np.arange(len(movies) + 1))
+    before = np.concatenate(([0], np.cumsum(pairs)))[entry]
+    start = 0
+    while start < len(movies) and width:
+        end = min(start + max(1, STRIP // width), int(np.searchsorted(before, before[start] + STRIP, "right")) - 1)
+        end = max(start + 1, end)
+        own = np.repeat(np.arange(entry[start], entry[end]), pairs[entry[start]: entry[end]])
+        part = pairs[entry[start]: entry[end]]
+        match = first[by[own]] + np.arange(len(own)) - np.repeat(np.cumsum(part) - part, part)
+        cells = (at[own] - start) * width + other[match]
+        shape = (end - start, width)
+        common = np.bincount(cells, minlength=shape[0] * width).reshape(shape) + known[start:end] @ other_known.T
+        product = np.bincount(cells, a[own] * b[match], shape[0] * width).reshape(shape) + rows[start:end] @ columns.T
+        size = squares[start:end, None] * other_squares
+        fits = (common >= least_common) & (size > 0) & (movies[start:end, None] != others)
+        # a half is rounded up, also where the division left it a trifle short
+        similarity = np.where(fits, np.floor(product / np.sqrt(np.where(fits, size, 1)) * 1e6 + (0.5 + 1e-9)) / 1e6, -np.inf)
+        if width > most:
+            fits &= similarity >= np.partition(similarity, width - most, axis=1)[:, width - most, None]
+        i, j = np.nonzero(fits)
+        order = np.lexsort((j, -similarity[i, j], i))
+        i, j = i[order], j[order]
+        kept = np.arange(len(i)) - np.searchsorted(i, i) < most
+        i, j = i[kept], j[kept]
+        found.append((movies[start + i], others[j], similarity[i, j], common[i, j].astype(np.int64)))
+        start = end
+    return pa.table([pa.array(np.concatenate(c)) if found else [] for c in (zip(*found) if found else [[]] * 4)],
+                    schema=pa.schema([("movie_id", pa.int32()), ("other_id", pa.int32()), ("similarity", pa.float64()), ("common_users", pa.int64())]))
+
+
+def alike(ratings: DataFrame, most: int = TOP, least_common: int = 2, block: int = 1_000_000) -> DataFrame:
+    """``movie_id, rank, other_id, similarity, common_users``: for each movie the ``most`` that the same users rated alike (cosine).
+
+    ``ratings`` has one ``rating`` per ``user_id`` and ``movie_id``; it is read
+    more than once.  Movies are dealt into blocks of about ``block`` ratings, and
+    each pair of blocks is compared in a task of its own.  So ratings are
+    shuffled, once for each block, and never the pairs of movies, which are as
+    many as the square of what a busy user rated.
+    """
+    known = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    blocks = max(1, -(-known.count() // block))
+    own, every = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int"), F.sequence(F.lit(0), F.lit(blocks - 1))
+    cells = F.array_union(F.transform(every, lambda x: F.struct(F.col("block").alias("row"), x.alias("column"))),
+                          F.transform(every, lambda x: F.struct(x.alias("row"), F.col("block").alias("column"))))
+    dealt = known.withColumn("block", own).select(F.explode(cells).alias("cell"), "block", "user_id", "movie_id", F.col("rating").cast("double").alias("rating"))
+    best = dealt.select("cell.*", "block", "user_id", "movie_id", F.coalesce("rating", F.lit(0.0)).alias("rating")).groupBy("row", "column").applyInArrow(
+        lambda cell: _best_of_cell(cell, most, least_common), "movie_id int, other_id int, similarity double, common_users bigint")
+    place = F.row_number().over(Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "other_id"))
+    return best.withColumn("rank", place).where(F.col("rank") <= most).select("movie_id", "rank", "other_id", "similarity", "common_users")
 
 
 def similar_movies(spark: SparkSession, folder: str, most: int = TOP) -> DataFrame:
     """For each movie those that the same users rated most alike; a user's latest rating of a movie counts."""
     latest = rating_parse(spark, folder).groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "rating")).alias("last")).select("user_id", "movie_id", "last.rating")
-    place = F.row_number().over(Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "other_id"))
-    best = alike(latest).withColumn("rank", place).where(F.col("rank") <= most)
-    return best.select("movie_id", "rank", F.col("other_id").alias("similar_id"), "similarity", "common_users")
+    return alike(saved(latest, "latest-ratings"), most).withColumnRenamed("other_id", "similar_id")
 
 
 def als() -> ALS:
