@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import SPACE, explode_words
+from tessera.operators.partitions import spread
 from tessera.session import hadoop_fs
 
 
@@ -154,7 +155,8 @@ def windows_from_panes(panes: DataFrame, key: str, size: str, slide: str, start:
 
     Each row of the stream is counted once, in its pane; a window's count is
     the sum of the panes it covers ("no pane, no gain").  This keeps the
-    streaming state size/pane times smaller than counting every window.
+    streaming state size/pane times smaller than counting every window.  A pane
+    may come in several rows, one for each batch that had a part of it.
     """
     size_s, slide_s = _seconds(size), _seconds(slide)
     offset = _seconds(start) if start else 0
@@ -162,7 +164,7 @@ def windows_from_panes(panes: DataFrame, key: str, size: str, slide: str, start:
     p = F.unix_seconds("pane_start")
     starts = F.array(*[p - j * pane for j in range(size_s // pane)])
     w = panes.select(F.explode(F.filter(starts, lambda st: F.pmod(st - offset, F.lit(slide_s)) == 0)).alias("st"), key, "count")
-    out = w.groupBy("st", key).agg(F.sum("count").alias("count"))
+    out = spread(w, panes.count() * -(-size_s // slide_s), "st", key).groupBy("st", key).agg(F.sum("count").alias("count"))
     return out.select(F.timestamp_seconds("st").alias("window_start"), F.timestamp_seconds(F.col("st") + size_s).alias("window_end"),
                       key, "count")
 

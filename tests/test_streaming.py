@@ -99,3 +99,17 @@ def test_no_job_loses_delivery_batch_0(spark):
     assert streams.stream_token_events(spark, folder).count() == 16
     assert {r["word"]: r["count"] for r in streams.stream_tumbling_word_count(spark, folder).collect()} == {"a": 8, "b": 8}
     assert sum(r["count"] for r in streams.stream_sliding_word_count(spark, folder).collect()) == 64
+
+
+def test_tasks_hold_no_more_lines_or_windows_when_a_batch_grows(spark, monkeypatch):
+    from tessera.operators import partitions
+    from tessera.streaming import jobs as J
+    monkeypatch.setattr(streams, "LINES_PER_TASK", 50, raising=False)
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100, raising=False)
+    held = lambda df: df.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    lines = spark.createDataFrame([(i % 1900, "A", 0, _t(0, i % 1900 % 60), "a b") for i in range(2000)], streams.LINE_SCHEMA)
+    unique = held(streams._unique(lines))
+    assert sum(unique) == 1900 and max(unique) < 100
+    panes = spark.createDataFrame([(_t(0, 0), f"w{i}", 1) for i in range(1000)], "pane_start timestamp, word string, count bigint")
+    windows = held(J.windows_from_panes(panes, "word", "20 seconds", "5 seconds"))
+    assert sum(windows) == 4000 and max(windows) < 200
