@@ -81,12 +81,10 @@ def _set_key(shingles: np.ndarray) -> int:
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Per document its set's size and key; per frequent shingle of the task, its documents."""
     names = ["doc_id", "n_shingles", "set_key", "shingle", "documents"]
-    pending: list[np.ndarray] = []
-    held = 0
+    pending, held = np.empty(COUNTED_SHINGLES, np.uint64), 0
 
     def frequent() -> pa.RecordBatch:
-        values = np.concatenate([np.zeros(0, np.uint64), *pending])
-        pending.clear()
+        values = pending[:held]
         values.sort()
         # equal values lie side by side, so one that comes often meets itself a few places on
         apart = FREQUENT_IN_TASK - 1
@@ -100,11 +98,13 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         for shingles in shingle_sets(batch.column(1), width):
             sizes.append(len(shingles))
             keys.append(_set_key(shingles))
-            pending.append(shingles)
-            held += len(shingles)
-            if held > COUNTED_SHINGLES:
+            if held + len(shingles) > len(pending):
                 yield frequent()
                 held = 0
+                if len(shingles) > len(pending):
+                    pending = np.empty(len(shingles), np.uint64)
+            pending[held: held + len(shingles)] = shingles
+            held += len(shingles)
         none = pa.nulls(len(sizes), pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), none, none], names)
     yield frequent()

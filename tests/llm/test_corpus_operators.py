@@ -420,3 +420,16 @@ def test_rare_personal_data_is_found(spark, numbers, copies):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     spans = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).where("doc_id < 7").collect()}
     assert all("key:" in spans[i] for i in range(5)) and "number:5:24" in spans[5] and spans[6] == ""
+
+
+def test_shingles_of_a_large_batch_take_little_memory():
+    import tracemalloc
+
+    from tessera.llm.jaccard_join import shingle_sets
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(1000)) for i in range(1, 1500)])
+    tracemalloc.start()
+    try:
+        assert sum(len(shingles) > 0 for shingles in shingle_sets(texts, 5)) == 1499
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()
